@@ -34,7 +34,7 @@ _DATE_TIME_PARTS = "$1,$3,$4,$5,$6,$7,$8,$9,$10"
 # A plain decimal: optional sign, digits with an optional fraction (or a
 # leading point), optional exponent. Rejects "1,200", "12d", "NaN",
 # "Infinity", "0x1p3" and "15%", which a bare cast would partly accept.
-_PLAIN_DECIMAL = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
+PLAIN_DECIMAL = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -106,7 +106,7 @@ def parse_number(
         text = F.replace(text, F.lit("$"), F.lit(""))
     if strip_capital_c:
         text = F.replace(text, F.lit("C"), F.lit(""))
-    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
+    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
 
 
 def parse_failed(raw: Column | str, parsed: Column | str) -> Column:
