@@ -21,7 +21,8 @@ _MEASURES = {
 }
 
 
-def _partial_sums(telemetry: DataFrame, keys: list) -> DataFrame:
+def health_sums(telemetry: DataFrame, keys: list) -> DataFrame:
+    """Sums and non-NULL counts of each health measure, plus telemetry rows."""
     sums = []
     for name, source in _MEASURES.items():
         sums.append(F.sum(F.col(source).cast("double")).alias(f"{name}_sum"))
@@ -30,7 +31,7 @@ def _partial_sums(telemetry: DataFrame, keys: list) -> DataFrame:
     return telemetry.groupBy(*keys).agg(*sums)
 
 
-def _device_types(device: DataFrame, product: DataFrame) -> DataFrame:
+def device_types(device: DataFrame, product: DataFrame) -> DataFrame:
     """device_id_clean -> product_type, one row per device row (repeats kept)."""
     products = product.select(
         F.col("product_id").alias("_product_key"), F.col("product_type")
@@ -57,8 +58,8 @@ def telemetry_by_type(
     if day_column:
         telemetry = telemetry.withColumn(day_column, F.to_date("telemetry_ts_dt"))
         keys = [day_column, "device_id_clean"]
-    partial = _partial_sums(telemetry, keys)
-    types = _device_types(device, product)
+    partial = health_sums(telemetry, keys)
+    types = device_types(device, product)
     joined = partial.join(types, "device_id_clean", "left")
     group = ([day_column] if day_column else []) + ["product_type"]
     agg = []
@@ -69,6 +70,17 @@ def telemetry_by_type(
     return joined.groupBy(*group).agg(*agg)
 
 
+def health_means(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """Turn per-group sums and counts into the daily health columns."""
+    return sums.select(
+        *keys,
+        _mean("disconnects").alias("avg_disconnects"),
+        _mean("crashes").alias("crash_rate"),
+        _mean("temp").alias("avg_temp_c"),
+        F.col("rows").cast("long").alias("rows"),
+    )
+
+
 def _mean(name: str):
     return F.try_divide(F.col(f"{name}_sum"), F.col(f"{name}_n").cast("double"))
 
@@ -80,14 +92,7 @@ def device_health_daily(telemetry: DataFrame, device: DataFrame, product: DataFr
     non-NULL telemetry IDs. NULL day and NULL type are groups of their own.
     """
     sums = telemetry_by_type(telemetry, device, product)
-    return sums.select(
-        "telemetry_date",
-        "product_type",
-        _mean("disconnects").alias("avg_disconnects"),
-        _mean("crashes").alias("crash_rate"),
-        _mean("temp").alias("avg_temp_c"),
-        "rows",
-    )
+    return health_means(sums, ["telemetry_date", "product_type"])
 
 
 def firmware_updates(telemetry: DataFrame) -> DataFrame:

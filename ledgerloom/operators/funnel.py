@@ -111,19 +111,23 @@ def funnel_daily_events(enriched: DataFrame, stages: tuple[str, ...] = STAGES) -
     that type; repeats count each time. ``purchase`` only feeds the second
     rate and is not returned.
     """
+    return funnel_event_rates(funnel_event_counts(enriched, stages))
+
+
+def funnel_event_counts(enriched: DataFrame, stages: tuple[str, ...] = STAGES) -> DataFrame:
+    """Per-day stage counts of the event funnel (also used incrementally)."""
     keyed = enriched.where(
         F.col("event_date").isNotNull()
         & F.col("sales_channel_id_clean").isNotNull()
         & F.col("channel_name").isNotNull()
         & F.col("product_type").isNotNull()
     )
-    counted = keyed.groupBy(*DAY_KEYS).agg(
+    return keyed.groupBy(*DAY_KEYS).agg(
         *[
             F.count_if(F.col("event_id").isNotNull() & (F.col("event_type") == s)).alias(name)
             for s, name in zip(stages, STAGES)
         ]
     )
-    return funnel_event_rates(counted)
 
 
 def funnel_event_rates(counted: DataFrame) -> DataFrame:

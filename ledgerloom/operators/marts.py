@@ -19,6 +19,9 @@ join if they ever outgrow the broadcast threshold.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerloom.functions.rates import rate
 
 KPI_DAILY_SQL = """
 SELECT to_date(order_dt) AS date,
@@ -325,6 +328,54 @@ def data_health(
     )
 
 
+def orphan_share(metric: str, child_counts: DataFrame, parent_counts: DataFrame) -> DataFrame:
+    """One (metric, value) row from row counts per cleaned order ID.
+
+    ``child_counts`` and ``parent_counts`` have columns ``order_id_clean``
+    and ``n``; this is the orphan-rate formula over pre-aggregated counts,
+    as kept by the incremental data-health job.
+    """
+    parents = parent_counts.where(F.col("order_id_clean").isNotNull()).select(
+        F.col("order_id_clean").alias("_parent_key"), F.col("n").alias("_parents")
+    )
+    joined = child_counts.join(
+        parents, child_counts["order_id_clean"] == parents["_parent_key"], "left"
+    )
+    totals = joined.agg(
+        F.sum(F.when(F.col("_parents").isNull(), F.col("n")).otherwise(0)).alias("orphans"),
+        F.sum(F.col("n") * F.coalesce(F.col("_parents"), F.lit(1))).alias("weight"),
+    )
+    return totals.select(
+        F.lit(metric).alias("metric"), rate(F.col("orphans"), F.col("weight"), 4).alias("value")
+    )
+
+
+def data_health_from_counts(
+    event_counts: DataFrame,
+    shipment_counts: DataFrame,
+    claim_counts: DataFrame,
+    order_counts: DataFrame,
+) -> DataFrame:
+    """The four data-health rows from maintained counters.
+
+    ``event_counts`` is one row of ``events``, ``anonymous``, ``purchases``
+    and ``unlinked``; the others are row counts per cleaned order ID.
+    """
+    anonymous = event_counts.select(
+        F.lit("web_customer_null_rate").alias("metric"),
+        rate(F.col("anonymous"), F.col("events"), 4).alias("value"),
+    )
+    unlinked = event_counts.select(
+        F.lit("purchase_missing_order_rate").alias("metric"),
+        rate(F.col("unlinked"), F.col("purchases"), 4).alias("value"),
+    )
+    return (
+        anonymous.unionByName(unlinked)
+        .unionByName(orphan_share("shipments_without_orders_rate", shipment_counts, order_counts))
+        .unionByName(orphan_share("warranty_without_orders_rate", claim_counts, order_counts))
+    )
+
+
 # Published views: mart name -> (SQL, placeholder -> warehouse table).
 MART_VIEWS: dict[str, tuple[str, dict[str, str]]] = {
     "kpi_daily": (KPI_DAILY_SQL, {"order_fulfillment": "gold.order_fulfillment"}),

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import devices, identity, kpis, reports, silver, sketches
+from ledgerloom.operators import devices, identity, kpis, lateness, reports, silver, sketches
 from ledgerloom.plans.lineage import Lineage
+from ledgerloom.plans.refresh import load_raw
 from ledgerloom.sources.extracts import Extracts
+from ledgerloom.sources.warehouse import Warehouse
 
 
 def lineage(spark: SparkSession, extracts_dir: str) -> Lineage:
@@ -336,3 +338,18 @@ def firmware_updates(spark: SparkSession, extracts_dir: str) -> DataFrame:
     """Firmware updates seen in telemetry (device, time, from and to version)."""
     return devices.firmware_updates(lineage(spark, extracts_dir).silver_telemetry)
 
+
+
+def late_delivery_model(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Late-delivery risk of every shipped order in the most recent fifth of the period."""
+    lin = lineage(spark, extracts_dir)
+    return lateness.late_delivery_model(
+        lin.order_fulfillment, lin.raw("dim_sales_channel"), lin.raw("dim_product")
+    )
+
+
+def table_scan(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Load the order extract into the raw layer, then scan three of its columns."""
+    wh = Warehouse(spark)
+    load_raw(spark, extracts_dir, ["fact_orders"], wh=wh)
+    return wh.table("raw", "fact_orders", ["order_id", "order_date", "net_unit_price"])
