@@ -26,9 +26,9 @@ from ledgerloom.functions.cleaning import (
     prefix_flag,
 )
 
-_NULL_TIMESTAMP = F.lit(None).cast("timestamp_ntz")
-_NULL_STRING = F.lit(None).cast("string")
-_NULL_DOUBLE = F.lit(None).cast("double")
+
+def _null(type_name: str) -> Column:
+    return F.lit(None).cast(type_name)
 
 
 class _Derivation:
@@ -59,7 +59,7 @@ class _Derivation:
         if self.has(source):
             self.add(target, parse_timestamp(F.col(source)))
         elif default_null:
-            self.add(target, _NULL_TIMESTAMP)
+            self.add(target, _null("timestamp_ntz"))
         else:
             raise ValueError(f"missing required column {source!r}")
 
@@ -185,14 +185,14 @@ def silver_shipments(raw: DataFrame) -> DataFrame:
     if d.has("warehouse_id"):
         d.add("warehouse_id_clean", clean_id(F.col("warehouse_id")))
     else:
-        d.add("warehouse_id_clean", _NULL_STRING)
+        d.add("warehouse_id_clean", _null("string"))
     d.timestamp("ship_date", "ship_dt")
     d.timestamp("promised_delivery_date", "promised_dt")
     d.timestamp("actual_delivery_date", "actual_dt")
     if d.has("shipping_cost"):
         d.add("shipping_cost_num", parse_number(F.col("shipping_cost"), strip_dollar=True))
     else:
-        d.add("shipping_cost_num", _NULL_DOUBLE)
+        d.add("shipping_cost_num", _null("double"))
     d.add("is_order_id_format_bad", missing_hyphen_flag(F.col("order_id")))
     return d.ordered(
         d.build(),
@@ -230,7 +230,7 @@ def silver_web_events(raw: DataFrame) -> DataFrame:
     if d.has("event_value"):
         d.add("event_value_num", parse_number(F.col("event_value")))
     else:
-        d.add("event_value_num", _NULL_DOUBLE)
+        d.add("event_value_num", _null("double"))
     out = d.build({"is_event_ts_bad": ("event_ts", "event_ts_dt")})
     order = [f"{c}_clean" for c in WEB_EVENT_ID_COLUMNS]
     order += ["event_ts_dt", "is_event_ts_bad", "event_value_num"]
@@ -254,7 +254,7 @@ def silver_telemetry(raw: DataFrame) -> DataFrame:
     if d.has("temp_c"):
         d.add("temp_c_num", parse_number(F.col("temp_c"), strip_capital_c=True))
     else:
-        d.add("temp_c_num", _NULL_DOUBLE)
+        d.add("temp_c_num", _null("double"))
     return d.ordered(d.build(), ["device_id_clean", "telemetry_ts_dt", "temp_c_num"])
 
 
@@ -264,7 +264,7 @@ def silver_firmware(raw: DataFrame) -> DataFrame:
     if d.has("device_id"):
         d.add("device_id_clean", clean_device_id(F.col("device_id")))
     else:
-        d.add("device_id_clean", _NULL_STRING)
+        d.add("device_id_clean", _null("string"))
     d.timestamp("update_ts", "update_ts_dt")
     return d.ordered(d.build(), ["device_id_clean", "update_ts_dt"])
 
@@ -280,7 +280,7 @@ def silver_warranty(raw: DataFrame) -> DataFrame:
     if d.has("device_id"):
         d.add("device_id_clean", clean_device_id(F.col("device_id")))
     else:
-        d.add("device_id_clean", _NULL_STRING)
+        d.add("device_id_clean", _null("string"))
     d.timestamp("claim_date", "claim_dt")
     out = d.build().withColumn("is_order_prefix_bad", prefix_flag(F.col("order_id_clean"), "OR-"))
     return d.ordered(
