@@ -115,19 +115,23 @@ def funnel_daily_events(enriched: DataFrame, stages: tuple[str, ...] = STAGES) -
 
 
 def funnel_event_counts(enriched: DataFrame, stages: tuple[str, ...] = STAGES) -> DataFrame:
-    """Per-day stage counts of the event funnel (also used incrementally)."""
-    keyed = enriched.where(
-        F.col("event_date").isNotNull()
-        & F.col("sales_channel_id_clean").isNotNull()
-        & F.col("channel_name").isNotNull()
-        & F.col("product_type").isNotNull()
-    )
-    return keyed.groupBy(*DAY_KEYS).agg(
+    """Per-day stage counts of the event funnel (also used incrementally).
+
+    Rows with a NULL key are dropped as whole groups after aggregating:
+    the test is an aggregate (``keyed``), so the optimizer cannot push it
+    below the projection where it would parse every timestamp a second time.
+    """
+    keyed = F.col("event_date").isNotNull()
+    for key in DAY_KEYS[1:]:
+        keyed = keyed & F.col(key).isNotNull()
+    counted = enriched.groupBy(*DAY_KEYS).agg(
         *[
             F.count_if(F.col("event_id").isNotNull() & (F.col("event_type") == s)).alias(name)
             for s, name in zip(stages, STAGES)
-        ]
+        ],
+        F.bool_and(keyed).alias("_keyed"),
     )
+    return counted.where("_keyed").drop("_keyed")
 
 
 def funnel_event_rates(counted: DataFrame) -> DataFrame:

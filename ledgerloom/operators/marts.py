@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.rates import rate
 
+# Rows without an order time are dropped as one group after aggregating;
+# testing an aggregate keeps the optimizer from pushing the test below the
+# projection, where it would parse every order date a second time.
 KPI_DAILY_SQL = """
 SELECT to_date(order_dt) AS date,
        count(DISTINCT order_id_clean) AS orders,
@@ -31,8 +34,8 @@ SELECT to_date(order_dt) AS date,
        CAST(round(try_divide(count_if(is_late = 0), count(*)), 4) AS DECIMAL(10,4)) AS on_time_rate,
        CAST(round(avg(days_late), 2) AS DECIMAL(10,2)) AS avg_days_late
 FROM {order_fulfillment}
-WHERE order_dt IS NOT NULL
 GROUP BY to_date(order_dt)
+HAVING bool_and(order_dt IS NOT NULL)
 """
 
 SHIPPING_SLA_SQL = """
