@@ -8,9 +8,12 @@ Components are found with the alternating large-star / small-star
 algorithm (Kiveris et al., "Connected Components in MapReduce and
 Beyond", SoCC 2014): each round is two group-bys and two joins over the
 edge list, and the number of rounds grows with the logarithm of the
-component size, not with the graph's diameter. Every round's edge list is
-checkpointed to the shared checkpoint folder so lineage stays short and a
-lost executor only recomputes one round.
+component size, not with the graph's diameter. Each round's edge list is
+checkpointed to the shared checkpoint folder: every round reads the previous
+one several times, so without the cut the query plan itself would grow
+exponentially, and a lost executor would recompute from the start.
+Convergence (no edge changed) is tested with one small aggregate per round:
+the edge count and two independent 64-bit hash sums of the edge set.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import checkpoint_root
+from ledgerloom.session import cut_lineage
 
 # Node kinds are kept apart by a one-character tag, chosen so that sessions
 # sort first: the smallest node of a component holding a session is then
@@ -52,23 +55,30 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(linked.unionByName(own), "v", "m")
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Edge count and two independent hash sums: equal sets give equal values."""
+    row = edges.agg(
+        F.count(F.lit(1)),
+        F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")),
+        F.sum(F.hash("b", "a").cast("decimal(38,0)")),
+    ).first()
+    return tuple(row)
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``(node, component)`` for every node on an edge; component = min node.
 
     ``edges`` has string columns ``src`` and ``dst``. Nodes without edges are
     not returned; callers add them as their own components.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    current = _canonical(edges, "src", "dst").checkpoint()
+    current = cut_lineage(_canonical(edges, "src", "dst"))
+    seen = _fingerprint(current)
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        same = nxt.count() == current.count() and nxt.join(
-            current, ["a", "b"], "left_anti"
-        ).isEmpty()
-        current = nxt
-        if same:
+        current = cut_lineage(_small_star(_large_star(current)))
+        fingerprint = _fingerprint(current)
+        if fingerprint == seen:
             break
+        seen = fingerprint
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     # The converged graph is a set of stars around each component's minimum.
@@ -89,20 +99,22 @@ def identity_stitching(web_events: DataFrame, orders: DataFrame) -> DataFrame:
     session = F.concat(F.lit(SESSION_TAG), F.col("session_id_clean"))
     customer = F.concat(F.lit(CUSTOMER_TAG), F.col("customer_id_clean"))
     order = F.concat(F.lit(ORDER_TAG), F.col("order_id_clean"))
-    ev = web_events.select(session.alias("s"), customer.alias("c"), order.alias("o"))
-    od = orders.select(order.alias("o"), customer.alias("c"))
-    edges = (
-        ev.select(F.col("s").alias("src"), F.col("c").alias("dst"))
-        .unionByName(ev.select(F.col("s").alias("src"), F.col("o").alias("dst")))
-        .unionByName(od.select(F.col("o").alias("src"), F.col("c").alias("dst")))
-        .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    # One pass over the events emits both of a row's edges.
+    event_edges = web_events.select(
+        session.alias("src"), F.explode(F.array(customer, order)).alias("dst")
+    )
+    order_edges = orders.select(order.alias("src"), customer.alias("dst"))
+    edges = event_edges.unionByName(order_edges).where(
+        F.col("src").isNotNull() & F.col("dst").isNotNull()
     )
     components = connected_components(edges)
     sizes = components.groupBy("component").agg(
         F.count_if(F.startswith("node", F.lit(CUSTOMER_TAG))).alias("customers"),
         F.count_if(F.startswith("node", F.lit(ORDER_TAG))).alias("orders"),
     )
-    sessions = ev.select(F.col("s").alias("node")).where(F.col("node").isNotNull()).distinct()
+    sessions = (
+        web_events.select(session.alias("node")).where(F.col("node").isNotNull()).distinct()
+    )
     labelled = sessions.join(components, "node", "left").withColumn(
         "component", F.coalesce(F.col("component"), F.col("node"))
     )

@@ -9,6 +9,8 @@ stopped run survives, because every table is rewritten.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -31,6 +33,18 @@ _LAYER_REPORT = StructType(
 # Gold tables in build order.
 GOLD_TABLES = ("order_fulfillment", "funnel_daily", "device_health_daily")
 
+# Independent table writes of one layer are submitted from this many driver
+# threads at once, so small tables do not leave the cluster idle while a
+# large one finishes. Layers still run one after another.
+PARALLEL_WRITES = 4
+
+
+def _write_all(wh: Warehouse, layer: str, tables: dict[str, DataFrame]) -> list[tuple[str, int]]:
+    """Write every table of a layer, several at a time; report in input order."""
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        counts = {name: pool.submit(wh.write, df, layer, name) for name, df in tables.items()}
+        return [(name, future.result()) for name, future in counts.items()]
+
 
 def _report(spark: SparkSession, rows: list[tuple], schema: StructType = _REPORT) -> DataFrame:
     return spark.createDataFrame(rows, schema)
@@ -49,7 +63,7 @@ def load_raw(
     src = Extracts(spark, extracts_dir)
     src.require(names)
     wh.ensure_layers()
-    return [(name, wh.write(src.table(name), "raw", name)) for name in names]
+    return _write_all(wh, "raw", {name: src.table(name) for name in names})
 
 
 def raw_layer_load(
@@ -65,7 +79,9 @@ def build_silver(
     """Build ``silver.<name>`` from ``raw.<name>`` for each raw table."""
     wh = wh or Warehouse(spark)
     names = list(names or RAW_TABLES)
-    return [(name, wh.write(silver.to_silver(name, wh.table("raw", name)), "silver", name)) for name in names]
+    return _write_all(
+        wh, "silver", {name: silver.to_silver(name, wh.table("raw", name)) for name in names}
+    )
 
 
 def silver_layer_build(spark: SparkSession, extracts_dir: str) -> DataFrame:
@@ -103,7 +119,7 @@ def build_gold(spark: SparkSession, wh: Warehouse | None = None) -> list[tuple[s
         s("fact_device_telemetry"), s("dim_device"), s("dim_product")
     )
     outputs = {"order_fulfillment": of, "funnel_daily": strict, "device_health_daily": health}
-    return [(name, wh.write(outputs[name], "gold", name)) for name in GOLD_TABLES]
+    return _write_all(wh, "gold", {name: outputs[name] for name in GOLD_TABLES})
 
 
 def gold_layer_build(spark: SparkSession, extracts_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. Adaptive execution coalesces small
 # shuffle partitions, splits skewed join partitions and turns joins against
@@ -64,3 +64,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder (one job, rows computed once).
+
+    The result reads from the checkpoint files, so its plan and lineage are
+    short and a lost executor does not recompute anything before this point.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -64,9 +64,11 @@ def test_late_events_match_row_by_row_scan(spark, scratch):
     folder = f"{scratch}/late-events"
     df.coalesce(1).write.mode("overwrite").parquet(folder)
     stored = spark.read.parquet(folder).withColumn("_order", arrivals.stored_order())
-    got = sorted(tuple(r) for r in arrivals.late_events(stored, block_rows=4).collect())
-    assert got == sorted(_brute_late(rows))
-    assert got
+    expected = sorted(_brute_late(rows))
+    for block_rows in (4, 5, None):
+        got = sorted(tuple(r) for r in arrivals.late_events(stored, block_rows=block_rows).collect())
+        assert got == expected
+    assert expected
 
 
 def test_late_event_stream_equals_batch(spark, sf0001):
