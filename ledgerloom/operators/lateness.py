@@ -11,6 +11,8 @@ later, unseen orders, the way the model would be used.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -19,6 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.session import checkpoint_root
+
 CATEGORICAL = ["carrier", "warehouse_id", "product_type", "channel_name"]
 NUMERIC = [
     "lead_days",
@@ -88,7 +92,16 @@ def split_by_time(features: DataFrame, holdout_fraction: float = 0.2) -> tuple[f
 
 
 def fit_lateness_model(train: DataFrame) -> PipelineModel:
-    return lateness_pipeline().fit(train)
+    """Fit the pipeline, save it to the shared checkpoint folder and load it back.
+
+    The reloaded model carries no training summary; the in-memory one keeps a
+    reference to the session, which stops its scoring closure from being
+    shipped to executors once the session has used observed metrics.
+    """
+    fitted = lateness_pipeline().fit(train)
+    path = f"{checkpoint_root(train.sparkSession)}/models/lateness-{uuid.uuid4().hex}"
+    fitted.write().save(path)
+    return PipelineModel.load(path)
 
 
 def score_orders(model: PipelineModel, orders: DataFrame) -> DataFrame:
