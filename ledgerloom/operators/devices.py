@@ -20,12 +20,17 @@ _MEASURES = {
     "temp": "temp_c_num",
 }
 
+# Sum types: counts are exact as longs; temperatures are summed as exact
+# decimals, so a mean that is exactly a rounding tie (31.975) stays one and
+# later rounding does not depend on the order in which doubles were added.
+_SUM_TYPES = {"disconnects": "long", "crashes": "long", "temp": "decimal(38,10)"}
+
 
 def health_sums(telemetry: DataFrame, keys: list) -> DataFrame:
     """Sums and non-NULL counts of each health measure, plus telemetry rows."""
     sums = []
     for name, source in _MEASURES.items():
-        sums.append(F.sum(F.col(source).cast("double")).alias(f"{name}_sum"))
+        sums.append(F.sum(F.col(source).cast(_SUM_TYPES[name])).alias(f"{name}_sum"))
         sums.append(F.count(source).alias(f"{name}_n"))
     sums.append(F.count("telemetry_id").alias("rows"))
     return telemetry.groupBy(*keys).agg(*sums)
@@ -82,7 +87,7 @@ def health_means(sums: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _mean(name: str):
-    return F.try_divide(F.col(f"{name}_sum"), F.col(f"{name}_n").cast("double"))
+    return F.try_divide(F.col(f"{name}_sum"), F.col(f"{name}_n")).cast("double")
 
 
 def device_health_daily(telemetry: DataFrame, device: DataFrame, product: DataFrame) -> DataFrame:

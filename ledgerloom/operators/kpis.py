@@ -166,12 +166,10 @@ def quality_by_category(
     out = sums.join(claims, sums["product_type"] == claims["_claim_type"], "left")
     return out.select(
         "product_type",
-        rounded(F.try_divide(F.col("crashes_sum"), F.col("crashes_n").cast("double")), 4).alias(
-            "crash_rate"
+        rounded(F.try_divide(F.col("crashes_sum"), F.col("crashes_n")), 4).alias("crash_rate"),
+        rounded(F.try_divide(F.col("disconnects_sum"), F.col("disconnects_n")), 3).alias(
+            "avg_disconnects"
         ),
-        rounded(
-            F.try_divide(F.col("disconnects_sum"), F.col("disconnects_n").cast("double")), 3
-        ).alias("avg_disconnects"),
         "claims",
         "claim_rate_per_1k_orders",
     )

@@ -16,8 +16,8 @@ def _asc(*names: str) -> list[Column]:
 
 
 def _mean_of_rounded(c: str) -> Column:
-    # Averaging the decimals is exact; the result is then read as a double.
-    return F.avg(F.col(c)).cast("double")
+    # A double mean: averaging decimal(10,4) values would stop at 8 places.
+    return F.avg(F.col(c).cast("double"))
 
 
 def revenue_by_product_type(sales_mix: DataFrame) -> DataFrame:
