@@ -410,6 +410,115 @@ SELECT NULL, {_round("avg(mape)", 4)} FROM forecast_accuracy""",
     "forecast_accuracy",
 )
 
+SILVER_CUSTOMER_REFERENCE_SQL = f"""
+SELECT *, {_clean('customer_id')} AS customer_id_clean, {_pdate('signup_date')} AS signup_dt,
+  {_bad('signup_date', _pdate('signup_date'))} AS is_signup_date_bad
+FROM dim_customer"""
+SILVER_PRODUCT_REFERENCE_SQL = f"""
+SELECT *, {_clean('product_id')} AS product_id_clean,
+  {_clean('primary_supplier_id')} AS primary_supplier_id_clean,
+  {_pdate('launch_date')} AS launch_dt, {_bad('launch_date', _pdate('launch_date'))} AS is_launch_date_bad,
+  {_num('msrp')} AS msrp_num, {_bad('msrp', _num('msrp'))} AS is_msrp_bad
+FROM dim_product"""
+SILVER_SALES_CHANNEL_REFERENCE_SQL = f"""
+SELECT *, {_clean('sales_channel_id')} AS sales_channel_id_clean,
+  {_pdate('launch_date')} AS launch_dt, {_bad('launch_date', _pdate('launch_date'))} AS is_launch_date_bad
+FROM dim_sales_channel"""
+SILVER_DEVICE_REFERENCE_SQL = f"""
+SELECT *, {_dclean('device_id')} AS device_id_clean, {_clean('product_id')} AS product_id_clean,
+  {_pdate('activated_date')} AS activated_dt,
+  {_bad('activated_date', _pdate('activated_date'))} AS is_activated_date_bad
+FROM dim_device"""
+WEB_EVENT_ENRICHMENT_REFERENCE_SQL = _step("web_event_enrichment")
+RETURN_RATE_BY_CHANNEL_REFERENCE_SQL = _query(
+    "SELECT channel_name, avg(CAST(return_rate AS DOUBLE)) AS avg_return_rate FROM sales_mix "
+    "GROUP BY 1 ORDER BY avg_return_rate DESC NULLS LAST, channel_name ASC NULLS LAST",
+    "sales_mix",
+)
+BEST_CAMPAIGNS_REFERENCE_SQL = _query(
+    "SELECT campaign_name, objective, region, spend, attributed_revenue, roas "
+    "FROM marketing_performance WHERE spend > 500 ORDER BY roas DESC NULLS LAST, "
+    "campaign_id ASC NULLS LAST, campaign_name ASC NULLS LAST, objective ASC NULLS LAST, "
+    "region ASC NULLS LAST LIMIT 15",
+    "marketing_performance",
+)
+FUNNEL_HOTSPOTS_REFERENCE_SQL = _query(
+    """SELECT event_date AS date, channel_name, product_type, coalesce(product_view, 0) AS product_view,
+  coalesce(add_to_cart, 0) AS add_to_cart, coalesce(purchase, 0) AS purchase, pv_to_atc_rate,
+  atc_to_purchase_rate
+FROM funnel_daily_strict
+ORDER BY event_date DESC NULLS FIRST, sales_channel_id ASC NULLS FIRST, channel_name ASC NULLS FIRST,
+  product_type ASC NULLS FIRST LIMIT 50""",
+    "funnel_daily_strict",
+)
+QUALITY_HOTSPOTS_REFERENCE_SQL = (
+    "SELECT date, product_type, crash_rate, avg_disconnects, avg_temp_c, telemetry_rows FROM ("
+    + PRODUCT_QUALITY_REFERENCE_SQL
+    + ") ORDER BY crash_rate DESC NULLS LAST, avg_disconnects DESC NULLS LAST, "
+    "date ASC NULLS LAST, product_type ASC NULLS LAST LIMIT 20"
+)
+RETURNS_BY_SEGMENT_REFERENCE_SQL = _query(
+    f"""SELECT p.product_type, c.channel_name, f.is_late, count(DISTINCT f.order_id_clean) AS orders,
+  {_rate("count(*) FILTER (WHERE f.return_flag = 1)", "count(*)", 4)} AS return_rate
+FROM order_fulfillment f
+LEFT JOIN (SELECT sales_channel_id, channel_name FROM dim_sales_channel) c
+  ON f.sales_channel_id_clean = c.sales_channel_id
+LEFT JOIN (SELECT product_id, product_type FROM dim_product) p ON f.product_id_clean = p.product_id
+GROUP BY 1, 2, 3""",
+    "order_fulfillment",
+)
+FUNNEL_BY_SEGMENT_REFERENCE_SQL = _query(
+    f"""SELECT level, channel_name, product_type, product_view, add_to_cart,
+  {_rate("add_to_cart", "product_view", 4)} AS pv_to_atc_rate
+FROM (
+  SELECT 'overall' AS level, NULL AS channel_name, NULL AS product_type,
+    CAST(sum(coalesce(product_view, 0)) AS BIGINT) AS product_view,
+    CAST(sum(coalesce(add_to_cart, 0)) AS BIGINT) AS add_to_cart FROM funnel_daily_strict
+  UNION ALL
+  SELECT 'channel', channel_name, NULL, CAST(sum(coalesce(product_view, 0)) AS BIGINT),
+    CAST(sum(coalesce(add_to_cart, 0)) AS BIGINT) FROM funnel_daily_strict GROUP BY channel_name
+  UNION ALL
+  SELECT 'product_type', NULL, product_type, CAST(sum(coalesce(product_view, 0)) AS BIGINT),
+    CAST(sum(coalesce(add_to_cart, 0)) AS BIGINT) FROM funnel_daily_strict GROUP BY product_type)""",
+    "funnel_daily_strict",
+)
+ATTRIBUTION_RECONCILIATION_REFERENCE_SQL = _query(
+    f"""SELECT m.spend, m.attributed_revenue, {_rate("m.attributed_revenue", "CAST(m.spend AS DOUBLE)", 4)} AS roas,
+  b.booked_revenue, {_rate("m.attributed_revenue", "b.booked_revenue", 4)} AS attributed_to_booked
+FROM (SELECT CAST(sum(spend) AS DECIMAL(18,4)) AS spend, sum(attributed_revenue) AS attributed_revenue
+      FROM marketing_performance) m,
+     (SELECT sum(revenue) AS booked_revenue FROM order_fulfillment) b""",
+    "marketing_performance",
+    "order_fulfillment",
+)
+EXECUTIVE_SCORECARD_REFERENCE_SQL = _query(
+    f"""SELECT o.revenue, o.orders,
+  {_rate("o.rows - o.late", "o.rows", 4)} AS on_time_rate,
+  {_rate("o.returns", "o.rows", 4)} AS return_rate,
+  {_rate("f.carts", "f.views", 4)} AS pv_to_atc_rate,
+  {_round("m.mape", 4)} AS mape
+FROM (SELECT sum(revenue) AS revenue, count(DISTINCT order_id_clean) AS orders, count(*) AS rows,
+        count(*) FILTER (WHERE is_late = 1) AS late,
+        count(*) FILTER (WHERE return_flag = 1) AS returns FROM order_fulfillment) o,
+     (SELECT sum(add_to_cart) AS carts, sum(product_view) AS views FROM funnel_daily_strict) f,
+     (SELECT avg(mape) AS mape FROM forecast_accuracy) m""",
+    "order_fulfillment",
+    "funnel_daily_strict",
+    "forecast_accuracy",
+)
+ORPHAN_ROWS_LISTING_REFERENCE_SQL = _query(
+    """SELECT 'fact_shipments' AS source, shipment_id AS record_id, order_id, order_id_clean
+FROM silver_shipments s
+WHERE NOT EXISTS (SELECT 1 FROM silver_orders o WHERE o.order_id_clean = s.order_id_clean)
+UNION ALL
+SELECT 'fact_warranty_claims', claim_id, order_id, order_id_clean
+FROM silver_warranty w
+WHERE NOT EXISTS (SELECT 1 FROM silver_orders o WHERE o.order_id_clean = w.order_id_clean)""",
+    "silver_shipments",
+    "silver_warranty",
+    "silver_orders",
+)
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "silver_orders": SILVER_ORDERS_REFERENCE_SQL,
@@ -443,4 +552,18 @@ REFERENCE_SQL: dict[str, str] = {
     "data_health_report": DATA_HEALTH_REPORT_REFERENCE_SQL,
     "late_delivery_profile": LATE_DELIVERY_PROFILE_REFERENCE_SQL,
     "mape_by_category": MAPE_BY_CATEGORY_REFERENCE_SQL,
+    "silver_customer": SILVER_CUSTOMER_REFERENCE_SQL,
+    "silver_product": SILVER_PRODUCT_REFERENCE_SQL,
+    "silver_sales_channel": SILVER_SALES_CHANNEL_REFERENCE_SQL,
+    "silver_device": SILVER_DEVICE_REFERENCE_SQL,
+    "web_event_enrichment": WEB_EVENT_ENRICHMENT_REFERENCE_SQL,
+    "return_rate_by_channel": RETURN_RATE_BY_CHANNEL_REFERENCE_SQL,
+    "best_campaigns": BEST_CAMPAIGNS_REFERENCE_SQL,
+    "funnel_hotspots": FUNNEL_HOTSPOTS_REFERENCE_SQL,
+    "quality_hotspots": QUALITY_HOTSPOTS_REFERENCE_SQL,
+    "returns_by_segment": RETURNS_BY_SEGMENT_REFERENCE_SQL,
+    "funnel_by_segment": FUNNEL_BY_SEGMENT_REFERENCE_SQL,
+    "attribution_reconciliation": ATTRIBUTION_RECONCILIATION_REFERENCE_SQL,
+    "executive_scorecard": EXECUTIVE_SCORECARD_REFERENCE_SQL,
+    "orphan_rows_listing": ORPHAN_ROWS_LISTING_REFERENCE_SQL,
 }

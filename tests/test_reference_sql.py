@@ -23,6 +23,10 @@ ORDERED = {
     "top_roas",
     "worst_forecast_segments",
     "data_health_report",
+    "return_rate_by_channel",
+    "best_campaigns",
+    "funnel_hotspots",
+    "quality_hotspots",
 }
 
 
