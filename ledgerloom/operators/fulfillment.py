@@ -17,7 +17,9 @@ def stored_order() -> Column:
     other files by name.
     """
     name = F.col("_metadata.file_name")
-    part = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long")
+    # Cast only names that carry a part number: a failed cast costs far more
+    # per row than the regex test.
+    part = F.when(name.rlike(r"^part-\d+"), F.regexp_extract(name, r"^part-(\d+)", 1).cast("long"))
     return F.struct(
         part.alias("part"), name.alias("file"), F.col("_metadata.row_index").alias("row")
     )
