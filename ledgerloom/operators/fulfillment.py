@@ -68,7 +68,51 @@ def floor_days_between(start: Column, end: Column) -> Column:
     return ((micros - F.pmod(micros, day)) / day).cast("long")
 
 
-def order_fulfillment(orders: DataFrame, rollup: DataFrame) -> DataFrame:
+# Orders without an ID are spread over this many join keys instead of all
+# hashing to one shuffle partition.
+NULL_KEY_SPREAD = 64
+
+_SUMMARY_COLUMNS = ["ship_dt", "promised_dt", "actual_dt", "shipping_cost_num", "carrier", "warehouse_id"]
+
+
+def _attach_summary(orders: DataFrame, rollup: DataFrame, spread: int) -> DataFrame:
+    """Left-join each order to the summary of its ID, NULL matching NULL.
+
+    Orders with an ID join the keyed summaries on the ID. Orders without one
+    could be a large share of all rows; their join key is replaced by one of
+    ``spread`` values that start with a space, which no cleaned ID can, so
+    they match nothing and spread across tasks. The summary of ID-less
+    shipments (at most one row, since the rollup groups by ID) is then
+    attached to them by a broadcast join on a marker column.
+    """
+    keyed = rollup.where(F.col("order_id_clean").isNotNull()).select(
+        F.col("order_id_clean").alias("_summary_key"), *_SUMMARY_COLUMNS
+    )
+    unkeyed = rollup.where(F.col("order_id_clean").isNull()).select(
+        F.lit(True).alias("_no_id"), *[F.col(c).alias(f"_no_id_{c}") for c in _SUMMARY_COLUMNS]
+    )
+    missing = F.col("order_id_clean").isNull()
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in orders.columns]), F.lit(spread))
+    keyed_orders = orders.withColumns(
+        {
+            "_join_key": F.coalesce(
+                F.col("order_id_clean"), F.concat(F.lit(" no-id-"), salt.cast("string"))
+            ),
+            "_no_id": F.when(missing, F.lit(True)),
+        }
+    )
+    joined = keyed_orders.join(
+        keyed, keyed_orders["_join_key"] == keyed["_summary_key"], "left"
+    ).join(F.broadcast(unkeyed), "_no_id", "left")
+    return joined.select(
+        *orders.columns,
+        *[F.coalesce(F.col(c), F.col(f"_no_id_{c}")).alias(c) for c in _SUMMARY_COLUMNS],
+    )
+
+
+def order_fulfillment(
+    orders: DataFrame, rollup: DataFrame, null_key_spread: int = NULL_KEY_SPREAD
+) -> DataFrame:
     """Every silver order row with its shipment summary and delivery outcome.
 
     The join matches NULL to NULL, so an order without an ID takes the
@@ -76,13 +120,11 @@ def order_fulfillment(orders: DataFrame, rollup: DataFrame) -> DataFrame:
     summary columns and count as on time (``is_late`` 0). ``revenue`` is
     units x net unit price with NULL as 0; returns are not deducted.
 
-    The rollup has one row per key, so this is a many-to-one join; a hot key
-    on the order side is split across tasks by adaptive skew-join handling.
+    The rollup has one row per key, so this is a many-to-one join. ID-less
+    orders are spread over several join keys (see ``_attach_summary``); any
+    other hot key is split across tasks by adaptive skew-join handling.
     """
-    summary = rollup.withColumnRenamed("order_id_clean", "_rollup_order_id")
-    joined = orders.join(
-        summary, orders["order_id_clean"].eqNullSafe(summary["_rollup_order_id"]), "left"
-    ).drop("_rollup_order_id")
+    joined = _attach_summary(orders, rollup, null_key_spread)
     late = F.col("actual_dt").isNotNull() & F.col("promised_dt").isNotNull()
     late = late & (F.col("actual_dt") > F.col("promised_dt"))
     return joined.withColumns(

@@ -1,4 +1,8 @@
-"""Spark jobs against the independently written DuckDB reference SQL, at sf0.01."""
+"""Spark jobs against the independently written DuckDB reference SQL.
+
+Run over the sf0.01 tables and over the small "odd" copy, which holds NULLs,
+repeated rows and repeated keys.
+"""
 
 from __future__ import annotations
 
@@ -43,19 +47,26 @@ def _rows(rows, ordered):
     return out if ordered else sorted(out, key=repr)
 
 
+DATASETS = ("sf0.01", "odd")
+
+
 @pytest.fixture(scope="module")
 def duck(test_data_dir):
-    con = duckdb.connect()
-    for path in glob.glob(f"{test_data_dir}/sf0.01/*.parquet"):
-        name = os.path.basename(path).removesuffix(".parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
+    connections = {}
+    for dataset in DATASETS:
+        con = duckdb.connect()
+        for path in glob.glob(f"{test_data_dir}/{dataset}/*.parquet"):
+            name = os.path.basename(path).removesuffix(".parquet")
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        connections[dataset] = con
+    return connections
 
 
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_sql(spark, duck, test_data_dir, name):
-    spark_df = getattr(jobs, name)(spark, f"{test_data_dir}/sf0.01")
-    ref = duck.execute(REFERENCE_SQL[name])
+def test_matches_reference_sql(spark, duck, test_data_dir, name, dataset):
+    spark_df = getattr(jobs, name)(spark, f"{test_data_dir}/{dataset}")
+    ref = duck[dataset].execute(REFERENCE_SQL[name])
     ref_columns = [d[0] for d in ref.description]
     assert spark_df.columns == ref_columns
     expected = _rows(ref.fetchall(), name in ORDERED)
