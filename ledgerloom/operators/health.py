@@ -62,17 +62,29 @@ def parse_failure_summary(silver_tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+# Child rows without an order ID are spread over this many join keys.
+NULL_KEY_SPREAD = 64
+
+
 def orphan_rows(
     child: DataFrame, orders: DataFrame, source: str, record_id: str
 ) -> DataFrame:
     """Child rows whose cleaned order ID is NULL or matches no silver order.
 
     An anti-join against the distinct order IDs; repeats of a child row are
-    all listed. Adaptive execution splits a hot child key across tasks.
+    all listed. Rows without an ID are orphans by definition; instead of all
+    hashing to one partition they get one of several keys starting with a
+    space, which no cleaned ID can, so they match nothing and spread across
+    tasks. Other hot keys are split by adaptive skew-join handling.
     """
     keys = orders.select("order_id_clean").where(F.col("order_id_clean").isNotNull()).distinct()
     keys = keys.withColumnRenamed("order_id_clean", "_parent_key")
-    lonely = child.join(keys, child["order_id_clean"] == keys["_parent_key"], "left_anti")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in child.columns]), F.lit(NULL_KEY_SPREAD))
+    spread = child.withColumn(
+        "_join_key",
+        F.coalesce(F.col("order_id_clean"), F.concat(F.lit(" no-id-"), salt.cast("string"))),
+    )
+    lonely = spread.join(keys, spread["_join_key"] == keys["_parent_key"], "left_anti")
     return lonely.select(
         F.lit(source).alias("source"),
         F.col(record_id).alias("record_id"),
