@@ -23,3 +23,13 @@ def rate(numerator: Column, denominator: Column, places: int) -> Column:
 def count_where(condition: Column) -> Column:
     """Number of rows where ``condition`` is true (NULL counts as false)."""
     return F.count_if(F.coalesce(condition, F.lit(False)))
+
+
+def money_sum(c: Column | str) -> Column:
+    """Exact sum of a money column, returned as a double.
+
+    Adding doubles gives totals whose last digits depend on the order of
+    addition, and so on partitioning; summing exact decimals does not.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.sum(col.cast("decimal(38,6)")).cast("double")

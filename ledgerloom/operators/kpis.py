@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.rates import rate, rounded
+from ledgerloom.functions.rates import money_sum, rate, rounded
 from ledgerloom.operators import devices
 
 
@@ -29,7 +29,7 @@ def executive_scorecard(
     """One row: revenue, distinct orders, on-time and return rate, view-to-cart
     rate of the published funnel, and the mean of the monthly MAPE values."""
     orders = order_fulfillment.agg(
-        F.sum("revenue").alias("revenue"),
+        money_sum("revenue").alias("revenue"),
         F.count_distinct("order_id_clean").alias("orders"),
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col("is_late") == 1).alias("_late"),
@@ -131,9 +131,9 @@ def funnel_by_segment(funnel_daily: DataFrame) -> DataFrame:
 def attribution_reconciliation(marketing: DataFrame, order_fulfillment: DataFrame) -> DataFrame:
     """Total spend, attributed revenue and ROAS against booked order revenue."""
     ads = marketing.agg(
-        F.sum("spend").alias("_spend"), F.sum("attributed_revenue").alias("attributed_revenue")
+        F.sum("spend").alias("_spend"), money_sum("attributed_revenue").alias("attributed_revenue")
     )
-    booked = order_fulfillment.agg(F.sum("revenue").alias("booked_revenue"))
+    booked = order_fulfillment.agg(money_sum("revenue").alias("booked_revenue"))
     row = stack_single_rows(ads, booked)
     return row.select(
         F.col("_spend").cast("decimal(18,4)").alias("spend"),

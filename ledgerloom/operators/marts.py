@@ -9,7 +9,9 @@ The same text serves two purposes:
   are bound to warehouse tables, so the view always reads the current gold
   and silver data.
 
-Rates are rounded half away from zero and typed as ``decimal(10, s)``;
+Money is summed as exact decimals (then returned as double), so totals do
+not depend on partitioning. Rates are rounded half away from zero and typed
+as ``decimal(10, s)``;
 dimension lookups are left joins on the raw dimension key, where NULL
 never matches. The dimensions are small, fixed tables: the planner
 broadcasts them after checking their size, and falls back to a shuffle
@@ -29,7 +31,7 @@ from ledgerloom.functions.rates import rate
 KPI_DAILY_SQL = """
 SELECT to_date(order_dt) AS date,
        count(DISTINCT order_id_clean) AS orders,
-       sum(revenue) AS revenue,
+       CAST(sum(CAST(revenue AS DECIMAL(38,6))) AS DOUBLE) AS revenue,
        CAST(round(try_divide(count_if(return_flag = 1), count(*)), 4) AS DECIMAL(10,4)) AS return_rate,
        CAST(round(try_divide(count_if(is_late = 0), count(*)), 4) AS DECIMAL(10,4)) AS on_time_rate,
        CAST(round(avg(days_late), 2) AS DECIMAL(10,2)) AS avg_days_late
@@ -54,7 +56,7 @@ SELECT f.sales_channel_id_clean AS sales_channel_id,
        c.channel_name,
        p.product_type,
        count(DISTINCT f.order_id_clean) AS orders,
-       sum(f.revenue) AS revenue,
+       CAST(sum(CAST(f.revenue AS DECIMAL(38,6))) AS DOUBLE) AS revenue,
        CAST(round(try_divide(count_if(f.return_flag = 1), count(*)), 4) AS DECIMAL(10,4)) AS return_rate,
        CAST(round(avg(f.is_late), 4) AS DECIMAL(10,4)) AS late_rate
 FROM {order_fulfillment} f
@@ -93,7 +95,7 @@ totals AS (
          sum(p.clicks) AS clicks,
          sum(p.conversions) AS conversions,
          CAST(sum(p.spend_value) AS DECIMAL(18,4)) AS spend,
-         sum(p.attributed_revenue) AS attributed_revenue
+         CAST(sum(CAST(p.attributed_revenue AS DECIMAL(38,6))) AS DOUBLE) AS attributed_revenue
   FROM perf p
   LEFT JOIN (SELECT campaign_id, campaign_name, objective FROM {{campaign}}) c
          ON p.campaign_id = c.campaign_id

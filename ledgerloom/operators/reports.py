@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.rates import money_sum
+
 
 def _asc(*names: str) -> list[Column]:
     return [F.col(n).asc_nulls_last() for n in names]
@@ -24,7 +26,7 @@ def revenue_by_product_type(sales_mix: DataFrame) -> DataFrame:
     """Total revenue per product type, highest first."""
     return (
         sales_mix.groupBy("product_type")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(money_sum("revenue").alias("revenue"))
         .orderBy(F.col("revenue").desc_nulls_last(), *_asc("product_type"))
     )
 

@@ -61,6 +61,10 @@ def _num(x: str, dollar: bool = False, capital_c: bool = False) -> str:
     return f"(CASE WHEN regexp_full_match({s}, '{pattern}') THEN TRY_CAST({s} AS DOUBLE) END)"
 
 
+def _money(x: str) -> str:
+    return f"CAST(sum(CAST({x} AS DECIMAL(38,6))) AS DOUBLE)"
+
+
 def _bad(raw: str, parsed: str) -> str:
     return f"CAST(CASE WHEN {raw} IS NOT NULL AND {parsed} IS NULL THEN 1 ELSE 0 END AS INTEGER)"
 
@@ -187,13 +191,14 @@ LEFT JOIN (SELECT product_id, product_type FROM dim_product) p ON d.product_id =
     "device_health_daily": """
 SELECT CAST(t.telemetry_ts_dt AS DATE) AS telemetry_date, d.product_type,
   avg(t.bt_disconnects) AS avg_disconnects, avg(t.crash_flag) AS crash_rate,
-  CAST(sum(CAST(t.temp_c_num AS DECIMAL(38,10))) AS DOUBLE) / count(t.temp_c_num) AS avg_temp_c,
+  round(CAST(sum(CAST(t.temp_c_num AS DECIMAL(38,10))) AS DOUBLE) / count(t.temp_c_num), 10)
+    AS avg_temp_c,
   count(t.telemetry_id) AS rows
 FROM silver_telemetry t LEFT JOIN device_types d ON t.device_id_clean = d.device_id_clean
 GROUP BY CAST(t.telemetry_ts_dt AS DATE), d.product_type""",
     "sales_mix": f"""
 SELECT f.sales_channel_id_clean AS sales_channel_id, c.channel_name, p.product_type,
-  count(DISTINCT f.order_id_clean) AS orders, sum(f.revenue) AS revenue,
+  count(DISTINCT f.order_id_clean) AS orders, {_money("f.revenue")} AS revenue,
   {_rate("count(*) FILTER (WHERE f.return_flag = 1)", "count(*)", 4)} AS return_rate,
   {_round("avg(f.is_late)", 4)} AS late_rate
 FROM order_fulfillment f
@@ -209,7 +214,7 @@ SELECT coalesce(carrier, 'UNKNOWN') AS carrier, coalesce(warehouse_id, 'UNKNOWN'
 FROM order_fulfillment GROUP BY 1, 2""",
     "kpi_daily": f"""
 SELECT CAST(order_dt AS DATE) AS date, count(DISTINCT order_id_clean) AS orders,
-  sum(revenue) AS revenue,
+  {_money("revenue")} AS revenue,
   {_rate("count(*) FILTER (WHERE return_flag = 1)", "count(*)", 4)} AS return_rate,
   {_rate("count(*) FILTER (WHERE is_late = 0)", "count(*)", 4)} AS on_time_rate,
   {_round("avg(days_late)", 2)} AS avg_days_late
@@ -220,10 +225,10 @@ SELECT p.campaign_id, c.campaign_name, c.objective, p.region,
   CAST(sum(CASE WHEN p.spend IS NULL THEN 0
                 ELSE CAST(CASE WHEN starts_with(trim(p.spend), '$') THEN replace(trim(p.spend), '$', '')
                                ELSE trim(p.spend) END AS DECIMAL(18,4)) END) AS DECIMAL(18,4)) AS spend,
-  sum(p.attributed_revenue) AS attributed_revenue,
+  {_money("p.attributed_revenue")} AS attributed_revenue,
   {_rate("sum(p.clicks)", "sum(p.impressions)", 4)} AS ctr,
   {_rate("sum(p.conversions)", "sum(p.clicks)", 4)} AS cvr,
-  {_rate("sum(p.attributed_revenue)", "CAST(sum(CASE WHEN p.spend IS NULL THEN 0 ELSE CAST(CASE WHEN starts_with(trim(p.spend), '$') THEN replace(trim(p.spend), '$', '') ELSE trim(p.spend) END AS DECIMAL(18,4)) END) AS DOUBLE)", 4)} AS roas
+  {_rate(_money("p.attributed_revenue"), "CAST(sum(CASE WHEN p.spend IS NULL THEN 0 ELSE CAST(CASE WHEN starts_with(trim(p.spend), '$') THEN replace(trim(p.spend), '$', '') ELSE trim(p.spend) END AS DECIMAL(18,4)) END) AS DOUBLE)", 4)} AS roas
 FROM fact_campaign_performance p
 LEFT JOIN (SELECT campaign_id, campaign_name, objective FROM dim_campaign) c
   ON p.campaign_id = c.campaign_id
@@ -353,7 +358,7 @@ FROM device_health_daily h LEFT JOIN warranty_claim_rate w ON h.product_type = w
     "warranty_claim_rate",
 )
 REVENUE_BY_PRODUCT_TYPE_REFERENCE_SQL = _query(
-    "SELECT product_type, sum(revenue) AS revenue FROM sales_mix GROUP BY 1 "
+    f"SELECT product_type, {_money('revenue')} AS revenue FROM sales_mix GROUP BY 1 "
     "ORDER BY revenue DESC NULLS LAST, product_type ASC NULLS LAST",
     "sales_mix",
 )
@@ -485,9 +490,9 @@ FROM (
 ATTRIBUTION_RECONCILIATION_REFERENCE_SQL = _query(
     f"""SELECT m.spend, m.attributed_revenue, {_rate("m.attributed_revenue", "CAST(m.spend AS DOUBLE)", 4)} AS roas,
   b.booked_revenue, {_rate("m.attributed_revenue", "b.booked_revenue", 4)} AS attributed_to_booked
-FROM (SELECT CAST(sum(spend) AS DECIMAL(18,4)) AS spend, sum(attributed_revenue) AS attributed_revenue
+FROM (SELECT CAST(sum(spend) AS DECIMAL(18,4)) AS spend, {_money("attributed_revenue")} AS attributed_revenue
       FROM marketing_performance) m,
-     (SELECT sum(revenue) AS booked_revenue FROM order_fulfillment) b""",
+     (SELECT {_money("revenue")} AS booked_revenue FROM order_fulfillment) b""",
     "marketing_performance",
     "order_fulfillment",
 )
@@ -497,7 +502,7 @@ EXECUTIVE_SCORECARD_REFERENCE_SQL = _query(
   {_rate("o.returns", "o.rows", 4)} AS return_rate,
   {_rate("f.carts", "f.views", 4)} AS pv_to_atc_rate,
   {_round("m.mape", 4)} AS mape
-FROM (SELECT sum(revenue) AS revenue, count(DISTINCT order_id_clean) AS orders, count(*) AS rows,
+FROM (SELECT {_money("revenue")} AS revenue, count(DISTINCT order_id_clean) AS orders, count(*) AS rows,
         count(*) FILTER (WHERE is_late = 1) AS late,
         count(*) FILTER (WHERE return_flag = 1) AS returns FROM order_fulfillment) o,
      (SELECT sum(add_to_cart) AS carts, sum(product_view) AS views FROM funnel_daily_strict) f,
