@@ -1,0 +1 @@
+"""Silver, gold and mart transformations, reports, KPIs and analytics operators."""

@@ -1,0 +1 @@
+"""Lineage over raw tables, one entry point per query, whole-warehouse jobs, reference SQL."""

@@ -1,0 +1 @@
+"""Raw extract folders, CSV ingest and export, and the layered warehouse catalog."""

@@ -1,0 +1 @@
+"""Incremental (Structured Streaming) jobs and the late-arrival report."""
