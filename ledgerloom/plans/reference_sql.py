@@ -524,6 +524,44 @@ WHERE NOT EXISTS (SELECT 1 FROM silver_orders o WHERE o.order_id_clean = w.order
     "silver_orders",
 )
 
+CLEAN_IDS_REFERENCE_SQL = f"""
+SELECT *, {', '.join(f"{_clean(c)} AS {c}_clean" for c in ['order_id', 'customer_id', 'product_id', 'sales_channel_id', 'attributed_campaign_id'])}
+FROM fact_orders"""
+CLEAN_DEVICE_IDS_REFERENCE_SQL = f"""
+SELECT *, {_dclean('device_id')} AS device_id_clean FROM fact_device_telemetry"""
+STANDARDIZE_DATES_REFERENCE_SQL = f"""
+SELECT *, {_pdate('ship_date')} AS ship_dt, {_pdate('promised_delivery_date')} AS promised_dt,
+  {_pdate('actual_delivery_date')} AS actual_dt
+FROM fact_shipments"""
+STANDARDIZE_NUMBERS_REFERENCE_SQL = f"""
+SELECT *, {_num('temp_c', capital_c=True)} AS temp_c_num FROM fact_device_telemetry"""
+FLAG_PARSE_FAILURES_REFERENCE_SQL = f"""
+SELECT *, {_bad('order_date', _pdate('order_date'))} AS is_order_date_bad,
+  {_bad('delivery_date', _pdate('delivery_date'))} AS is_delivery_date_bad,
+  {_bad('units_sold', _num('units_sold'))} AS is_units_sold_bad,
+  {_bad('net_unit_price', _num('net_unit_price'))} AS is_net_unit_price_bad
+FROM fact_orders"""
+FLAG_ID_FORMAT_REFERENCE_SQL = """
+SELECT *, CAST(CASE WHEN contains(order_id, 'ORD') AND NOT contains(order_id, '-') THEN 1 ELSE 0 END
+              AS INTEGER) AS is_order_id_format_bad
+FROM fact_shipments"""
+FLAG_ID_PREFIX_REFERENCE_SQL = f"""
+SELECT *, {_clean('order_id')} AS order_id_clean,
+  CAST(CASE WHEN starts_with({_clean('order_id')}, 'OR-') THEN 1 ELSE 0 END AS INTEGER)
+    AS is_order_prefix_bad
+FROM fact_warranty_claims"""
+QUALITY_BY_CATEGORY_REFERENCE_SQL = _query(
+    f"""SELECT q.product_type, {_round("q.crash_rate", 4)} AS crash_rate,
+  {_round("q.disconnects", 3)} AS avg_disconnects, w.claims, w.claim_rate_per_1k_orders
+FROM (SELECT d.product_type, avg(t.crash_flag) AS crash_rate, avg(t.bt_disconnects) AS disconnects
+      FROM silver_telemetry t LEFT JOIN device_types d ON t.device_id_clean = d.device_id_clean
+      GROUP BY d.product_type) q
+LEFT JOIN warranty_claim_rate w ON q.product_type = w.product_type""",
+    "silver_telemetry",
+    "device_types",
+    "warranty_claim_rate",
+)
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "silver_orders": SILVER_ORDERS_REFERENCE_SQL,
@@ -571,4 +609,12 @@ REFERENCE_SQL: dict[str, str] = {
     "attribution_reconciliation": ATTRIBUTION_RECONCILIATION_REFERENCE_SQL,
     "executive_scorecard": EXECUTIVE_SCORECARD_REFERENCE_SQL,
     "orphan_rows_listing": ORPHAN_ROWS_LISTING_REFERENCE_SQL,
+    "clean_ids": CLEAN_IDS_REFERENCE_SQL,
+    "clean_device_ids": CLEAN_DEVICE_IDS_REFERENCE_SQL,
+    "standardize_dates": STANDARDIZE_DATES_REFERENCE_SQL,
+    "standardize_numbers": STANDARDIZE_NUMBERS_REFERENCE_SQL,
+    "flag_parse_failures": FLAG_PARSE_FAILURES_REFERENCE_SQL,
+    "flag_id_format": FLAG_ID_FORMAT_REFERENCE_SQL,
+    "flag_id_prefix": FLAG_ID_PREFIX_REFERENCE_SQL,
+    "quality_by_category": QUALITY_BY_CATEGORY_REFERENCE_SQL,
 }
