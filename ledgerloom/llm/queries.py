@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import quality
+from ledgerloom.llm import quality, shingle_join
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -17,3 +17,8 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.quality_verdicts(documents(spark, sf_dir)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
     )
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by a shingle similarity of at least 0.75."""
+    return shingle_join.components(documents(spark, sf_dir))
