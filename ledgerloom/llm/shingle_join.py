@@ -12,10 +12,10 @@ Jaccard similarity of at least 0.75. The result is exact; the steps only save wo
    point. Summed coordinate minima of two points bound the overlap of their
    sets, and those of two boxes bound all pairs in them, so an R-tree over the
    classes that meet under a shingle skips most pairs.
-4. Surviving pairs are verified on the full sets. Each class first tries one
-   partner for each shingle; only pairs whose classes are not connected yet are
-   searched after that, with more partners in each round until none was left out.
-   A large group of near copies thus costs about as many checks as it has members.
+4. Surviving pairs are verified on the full sets. Each class first tries only the
+   class that it meets most often; after that, only classes that are not connected
+   yet are searched, with more partners in each round until none was left out. A
+   large group of near copies thus costs about as many checks as it has members.
 
 Odd input: texts without words are linked with nothing; shorter texts than five
 words count as one shingle. Repeated rows and repeated ids fall into one class.
@@ -81,17 +81,38 @@ def set_names(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return ts.scramble(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
+def count_vectors(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many shingles of each set fall into each group."""
+    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    cells = rows * GROUPS + (values % GROUPS).astype(np.int64)
+    return np.bincount(cells, minlength=(len(offsets) - 1) * GROUPS).reshape(-1, GROUPS)
+
+
+def pack(point: np.ndarray) -> bytes:
+    """A count vector in as few bytes for each group as its largest count needs."""
+    return point.astype(np.min_scalar_type(int(point.max()))).tobytes()
+
+
+def unpack(points: pd.Series) -> np.ndarray:
+    if len({len(p) for p in points}) == 1:
+        return np.frombuffer(b"".join(points), f"u{len(points.iloc[0]) // GROUPS}").reshape(-1, GROUPS).astype(np.int32)
+    return np.array([np.frombuffer(p, f"u{len(p) // GROUPS}") for p in points], np.int64).reshape(-1, GROUPS)
+
+
 def classes_of(docs: DataFrame) -> DataFrame:
-    """Each document's id, the name of its set (NULL when empty) and the set's size."""
+    """Each document's id, the name of its set (NULL when empty), the set's size and its point."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def scan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         values, offsets = shingle_sets(batch.column(1))
         sizes = np.diff(offsets)
         names = pa.array(set_names(values, offsets), mask=sizes == 0)
-        yield pa.RecordBatch.from_arrays([batch.column(0), names, pa.array(sizes)], names=["doc_id", "set", "n_shingles"])
+        points = pa.array([pack(point) for point in count_vectors(values, offsets)], pa.binary())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), names, pa.array(sizes), points], names=["doc_id", "set", "n_shingles", "point"]
+        )
 
-    return ts.map_batches(docs, ["doc_id", "text"], scan, f"doc_id {kind}, set long, n_shingles long")
+    return ts.map_batches(docs, ["doc_id", "text"], scan, f"doc_id {kind}, set long, n_shingles long, point binary")
 
 
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
@@ -147,27 +168,21 @@ def meetings(posted: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """The shingle set and the count vector of each class in ``members`` (set, doc_id)."""
+    """The shingle set of each class in ``members`` (set, doc_id)."""
 
     def scan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         values, offsets = shingle_sets(batch.column(1))
-        rows = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
-        cells = np.bincount(rows * GROUPS + (values % GROUPS).astype(np.int64), minlength=batch.num_rows * GROUPS)
-        points = cells.astype(np.int32).reshape(-1, GROUPS)
         same = set_names(values, offsets) == batch.column(0).to_numpy(zero_copy_only=False)
-        found = pa.RecordBatch.from_arrays(
-            [
-                batch.column(0),
-                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64))),
-                pa.array([p.tobytes() for p in points], pa.binary()),
-            ],
-            names=["set", "shingles", "point"],
-        )
-        yield found.filter(pa.array(same))
+        sets = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column(0), sets], names=["set", "shingles"]).filter(pa.array(same))
 
     texts = members.join(docs.select("doc_id", "text"), members["doc_id"].eqNullSafe(docs["doc_id"])).select("set", "text")
-    sets = ts.map_batches(texts, ["set", "text"], scan, "set long, shingles array<long>, point binary")
-    return sets.dropDuplicates(["set"])
+    return ts.map_batches(texts, ["set", "text"], scan, "set long, shingles array<long>").dropDuplicates(["set"])
+
+
+def may_be_similar(overlap: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether two sets of these total sizes can be similar with at most this overlap."""
+    return (NUMERATOR + DENOMINATOR) * overlap >= NUMERATOR * sizes
 
 
 def unconnected_pairs(points: np.ndarray, labels: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, bool]:
@@ -191,7 +206,7 @@ def unconnected_pairs(points: np.ndarray, labels: np.ndarray, most: int) -> tupl
             [np.minimum(boxes[level][left[i : i + 4096]], boxes[level][right[i : i + 4096]]).sum(1) for i in range(0, len(left), 4096)]
             or [np.zeros(0, int)]
         )
-        near = (NUMERATOR + DENOMINATOR) * overlap >= NUMERATOR * (least[level][left] + least[level][right])
+        near = may_be_similar(overlap, least[level][left] + least[level][right])
         near &= (label[level][left] != label[level][right]) | (label[level][left] < 0)
         left, right, overlap = left[near], right[near], overlap[near]
         if level:
@@ -226,18 +241,46 @@ def search(met: DataFrame, most: int) -> DataFrame:
             yield from blocks(pd.concat(held))
 
     def blocks(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        names = rows["set"].to_numpy()
-        labels = np.unique(rows["label"].to_numpy(), return_inverse=True)[1]
-        points = np.frombuffer(b"".join(rows["point"]), np.int32).reshape(-1, GROUPS)
-        edges = np.flatnonzero(np.diff(rows["shingle"].to_numpy(), prepend=0, append=0) != 0) if len(rows) else []
-        bounds = np.unique(np.r_[0, edges, len(rows)])
+        names, shingles, labels = (rows[c].to_numpy() for c in ("set", "shingle", "label"))
+        points = unpack(rows["point"])
+        sizes = points.sum(1)
+        bounds = np.flatnonzero(np.r_[True, shingles[1:] != shingles[:-1], True])
+        length = np.repeat(np.diff(bounds), np.diff(bounds))
+        # Blocks that fill no more than one leaf are compared side by side, all at once.
+        for step in range(1, FANOUT):
+            first = np.flatnonzero((shingles[step:] == shingles[:-step]) & (labels[step:] != labels[:-step]) & (length[step:] <= FANOUT))
+            near = may_be_similar(np.minimum(points[first], points[first + step]).sum(1), sizes[first] + sizes[first + step])
+            yield pd.DataFrame({"a": names[first[near]], "b": names[first[near] + step], "cut": False})
         for start, end in zip(bounds[:-1], bounds[1:]):
-            a, b, cut = unconnected_pairs(points[start:end], labels[start:end], most)
-            if len(a):
+            if end - start > FANOUT:
+                own = np.unique(labels[start:end], return_inverse=True)[1]
+                a, b, cut = unconnected_pairs(points[start:end], own, most)
                 yield pd.DataFrame({"a": names[start + a], "b": names[start + b], "cut": cut})
 
     dealt = met.repartition("shingle").sortWithinPartitions("shingle")
-    return dealt.select("shingle", "set", "label", "point").mapInPandas(run, "a long, b long, cut boolean")
+    return ordered(dealt.select("shingle", "set", "label", "point").mapInPandas(run, "a long, b long, cut boolean"))
+
+
+def ordered(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs, the lesser class first."""
+    least, most = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return pairs.select(least, most, "cut").where("a < b").groupBy("a", "b").agg(F.max("cut").alias("cut"))
+
+
+def first_tries(met: DataFrame, points: DataFrame) -> DataFrame:
+    """Each class with the least class that it meets most often, if the two may be similar."""
+
+    def bounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf):
+                one, two = unpack(pdf["point"]), unpack(pdf["other"])
+                yield pdf.loc[may_be_similar(np.minimum(one, two).sum(1), one.sum(1) + two.sum(1)), ["a", "b"]].assign(cut=False)
+
+    often = met.where("set > pivot").groupBy("set", "pivot").count()
+    tries = often.groupBy("set").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b"))
+    other = points.select(F.col("set").alias("b"), F.col("point").alias("other"))
+    both = tries.join(points, "set").join(other, "b").select(F.col("set").alias("a"), "b", "point", "other")
+    return ordered(both.mapInPandas(bounded, "a long, b long, cut boolean"))
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -246,38 +289,57 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     two = sets.select(F.col("set").alias("b"), F.col("shingles").alias("sb"))
     shared = F.size(F.array_intersect("sa", "sb"))
     return (
-        pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct()
-        .join(one, "a").join(two, "b")
+        pairs.join(one, "a").join(two, "b")
         .where((NUMERATOR + DENOMINATOR) * shared >= NUMERATOR * (F.size("sa") + F.size("sb")))
         .select(F.col("a").alias("src"), F.col("b").alias("dst"))
     )
 
 
+def open_meetings(met: DataFrame, labels: DataFrame, points: DataFrame) -> DataFrame:
+    """The meetings at which not all classes carry one label yet."""
+    named = met.join(labels, met["set"] == labels["node"], "left").select(
+        "shingle", "set", F.coalesce("component", "set").alias("label")
+    )
+    apart = named.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    return named.join(apart.select("shingle"), "shingle").join(points, "set")
+
+
 def components(docs: DataFrame) -> DataFrame:
     """One row for each document: doc_id, n_shingles and component_id, its component's smallest id."""
     classes = cut_lineage(classes_of(docs))
     met = cut_lineage(meetings(postings(docs, frequent_shingles(docs))))
-    firsts = classes.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    sets = cut_lineage(full_sets(docs, firsts.join(met.select("set").distinct(), "set", "left_semi")))
-
-    # First, each class tries the least class that it meets most often.
-    tries = met.where("set > pivot").groupBy("set", "pivot").count()
-    tries = tries.groupBy("set").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
-    links = cut_lineage(verified(tries.select(F.col("set").alias("a"), F.col("pivot").alias("b")), sets))
+    found = classes.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("point").alias("point"))
+    found = cut_lineage(found.join(met.select("set").distinct(), "set", "left_semi"))
+    points, firsts = found.select("set", "point"), found.select("set", "doc_id")
+
+    # Pairs that may be similar count as connected until the first check, so one
+    # reading of the texts serves nearly all pairs that are ever checked.
+    tested = cut_lineage(first_tries(met, points))
+    labels = connected_components(tested.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    most = 64
+    pairs = cut_lineage(search(open_meetings(met, labels, points), most))
+    fresh = cut_lineage(tested.union(pairs.join(tested, ["a", "b"], "left_anti")))
+    needed = fresh.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    sets = cut_lineage(full_sets(docs, firsts.join(needed, "set", "left_semi")))
+    tested = fresh
+    links = cut_lineage(verified(fresh, sets))
     labels = cut_lineage(connected_components(links))
-    most = 1
     while True:
-        named = met.join(labels, met["set"] == labels["node"], "left").select(
-            "shingle", "set", F.coalesce("component", "set").alias("label")
-        )
-        apart = named.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        open_ones = named.join(apart.select("shingle"), "shingle").join(sets.select("set", "point"), "set")
-        pairs = cut_lineage(search(open_ones, most).groupBy("a", "b").agg(F.max("cut").alias("cut")))
-        links = cut_lineage(links.union(verified(pairs, sets)))
-        labels = cut_lineage(connected_components(links))
-        if pairs.where("cut").isEmpty():
+        pairs = cut_lineage(search(open_meetings(met, labels, points), most))
+        fresh = cut_lineage(pairs.join(tested, ["a", "b"], "left_anti"))
+        needed = fresh.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+        missing = cut_lineage(firsts.join(needed, "set", "left_semi").join(sets, "set", "left_anti"))
+        if not missing.isEmpty():
+            sets = sets.union(cut_lineage(full_sets(docs, missing)))
+        similar = cut_lineage(verified(fresh, sets))
+        tested = tested.union(fresh)
+        if not similar.isEmpty():
+            links = links.union(similar)
+            labels = cut_lineage(connected_components(links))
+        elif pairs.where("cut").isEmpty():
             break
-        most *= 8
+        else:
+            most *= 16
 
     labelled = classes.join(labels, classes["set"] == labels["node"], "left")
     # Documents without words stay alone, whatever they share.
