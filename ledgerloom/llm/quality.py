@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import textscan as ts
+from ledgerloom.llm.tables import small_or_shuffled
 from ledgerloom.session import cut_lineage
 
 MIN_WORDS = 50
@@ -34,8 +35,6 @@ CORE = 0.75
 REFITS = 3
 #: Groups below this many usable documents get no estimate.
 MIN_GROUP = 60
-#: Up to this many group models (under 1 kB each) are broadcast.
-MAX_BROADCAST_GROUPS = 50_000
 #: Least standard deviation of a (logarithmic) statistic.
 FLOOR = 0.25
 #: Squared distance of rejection. A chi-square variable with one degree for each
@@ -151,11 +150,6 @@ def whitened(models: DataFrame) -> DataFrame:
     return models.mapInPandas(solve, "g string, centre array<double>, whiten array<double>")
 
 
-def small(models: DataFrame) -> DataFrame:
-    """Models are sent to every task while there are few; else they are joined by shuffle."""
-    return F.broadcast(models) if models.count() <= MAX_BROADCAST_GROUPS else models
-
-
 def fit_groups(points: DataFrame) -> DataFrame:
     """Centre, whitening matrix and scale of each group ``g`` of the vectors ``x``."""
     size = len(STATISTICS)
@@ -163,16 +157,16 @@ def fit_groups(points: DataFrame) -> DataFrame:
     medians = F.array(*[F.percentile_approx(v, 0.5, 1000) for v in x])
     models = points.groupBy("g").agg(medians.alias("centre"), F.count("*").alias("n")).where(F.col("n") >= MIN_GROUP)
     unit = F.array(*[F.lit(float(i == j)) for i in range(size) for j in range(size)])
-    models = small(cut_lineage(models.select("g", "centre", unit.alias("whiten"))))
+    models = small_or_shuffled(cut_lineage(models.select("g", "centre", unit.alias("whiten"))))
     for _ in range(REFITS):
         placed = points.join(models, "g").withColumn("d", squared_distance())
         core = placed.groupBy("g").agg(F.percentile_approx("d", CORE, 1000).alias("limit"))
-        moments = placed.join(small(cut_lineage(core)), "g").where("d <= limit").groupBy("g").agg(
+        moments = placed.join(small_or_shuffled(cut_lineage(core)), "g").where("d <= limit").groupBy("g").agg(
             F.array(*[F.avg(v) for v in x]).alias("centre"), F.array(*[F.avg(a * b) for a in x for b in x]).alias("product")
         )
-        models = small(cut_lineage(whitened(moments)))
+        models = small_or_shuffled(cut_lineage(whitened(moments)))
     scale = points.join(models, "g").groupBy("g").agg(F.percentile_approx(squared_distance(), 0.5, 1000).alias("median"))
-    return small(cut_lineage(models.join(scale, "g")))
+    return small_or_shuffled(cut_lineage(models.join(scale, "g")))
 
 
 def judge(measured: DataFrame, lang: str, source: str) -> DataFrame:

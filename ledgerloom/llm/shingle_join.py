@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from ledgerloom.llm import textscan as ts
+from ledgerloom.llm.tables import small_or_shuffled
 from ledgerloom.operators.identity import connected_components
 from ledgerloom.session import cut_lineage
 
@@ -41,10 +42,12 @@ SHINGLE = 5
 #: Similarity of a link, as a fraction.
 NUMERATOR, DENOMINATOR = 3, 4
 #: Groups that shingles are hashed into: the dimensions of the R-tree.
-GROUPS = 128
+GROUPS = 512
 #: Frequent shingles that are moved to the end of the order, at most.
 MAX_FREQUENT = 20_000
 FANOUT = 16
+#: Names and ids of classes to look up (16 bytes each) that are sent to all tasks, at most.
+MAX_BROADCAST_MEMBERS = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, frequent: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -56,22 +59,25 @@ def shingle_sets(texts: pa.Array, frequent: np.ndarray | None = None) -> tuple[n
     data = ts.LOWER[data]
     words = ts.find_spans(data, offsets, ts.SPACED_WORD)
     hashes = ts.range_hashes(ts.prefix_hashes(data), words.starts, words.ends)
+    sizes = np.maximum(words.counts - SHINGLE + 1, np.minimum(words.counts, 1))
+    offsets = np.r_[0, np.cumsum(sizes)]
+    values = np.zeros(offsets[-1], np.uint64)
     first, rows = ts.window_rows(words, SHINGLE)
-    values = [ts.window_hashes(hashes, SHINGLE)[first]]
-    owners = [rows]
+    values[np.repeat(words.counts >= SHINGLE, sizes)] = ts.window_hashes(hashes, SHINGLE)[first]
     for length in range(1, SHINGLE):
         short = np.flatnonzero(words.counts == length)
-        values.append(ts.window_hashes(hashes, length)[words.row_first[short]] ^ np.uint64(length))
-        owners.append(short)
-    value, owner = np.concatenate(values), np.concatenate(owners)
-    late = np.zeros(len(value), bool)
+        values[offsets[short]] = ts.window_hashes(hashes, length)[words.row_first[short]] ^ np.uint64(length)
+    for start, end in zip(offsets[:-1], offsets[1:]):
+        values[start:end].sort()
     if frequent is not None and len(frequent):
-        late = frequent[np.minimum(np.searchsorted(frequent, value), len(frequent) - 1)] == value
-    order = np.lexsort((value, late, owner))
-    value, owner = value[order], owner[order]
-    new = np.ones(len(value), bool)
-    new[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
-    return value[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
+        late = frequent[np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)] == values
+        for row in np.unique(np.searchsorted(offsets, np.flatnonzero(late), "right") - 1):
+            own, last = values[offsets[row] : offsets[row + 1]], late[offsets[row] : offsets[row + 1]]
+            own[:] = np.r_[own[~last], own[last]]
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    new[offsets[:-1][sizes > 0]] = True
+    return values[new], np.r_[0, np.cumsum(new)][offsets]
 
 
 def set_names(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -176,6 +182,7 @@ def full_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
         sets = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)))
         yield pa.RecordBatch.from_arrays([batch.column(0), sets], names=["set", "shingles"]).filter(pa.array(same))
 
+    members = small_or_shuffled(cut_lineage(members), MAX_BROADCAST_MEMBERS)
     texts = members.join(docs.select("doc_id", "text"), members["doc_id"].eqNullSafe(docs["doc_id"])).select("set", "text")
     return ts.map_batches(texts, ["set", "text"], scan, "set long, shingles array<long>").dropDuplicates(["set"])
 
