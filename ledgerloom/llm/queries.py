@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import quality, shingle_join
+from ledgerloom.llm import credentials, decontamination, packing, quality, sharding, shingle_join
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
+def vocabulary_path() -> str:
+    """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents are fit for training, with the counts behind each verdict."""
     return quality.quality_verdicts(documents(spark, sf_dir)).select(
@@ -22,3 +29,38 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents linked by a shingle similarity of at least 0.75."""
     return shingle_join.components(documents(spark, sf_dir))
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document comes from benchmark items, and from which."""
+    found = decontamination.contamination(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated", "spans",
+    )
+
+
+def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Credentials found in each document: counts, places and a digest of the basic kinds."""
+    docs = documents(spark, sf_dir).select("doc_id", "text")
+    found = credentials.find_secrets(docs).withColumnRenamed("carry0", "doc_id")
+    place = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    base = F.filter("found", lambda s: s["rank"] < len(credentials.BASE_RULES))
+    counted = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *[counted(rule.kind) for rule in credentials.BASE_RULES], F.sha2(F.concat_ws(",", F.transform(base, place)), 256).alias("base_sha256"),
+        F.concat_ws(",", F.transform("found", place)).alias("spans"),
+    )
+
+
+def training_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A place for each document in eight shards of equal row counts."""
+    text = F.coalesce("text", F.lit(""))
+    columns = {"doc_id": F.col("doc_id"), "size": F.octet_length(text).cast("long") + 1, "text_crc32": F.crc32(text)}
+    placed = sharding.shuffled_shards(documents(spark, sf_dir), columns, shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    return packing.pack(documents(spark, sf_dir), vocabulary_path())

@@ -311,8 +311,8 @@ def open_meetings(met: DataFrame, labels: DataFrame, points: DataFrame) -> DataF
     return named.join(apart.select("shingle"), "shingle").join(points, "set")
 
 
-def components(docs: DataFrame) -> DataFrame:
-    """One row for each document: doc_id, n_shingles and component_id, its component's smallest id."""
+def grouped(docs: DataFrame) -> DataFrame:
+    """One row for each document: doc_id, set, n_shingles and the name of its component, ``group``."""
     classes = cut_lineage(classes_of(docs))
     met = cut_lineage(meetings(postings(docs, frequent_shingles(docs))))
     found = classes.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("point").alias("point"))
@@ -349,9 +349,47 @@ def components(docs: DataFrame) -> DataFrame:
             most *= 16
 
     labelled = classes.join(labels, classes["set"] == labels["node"], "left")
-    # Documents without words stay alone, whatever they share.
-    own = labelled.withColumn("group", F.coalesce("component", "set"))
+    return labelled.select("doc_id", "set", "n_shingles", F.coalesce("component", "set").alias("group"))
+
+
+def components(docs: DataFrame) -> DataFrame:
+    """One row for each document: doc_id, n_shingles and component_id, its component's smallest id."""
+    own = grouped(docs)
     least = own.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("least"))
     return own.join(least, "group", "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
     )
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """One document of each component, that with the smallest id; unlinked documents all stay."""
+    columns = docs.columns
+    own = cut_lineage(grouped(docs.select("doc_id", "text"))).where("group IS NOT NULL")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "set"))
+    chosen = own.groupBy("group").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("set") == F.col("first.set"))
+    members = own.join(chosen, "group").groupBy("doc_id", "set").agg(F.bool_and(is_first).alias("stays"), F.count("*").alias("rows"))
+    members = cut_lineage(members.where("NOT stays OR rows > 1").withColumnsRenamed({"doc_id": "member", "set": "member_set"}))
+
+    plain = docs.select(*[F.col(f"`{c}`").alias(f"carry{i}") for i, c in enumerate(columns)], F.col("text").alias("scanned"))
+    names = {c.lower(): f"carry{i}" for i, c in enumerate(columns)}
+
+    def scan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        values, offsets = shingle_sets(batch.column("scanned"))
+        own_sets = pa.array(set_names(values, offsets), mask=np.diff(offsets) == 0)
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], own_sets], names=[*batch.schema.names[:-1], "own_set"])
+
+    kinds = [f"carry{i} {plain.schema[i].dataType.simpleString()}" for i in range(len(columns))]
+    rows = ts.map_batches(plain, plain.columns, scan, ", ".join([*kinds, "own_set long"]))
+
+    def same(marks: DataFrame):
+        return (rows["own_set"] == marks["member_set"]) & rows[names["doc_id"]].eqNullSafe(marks["member"])
+
+    marked = small_or_shuffled(members, MAX_BROADCAST_MEMBERS)
+    kept = rows.join(marked, same(marked), "left_anti")
+    # Of rows that repeat both id and text, any one may stay.
+    repeated = cut_lineage(members.where("stays"))
+    if not repeated.isEmpty():
+        marked = small_or_shuffled(repeated, MAX_BROADCAST_MEMBERS)
+        kept = kept.union(rows.join(marked, same(marked), "left_semi").dropDuplicates([names["doc_id"], "own_set"]))
+    return kept.select(*[F.col(f"carry{i}").alias(c) for i, c in enumerate(columns)])
