@@ -41,8 +41,8 @@ from ledgerloom.session import cut_lineage
 SHINGLE = 5
 #: Similarity of a link, as a fraction.
 NUMERATOR, DENOMINATOR = 3, 4
-#: Groups that shingles are hashed into: the dimensions of the R-tree.
-GROUPS = 512
+#: Groups that shingles are hashed into, and those that one dimension of the R-tree sums up.
+GROUPS, SUMMED = 512, 4
 #: Frequent shingles that are moved to the end of the order, at most.
 MAX_FREQUENT = 20_000
 FANOUT = 16
@@ -99,10 +99,16 @@ def pack(point: np.ndarray) -> bytes:
     return point.astype(np.min_scalar_type(int(point.max()))).tobytes()
 
 
-def unpack(points: pd.Series) -> np.ndarray:
+def unpack(points: pd.Series, groups: int = GROUPS) -> np.ndarray:
     if len({len(p) for p in points}) == 1:
-        return np.frombuffer(b"".join(points), f"u{len(points.iloc[0]) // GROUPS}").reshape(-1, GROUPS).astype(np.int32)
-    return np.array([np.frombuffer(p, f"u{len(p) // GROUPS}") for p in points], np.int64).reshape(-1, GROUPS)
+        return np.frombuffer(b"".join(points), f"u{len(points.iloc[0]) // groups}").reshape(-1, groups).astype(np.int32)
+    return np.array([np.frombuffer(p, f"u{len(p) // groups}") for p in points], np.int64).reshape(-1, groups)
+
+
+@F.pandas_udf("binary")
+def coarse(points: pd.Series) -> pd.Series:
+    """Count vectors of fewer groups, for the R-tree."""
+    return pd.Series([pack(p) for p in unpack(points).reshape(-1, GROUPS // SUMMED, SUMMED).sum(2)], dtype=object)
 
 
 def classes_of(docs: DataFrame) -> DataFrame:
@@ -155,21 +161,27 @@ def postings(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         rank = np.arange(len(values)) - np.repeat(offsets[:-1], sizes)
         chosen = rank < np.repeat(prefix, sizes)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(values[chosen].view(np.int64)), pa.array(np.repeat(names, prefix))], names=["shingle", "set"]
+            [pa.array(values[chosen].view(np.int64)), pa.array(np.repeat(names, prefix)), pa.array(np.repeat(sizes, prefix))],
+            names=["shingle", "set", "size"],
         )
 
-    return ts.map_batches(docs, ["text"], scan, "shingle long, set long")
+    return ts.map_batches(docs, ["text"], scan, "shingle long, set long, size long")
 
 
 def meetings(posted: DataFrame) -> DataFrame:
-    """Postings of shingles under which several classes meet, each once, with the least of them."""
-    together = W.partitionBy("shingle")
+    """Postings of classes that meet another of similar size under a shingle, each once.
+
+    In order of size, one of a class's neighbours is similar enough if any is.
+    """
+    near = W.partitionBy("shingle").orderBy("size", "set")
+    fits = lambda small, large: DENOMINATOR * F.col(small) >= NUMERATOR * F.col(large)
     return (
-        posted.withColumn("pivot", F.min("set").over(together))
-        .withColumn("last", F.max("set").over(together))
-        .withColumn("before", F.lag("set").over(together.orderBy("set")))
-        .where("pivot < last AND (before IS NULL OR before < set)")
-        .select("shingle", "set", "pivot")
+        posted.withColumns({
+            "before": F.lag("set").over(near), "smaller": F.lag("size").over(near), "larger": F.lead("size").over(near),
+        })
+        .where("before IS NULL OR before <> set")
+        .where(fits("smaller", "size") | fits("size", "larger"))
+        .select("shingle", "set")
     )
 
 
@@ -249,7 +261,7 @@ def search(met: DataFrame, most: int) -> DataFrame:
 
     def blocks(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         names, shingles, labels = (rows[c].to_numpy() for c in ("set", "shingle", "label"))
-        points = unpack(rows["point"])
+        points = unpack(rows["point"], GROUPS // SUMMED)
         sizes = points.sum(1)
         bounds = np.flatnonzero(np.r_[True, shingles[1:] != shingles[:-1], True])
         length = np.repeat(np.diff(bounds), np.diff(bounds))
@@ -274,20 +286,25 @@ def ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(least, most, "cut").where("a < b").groupBy("a", "b").agg(F.max("cut").alias("cut"))
 
 
-def first_tries(met: DataFrame, points: DataFrame) -> DataFrame:
-    """Each class with the least class that it meets most often, if the two may be similar."""
+def closer(pairs: DataFrame, points: DataFrame) -> DataFrame:
+    """The pairs that may be similar by their full count vectors."""
 
     def bounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if len(pdf):
                 one, two = unpack(pdf["point"]), unpack(pdf["other"])
-                yield pdf.loc[may_be_similar(np.minimum(one, two).sum(1), one.sum(1) + two.sum(1)), ["a", "b"]].assign(cut=False)
+                yield pdf.loc[may_be_similar(np.minimum(one, two).sum(1), one.sum(1) + two.sum(1)), ["a", "b"]]
+
+    one = points.select(F.col("set").alias("a"), "point")
+    two = points.select(F.col("set").alias("b"), F.col("point").alias("other"))
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "point", "other").mapInPandas(bounded, "a long, b long")
+
 
-    often = met.where("set > pivot").groupBy("set", "pivot").count()
-    tries = often.groupBy("set").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b"))
-    other = points.select(F.col("set").alias("b"), F.col("point").alias("other"))
-    both = tries.join(points, "set").join(other, "b").select(F.col("set").alias("a"), "b", "point", "other")
-    return ordered(both.mapInPandas(bounded, "a long, b long, cut boolean"))
+def first_tries(met: DataFrame) -> DataFrame:
+    """Each class with the least class that it meets most often."""
+    pivots = met.withColumn("pivot", F.min("set").over(W.partitionBy("shingle"))).where("set > pivot")
+    often = pivots.groupBy("set", "pivot").count().groupBy("set")
+    return often.agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot")).select(F.col("pivot").alias("a"), F.col("set").alias("b"))
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -308,7 +325,7 @@ def open_meetings(met: DataFrame, labels: DataFrame, points: DataFrame) -> DataF
         "shingle", "set", F.coalesce("component", "set").alias("label")
     )
     apart = named.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    return named.join(apart.select("shingle"), "shingle").join(points, "set")
+    return named.join(apart.select("shingle"), "shingle").join(points.select("set", F.col("coarse").alias("point")), "set")
 
 
 def grouped(docs: DataFrame) -> DataFrame:
@@ -316,16 +333,17 @@ def grouped(docs: DataFrame) -> DataFrame:
     classes = cut_lineage(classes_of(docs))
     met = cut_lineage(meetings(postings(docs, frequent_shingles(docs))))
     found = classes.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("point").alias("point"))
-    found = cut_lineage(found.join(met.select("set").distinct(), "set", "left_semi"))
-    points, firsts = found.select("set", "point"), found.select("set", "doc_id")
+    found = found.join(met.select("set").distinct(), "set", "left_semi")
+    found = cut_lineage(found.withColumn("coarse", coarse("point")))
+    points, firsts = found, found.select("set", "doc_id")
 
     # Pairs that may be similar count as connected until the first check, so one
     # reading of the texts serves nearly all pairs that are ever checked.
-    tested = cut_lineage(first_tries(met, points))
+    tested = cut_lineage(closer(first_tries(met), points))
     labels = connected_components(tested.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     most = 64
     pairs = cut_lineage(search(open_meetings(met, labels, points), most))
-    fresh = cut_lineage(tested.union(pairs.join(tested, ["a", "b"], "left_anti")))
+    fresh = cut_lineage(tested.union(closer(pairs.join(tested, ["a", "b"], "left_anti"), points)))
     needed = fresh.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     sets = cut_lineage(full_sets(docs, firsts.join(needed, "set", "left_semi")))
     tested = fresh
@@ -333,7 +351,7 @@ def grouped(docs: DataFrame) -> DataFrame:
     labels = cut_lineage(connected_components(links))
     while True:
         pairs = cut_lineage(search(open_meetings(met, labels, points), most))
-        fresh = cut_lineage(pairs.join(tested, ["a", "b"], "left_anti"))
+        fresh = cut_lineage(closer(pairs.join(tested, ["a", "b"], "left_anti"), points))
         needed = fresh.select(F.explode(F.array("a", "b")).alias("set")).distinct()
         missing = cut_lineage(firsts.join(needed, "set", "left_semi").join(sets, "set", "left_anti"))
         if not missing.isEmpty():
