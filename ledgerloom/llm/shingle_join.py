@@ -32,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
+from pyspark.sql.types import BinaryType
 
 from ledgerloom.llm import textscan as ts
 from ledgerloom.llm.tables import small_or_shuffled
@@ -105,7 +106,7 @@ def unpack(points: pd.Series, groups: int = GROUPS) -> np.ndarray:
     return np.array([np.frombuffer(p, f"u{len(p) // groups}") for p in points], np.int64).reshape(-1, groups)
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def coarse(points: pd.Series) -> pd.Series:
     """Count vectors of fewer groups, for the R-tree."""
     return pd.Series([pack(p) for p in unpack(points).reshape(-1, GROUPS // SUMMED, SUMMED).sum(2)], dtype=object)
