@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import credentials, decontamination, packing, quality, sharding, shingle_join
+from ledgerloom.llm import credentials, decontamination, packing, quality, repeats, sharding, shingle_join
+from ledgerloom.llm import token_counts as transducer
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -64,3 +65,14 @@ def training_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
     return packing.pack(documents(spark, sf_dir), vocabulary_path())
+
+
+def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Size of each document in bytes and tokens, and whether it exceeds 512 tokens."""
+    counted = transducer.count_tokens(documents(spark, sf_dir), vocabulary_path())
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of each document without strings of 200 bytes that occur elsewhere."""
+    return repeats.remove_repeats(documents(spark, sf_dir))

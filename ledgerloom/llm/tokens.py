@@ -41,6 +41,14 @@ def vocabulary(text: str) -> tuple[dict[bytes, int], dict[str, int]]:
     return {bytes(characters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}, special
 
 
+def halves(text: str) -> dict[bytes, tuple[bytes, bytes]]:
+    """The two tokens that each merged token is made of."""
+    characters = byte_characters()
+    pairs = (m.split(" ") if isinstance(m, str) else m for m in json.loads(text)["model"]["merges"])
+    split = [tuple(bytes(characters[c] for c in half) for half in pair) for pair in pairs]
+    return {left + right: (left, right) for left, right in reversed(split)}
+
+
 @lru_cache(maxsize=2)
 def encoder(text: str):
     """A function from a text to its ids, kept for the life of the worker."""
