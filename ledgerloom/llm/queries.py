@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import credentials, decontamination, packing, quality, repeats, sharding, shingle_join
+from ledgerloom.llm import credentials, decontamination, packing, passages, quality, repeats, sharding, shingle_join
 from ledgerloom.llm import token_counts as transducer
 
 
@@ -76,3 +76,8 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What remains of each document without strings of 200 bytes that occur elsewhere."""
     return repeats.remove_repeats(documents(spark, sf_dir))
+
+
+def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share, word for word or nearly so."""
+    return passages.shared_passages(documents(spark, sf_dir))

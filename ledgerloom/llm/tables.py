@@ -1,7 +1,10 @@
-"""Choices between a broadcast and a shuffle join by measured size."""
+"""Helpers for joins and groups whose size is not known beforehand."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,3 +15,19 @@ MAX_BROADCAST_ROWS = 50_000
 def small_or_shuffled(rows: DataFrame, most: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table for broadcast if it has few rows; a larger one is joined by shuffle."""
     return F.broadcast(rows) if rows.count() <= most else rows
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Regroup batches of rows sorted by ``keys`` so that none splits a group."""
+    held: list[pd.DataFrame] = []
+    for pdf in batches:
+        if not len(pdf):
+            continue
+        last = (pdf[keys] == pdf[keys].iloc[-1]).all(axis=1)
+        if held and not (held[-1][keys].iloc[-1] == pdf[keys].iloc[-1]).all() or not last.all():
+            yield pd.concat([*held, pdf[~last]])
+            held = [pdf[last]]
+        else:
+            held.append(pdf)
+    if held:
+        yield pd.concat(held)
