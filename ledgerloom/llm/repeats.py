@@ -131,10 +131,10 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     mixed = cut_lineage(mixed.select("anchor", "content", "copies", "one.text_key", "one.first", "one.last"))
     same = W.partitionBy("string")
     found = (
-        strings(texts, mixed).distinct()
+        strings(texts, mixed)
         .withColumn("again", (F.min("content").over(same) < F.max("content").over(same)) | (F.col("copies") > 1))
         .where("again")
-        .groupBy("anchor", "content").agg(F.collect_list("shift").alias("shifts"))
+        .groupBy("anchor", "content").agg(F.collect_set("shift").alias("shifts"))
     )
     partly = met.where("mixed").join(found, ["anchor", "content"]).select(
         "text_key", F.explode(F.transform("shifts", lambda s: F.struct((F.col("first") + s).alias("start"), (F.col("first") + s + DEPTH).alias("end")))).alias("span")
