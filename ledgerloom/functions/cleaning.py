@@ -106,6 +106,8 @@ def parse_timestamp(c: Column | str) -> Column:
 
 
 def _parse_slash_layouts(text: Column) -> Column:
+    # The rewrites mark what they recognise with "#"; text that brings its own is no date.
+    text = F.regexp_replace(text, "(?s)^#.*", "")
     for pattern, canonical in (_YEAR_FIRST, _DAY_FIRST, _MONTH_FIRST):
         text = F.regexp_replace(text, pattern, canonical)
     # "#2024-3-7 ::" (no time) -> "#2024-3-7"; "#2024-3-7 5:06:" -> seconds 00.
@@ -129,7 +131,8 @@ def parse_number(
         text = F.replace(text, F.lit("$"), F.lit(""))
     if strip_capital_c:
         text = F.replace(text, F.lit("C"), F.lit(""))
-    return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
+    number = text.try_cast("double")
+    return F.when(text.rlike(PLAIN_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
 def parse_failed(raw: Column | str, parsed: Column | str) -> Column:

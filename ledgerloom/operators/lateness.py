@@ -87,7 +87,8 @@ def split_by_time(features: DataFrame, holdout_fraction: float = 0.2) -> tuple[f
         "_t", [1.0 - holdout_fraction], 0.001
     )[0]
     train = with_time.where((F.col("_t") < cutoff) & F.col("label").isNotNull())
-    score = with_time.where(F.col("_t") >= cutoff)
+    # An order still on its way is scored whatever its age, dated or not.
+    score = with_time.where((F.col("_t") >= cutoff) | F.col("label").isNull())
     return cutoff, train.drop("_t"), score.drop("_t")
 
 
@@ -134,7 +135,7 @@ def late_delivery_model(
     product: DataFrame,
     holdout_fraction: float = 0.2,
 ) -> DataFrame:
-    """Train on earlier delivered orders and score every later shipped order."""
+    """Train on earlier delivered orders; score later ones and every undelivered order."""
     features = lateness_features(order_fulfillment, sales_channel, product)
     _, train, score = split_by_time(features, holdout_fraction)
     model = fit_lateness_model(train)

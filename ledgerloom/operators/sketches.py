@@ -19,10 +19,10 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_sessions(web_events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_daily_sessions(web_events: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Estimated distinct sessions and exact event count per event day."""
     daily = web_events.groupBy(F.to_date("event_ts_dt").alias("event_date")).agg(
-        F.approx_count_distinct("session_id_clean", rsd).alias("sessions_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("session_id_clean", F.lit(sketch_bits))).alias("sessions_est"),
         F.count(F.lit(1)).alias("events"),
     )
     return daily.select(

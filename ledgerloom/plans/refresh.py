@@ -39,6 +39,10 @@ GOLD_TABLES = ("order_fulfillment", "funnel_daily", "device_health_daily")
 PARALLEL_WRITES = 4
 
 
+# Tables whose row order has a meaning: the last recorded carrier of an order.
+ORDERED_TABLES = ("fact_shipments",)
+
+
 def _write_all(wh: Warehouse, layer: str, tables: dict[str, DataFrame]) -> list[tuple[str, int]]:
     """Write every table of a layer, several at a time; report in input order."""
     with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
@@ -46,6 +50,12 @@ def _write_all(wh: Warehouse, layer: str, tables: dict[str, DataFrame]) -> list[
         return [(name, future.result()) for name, future in counts.items()]
 
 
+def _in_stored_order(scan: DataFrame, build=lambda df: df) -> DataFrame:
+    """``build(scan)`` dealt to files so that they keep the scan's stored row order."""
+    placed = build(scan.withColumn("_stored", fulfillment.stored_order()))
+    return placed.repartitionByRange("_stored").sortWithinPartitions("_stored").drop("_stored")
+
+
 def _report(spark: SparkSession, rows: list[tuple], schema: StructType = _REPORT) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
@@ -63,7 +73,8 @@ def load_raw(
     src = Extracts(spark, extracts_dir)
     src.require(names)
     wh.ensure_layers()
-    return _write_all(wh, "raw", {name: src.table(name) for name in names})
+    tables = {name: src.table(name) for name in names}
+    return _write_all(wh, "raw", {n: _in_stored_order(t) if n in ORDERED_TABLES else t for n, t in tables.items()})
 
 
 def raw_layer_load(
@@ -79,9 +90,14 @@ def build_silver(
     """Build ``silver.<name>`` from ``raw.<name>`` for each raw table."""
     wh = wh or Warehouse(spark)
     names = list(names or RAW_TABLES)
-    return _write_all(
-        wh, "silver", {name: silver.to_silver(name, wh.table("raw", name)) for name in names}
-    )
+
+    def build(name: str) -> DataFrame:
+        raw = wh.table("raw", name)
+        if name in ORDERED_TABLES:
+            return _in_stored_order(raw, lambda df: silver.to_silver(name, df))
+        return silver.to_silver(name, raw)
+
+    return _write_all(wh, "silver", {name: build(name) for name in names})
 
 
 def silver_layer_build(spark: SparkSession, extracts_dir: str) -> DataFrame:
