@@ -47,6 +47,8 @@ GROUPS, SUMMED = 512, 4
 #: Frequent shingles that are moved to the end of the order, at most.
 MAX_FREQUENT = 20_000
 FANOUT = 16
+#: Closest partners that a class tries under a shingle in the first round; later rounds take more until none is left out.
+FIRST_PARTNERS = 4
 #: Names and ids of classes to look up (16 bytes each) that are sent to all tasks, at most.
 MAX_BROADCAST_MEMBERS = 1_000_000
 
@@ -342,7 +344,7 @@ def grouped(docs: DataFrame) -> DataFrame:
     # reading of the texts serves nearly all pairs that are ever checked.
     tested = cut_lineage(closer(first_tries(met), points))
     labels = connected_components(tested.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    most = 64
+    most = FIRST_PARTNERS
     pairs = cut_lineage(search(open_meetings(met, labels, points), most))
     fresh = cut_lineage(tested.union(closer(pairs.join(tested, ["a", "b"], "left_anti"), points)))
     needed = fresh.select(F.explode(F.array("a", "b")).alias("set")).distinct()
