@@ -2,7 +2,7 @@
 
 Each job consumes its raw extracts as file streams (Structured Streaming,
 ``availableNow`` trigger: process what has arrived, then stop) and keeps a
-small state table in the warehouse. Rows that arrive late for their day are
+small state in the warehouse. Rows that arrive late for their day are
 added to that day: no watermark drops them, and the state stays small
 because it is keyed by day and segment (or by order for the shipment
 summary). The published result is computed from the state tables when it
@@ -17,24 +17,21 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import devices, fulfillment, funnel, marts, silver
 from ledgerloom.sources.extracts import Extracts
-from ledgerloom.sources.warehouse import Warehouse
 from ledgerloom.streaming.common import (
-    STREAM_LAYER,
-    has_parquet,
     read_extract_stream,
-    replace_table,
-    run_until_caught_up,
     stream_target,
+    write_batches,
+    written_batches,
 )
 
 
 def _maintain(spark: SparkSession, job: str, source: str, aggregate: DataFrame) -> DataFrame:
-    """Run a complete-mode streaming aggregate into its state table and read it."""
+    """Bring a complete-mode streaming aggregate up to date and read its last state."""
     target = stream_target(spark, job, source)
-    output = f"{STREAM_LAYER}.{target.table}"
-    writer = aggregate.writeStream.outputMode("complete").foreachBatch(replace_table(spark, output))
-    run_until_caught_up(writer, target.checkpoint)
-    return Warehouse(spark).table(STREAM_LAYER, target.table)
+    write_batches(aggregate.writeStream.outputMode("complete"), target)
+    states = written_batches(spark, target, aggregate.schema)
+    last = states.agg(F.max("batch")).first()[0]
+    return states.where(F.col("batch") == F.lit(last)).drop("batch")
 
 
 def web_funnel_stream(spark: SparkSession, extracts_dir: str) -> DataFrame:
@@ -89,20 +86,10 @@ def _shipment_rollup_state(spark: SparkSession, extracts_dir: str) -> DataFrame:
 
 
 def _appended(spark: SparkSession, job: str, source: str, rows: DataFrame) -> DataFrame:
-    """Append each micro-batch of ``rows`` to the job's folder, one sub-folder per batch.
-
-    Rewriting a batch's own folder makes a replayed batch idempotent.
-    Returns everything appended so far.
-    """
+    """Append the ``rows`` that have arrived and return everything appended so far."""
     target = stream_target(spark, job, source)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target.path}/batch={batch_id}")
-
-    run_until_caught_up(rows.writeStream.foreachBatch(sink), target.checkpoint)
-    if not has_parquet(spark, target.path):
-        return spark.createDataFrame([], rows.schema)
-    return spark.read.parquet(target.path).drop("batch")
+    write_batches(rows.writeStream, target)
+    return written_batches(spark, target, rows.schema).drop("batch")
 
 
 def kpi_daily_stream(spark: SparkSession, extracts_dir: str) -> DataFrame:

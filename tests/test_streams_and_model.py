@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+
+import pyarrow.parquet as pq
+
 from ledgerloom.operators import lateness
 from ledgerloom.plans import jobs
-from ledgerloom.streaming import streams
+from ledgerloom.streaming import arrivals, streams
+from ledgerloom.streaming.common import stream_target
 
 
 def _rows(df):
@@ -14,10 +20,44 @@ def _rows(df):
 def test_web_funnel_stream_equals_batch_and_restarts_cleanly(spark, sf0001):
     batch = _rows(jobs.funnel_daily_events(spark, sf0001))
     assert _rows(streams.web_funnel_stream(spark, sf0001)) == batch
-    # A second run resumes from its checkpoint: nothing is counted twice.
     assert _rows(streams.web_funnel_stream(spark, sf0001)) == batch
 
 
+def _extracts_of_events(spark, sf0001, scratch):
+    """A new extract folder without events yet, and the events in two halves."""
+    folder = tempfile.mkdtemp(prefix="extracts-", dir=scratch)
+    for name in ("dim_product", "dim_sales_channel"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    os.mkdir(f"{folder}/fact_web_events.parquet")
+    events = spark.read.parquet(f"{sf0001}/fact_web_events.parquet").toArrow()
+    half = events.num_rows // 2
+    return folder, events.slice(0, half), events.slice(half)
+
+
+def test_stream_resumes_in_later_sessions_and_reads_new_files_only(spark, sf0001, scratch):
+    folder, first, second = _extracts_of_events(spark, sf0001, scratch)
+    pq.write_table(first, f"{folder}/fact_web_events.parquet/a.parquet")
+    assert _rows(streams.web_funnel_stream(spark, folder)) == _rows(jobs.funnel_daily_events(spark, folder))
+    target = stream_target(spark, "web_funnel", f"{folder}/fact_web_events.parquet")
+    batches = lambda: sorted(n for n in os.listdir(target.path.removeprefix("file:")) if n.startswith("batch="))
+    assert batches() == ["batch=0"]
+    later = spark.newSession()
+    assert _rows(streams.web_funnel_stream(later, folder)) == _rows(jobs.funnel_daily_events(spark, folder))
+    assert batches() == ["batch=0"]
+    pq.write_table(second, f"{folder}/fact_web_events.parquet/b.parquet")
+    latest = spark.newSession()
+    assert _rows(streams.web_funnel_stream(latest, folder)) == _rows(jobs.funnel_daily_events(latest, folder))
+    assert batches() == ["batch=0", "batch=1"]
+
+
+def test_late_events_follow_file_names_not_file_times(spark, sf0001, scratch):
+    folder, first, second = _extracts_of_events(spark, sf0001, scratch)
+    pq.write_table(first, f"{folder}/fact_web_events.parquet/a.parquet")
+    pq.write_table(second, f"{folder}/fact_web_events.parquet/b.parquet")
+    os.utime(f"{folder}/fact_web_events.parquet/b.parquet", (1_000_000_000, 1_000_000_000))
+    assert _rows(arrivals.late_event_report_stream(spark, folder)) == _rows(arrivals.late_event_report(spark, folder))
+
+
 def test_telemetry_stream_equals_batch(spark, sf0001):
     def rounded(rows):
         return [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows]
