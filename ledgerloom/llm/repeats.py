@@ -134,10 +134,15 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         strings(texts, mixed)
         .withColumn("again", (F.min("content").over(same) < F.max("content").over(same)) | (F.col("copies") > 1))
         .where("again")
-        .groupBy("anchor", "content").agg(F.collect_set("shift").alias("shifts"))
+        .groupBy("anchor", "content").agg(F.array_sort(F.collect_set("shift")).alias("shifts"))
     )
-    partly = met.where("mixed").join(found, ["anchor", "content"]).select(
-        "text_key", F.explode(F.transform("shifts", lambda s: F.struct((F.col("first") + s).alias("start"), (F.col("first") + s + DEPTH).alias("end")))).alias("span")
+    # Strings that start side by side cover one run of bytes.
+    runs = found.select("anchor", "content", F.arrays_zip(
+        F.array_except("shifts", F.transform("shifts", lambda s: s + 1)).alias("low"),
+        F.array_except("shifts", F.transform("shifts", lambda s: s - 1)).alias("high"),
+    ).alias("runs"))
+    partly = met.where("mixed").join(runs, ["anchor", "content"]).select(
+        "text_key", F.explode(F.transform("runs", lambda r: F.struct((F.col("first") + r["low"]).alias("start"), (F.col("first") + r["high"] + DEPTH).alias("end")))).alias("span")
     )
     wholly = met.where("NOT mixed").select(
         "text_key", F.struct(F.col("first").cast("long").alias("start"), (F.col("last") + DEPTH).cast("long").alias("end")).alias("span")
