@@ -11,7 +11,7 @@ sum does the same.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _MEASURES = {
@@ -100,43 +100,68 @@ def device_health_daily(telemetry: DataFrame, device: DataFrame, product: DataFr
     return health_means(sums, ["telemetry_date", "product_type"])
 
 
+def _version_rank(version: Column) -> Column:
+    """Sort key of a version such as ``4.0.0-beta``: its numbers, a pre-release before its release."""
+    numbers = F.split(F.regexp_extract(version, r"^\s*v?([0-9.]*)", 1), r"\.")
+    return F.struct(
+        F.transform(numbers, lambda n: n.try_cast("long")).alias("numbers"),
+        (~version.contains("-")).alias("released"),
+        version.alias("version"),
+    )
+
+
 def firmware_updates(telemetry: DataFrame) -> DataFrame:
-    """Firmware updates observed in telemetry: a device reporting a new version.
-
-    For each device (lower-cased ID) readings are ordered by time; a reading
-    whose ``firmware_version`` differs from the device's previous reading is
-    an update from the old to the new version, at that reading's time.
-    Readings without time or version are ignored. The window is partitioned
-    by device, so a chatty device is one task's sorted run, not a driver-side
-    loop.
+    """Firmware updates seen in telemetry: a device reports a higher version than ever before.
+
+    Old readings that arrive between new ones, and devices that fall back to a
+    lower version, are no updates. Versions first seen at the same moment count as
+    one, the highest. ``from_version`` is the highest version until then. Readings
+    without device, time or version are ignored. Readings are first reduced to one row for
+    each device and version, so the window sorts only a few rows for a chatty device.
     """
-    readings = telemetry.where(
-        F.col("device_id_clean").isNotNull()
-        & F.col("telemetry_ts_dt").isNotNull()
-        & F.col("firmware_version").isNotNull()
-    ).select("device_id_clean", "telemetry_ts_dt", "telemetry_id", "firmware_version")
-    w = Window.partitionBy("device_id_clean").orderBy("telemetry_ts_dt", "telemetry_id")
-    with_prev = readings.withColumn("from_version", F.lag("firmware_version").over(w))
-    return with_prev.where(
-        F.col("from_version").isNotNull() & (F.col("from_version") != F.col("firmware_version"))
-    ).select(
-        "device_id_clean",
-        F.col("telemetry_ts_dt").alias("update_ts_dt"),
-        "from_version",
-        F.col("firmware_version").alias("to_version"),
+    first_seen = (
+        telemetry.where("device_id_clean IS NOT NULL AND telemetry_ts_dt IS NOT NULL AND firmware_version IS NOT NULL")
+        .groupBy("device_id_clean", "firmware_version").agg(F.min("telemetry_ts_dt").alias("update_ts_dt"))
+        .groupBy("device_id_clean", "update_ts_dt").agg(F.max(_version_rank(F.col("firmware_version"))).alias("to"))
     )
+    earlier = Window.partitionBy("device_id_clean").orderBy("update_ts_dt").rowsBetween(Window.unboundedPreceding, -1)
+    return first_seen.withColumn("from", F.max("to").over(earlier)).where(F.col("to") > F.col("from")).select(
+        "device_id_clean", "update_ts_dt", F.col("from.version").alias("from_version"), F.col("to.version").alias("to_version")
+    )
+
+
+def health_around_updates(readings: DataFrame) -> DataFrame:
+    """Each update with the device's crash rate and disconnects before and after it.
+
+    "Before" reaches back to the device's previous update, "after" on to its next one.
+    """
+    moves = firmware_updates(readings).groupBy("device_id_clean").agg(
+        F.array_sort(F.collect_list(F.struct("update_ts_dt", "to_version"))).alias("moves")
+    )
+    done = F.filter("moves", lambda m: m["update_ts_dt"] <= F.col("telemetry_ts_dt"))
+    periods = (
+        readings.where("telemetry_ts_dt IS NOT NULL").join(moves, "device_id_clean")
+        .withColumn("period", F.size(done))
+        .groupBy("device_id_clean", "period").agg(
+            F.max(F.get(F.col("moves"), F.col("period") - 1)["to_version"]).alias("to_version"),
+            F.avg("crash_flag").alias("crash_after"),
+            F.avg("bt_disconnects").alias("disconnects_after"),
+        )
+    )
+    in_time = Window.partitionBy("device_id_clean").orderBy("period")
+    return periods.withColumns(
+        {"crash_before": F.lag("crash_after").over(in_time), "disconnects_before": F.lag("disconnects_after").over(in_time)}
+    ).where("period > 0")
 
 
 def firmware_success_metrics(telemetry: DataFrame, device: DataFrame) -> DataFrame:
     """Health of each firmware version and how devices fared after moving to it.
 
     Per ``firmware_version``: devices reporting it, readings, crash rate and
-    mean disconnects while on it; devices that updated *to* it and, among
-    those, the crash rate and disconnects on the previous version versus on
-    this one (readings of the same devices before and after the update).
-    A version is healthy when updating to it lowered the crash rate. Only
-    devices listed in the device dimension count, so unknown devices do not
-    skew the figures.
+    mean disconnects while on it; devices that updated *to* it and their mean
+    crash rate and disconnects before and after that moment. An update helped
+    when it lowered the crash rate. Only devices listed in the device dimension
+    count, so unknown devices do not skew the figures.
     """
     known = device.select("device_id_clean").where(F.col("device_id_clean").isNotNull()).distinct()
     readings = telemetry.join(known, "device_id_clean", "left_semi").where(
@@ -148,44 +173,19 @@ def firmware_success_metrics(telemetry: DataFrame, device: DataFrame) -> DataFra
         F.avg("crash_flag").alias("crash_rate"),
         F.avg("bt_disconnects").alias("avg_disconnects"),
     )
-    updates = firmware_updates(readings)
-    # Health of updated devices on the version they left versus the one they
-    # moved to, aggregated per (device, version) first to keep the join small.
-    per_device_version = readings.groupBy("device_id_clean", "firmware_version").agg(
-        F.avg("crash_flag").alias("crash_rate"), F.avg("bt_disconnects").alias("disconnects")
-    )
-    before = per_device_version.select(
-        "device_id_clean",
-        F.col("firmware_version").alias("from_version"),
-        F.col("crash_rate").alias("crash_before"),
-        F.col("disconnects").alias("disconnects_before"),
-    )
-    after = per_device_version.select(
-        "device_id_clean",
-        F.col("firmware_version").alias("to_version"),
-        F.col("crash_rate").alias("crash_after"),
-        F.col("disconnects").alias("disconnects_after"),
-    )
-    moves = (
-        updates.select("device_id_clean", "from_version", "to_version")
-        .distinct()
-        .join(before, ["device_id_clean", "from_version"], "left")
-        .join(after, ["device_id_clean", "to_version"], "left")
-    )
-    by_target = moves.groupBy(F.col("to_version").alias("firmware_version")).agg(
-        F.count_distinct("device_id_clean").alias("updated_devices"),
+    by_target = health_around_updates(readings).groupBy(F.col("to_version").alias("firmware_version")).agg(
+        F.count("*").alias("updated_devices"),
         F.avg("crash_before").alias("crash_rate_before_update"),
         F.avg("crash_after").alias("crash_rate_after_update"),
         F.avg("disconnects_before").alias("disconnects_before_update"),
         F.avg("disconnects_after").alias("disconnects_after_update"),
     )
     out = per_version.join(by_target, "firmware_version", "left")
+    change = F.col("crash_rate_after_update") - F.col("crash_rate_before_update")
     return out.withColumns(
         {
             "updated_devices": F.coalesce(F.col("updated_devices"), F.lit(0)).cast("long"),
-            "crash_rate_change": F.col("crash_rate_after_update")
-            - F.col("crash_rate_before_update"),
-            "update_improved_crashes": F.col("crash_rate_after_update")
-            < F.col("crash_rate_before_update"),
+            "crash_rate_change": change,
+            "update_improved_crashes": change < 0,
         }
     ).orderBy("firmware_version")

@@ -5,23 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.spread import all_keys, spread_key, spread_width
+
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def stored_order() -> Column:
+def stored_order(row: Column | None = None) -> Column:
     """Sort key for "stored row order": file order, then position in the file.
 
     Built from the hidden ``_metadata`` column of a file scan, so it is only
     available on DataFrames that read a file-based table or extract. Files
     written by Spark (``part-00012-...``) are ordered by their part number,
-    other files by name.
+    other files by name. ``row`` is the position for formats that do not record
+    it: any number that grows within a file.
     """
     name = F.col("_metadata.file_name")
     # Cast only names that carry a part number: a failed cast costs far more
     # per row than the regex test.
     part = F.when(name.rlike(r"^part-\d+"), F.regexp_extract(name, r"^part-(\d+)", 1).cast("long"))
     return F.struct(
-        part.alias("part"), name.alias("file"), F.col("_metadata.row_index").alias("row")
+        part.alias("part"), name.alias("file"), (F.col("_metadata.row_index") if row is None else row).alias("row")
     )
 
 
@@ -68,51 +71,23 @@ def floor_days_between(start: Column, end: Column) -> Column:
     return ((micros - F.pmod(micros, day)) / day).cast("long")
 
 
-# Orders without an ID are spread over this many join keys instead of all
-# hashing to one shuffle partition.
-NULL_KEY_SPREAD = 64
-
 _SUMMARY_COLUMNS = ["ship_dt", "promised_dt", "actual_dt", "shipping_cost_num", "carrier", "warehouse_id"]
 
 
-def _attach_summary(orders: DataFrame, rollup: DataFrame, spread: int) -> DataFrame:
+def _attach_summary(orders: DataFrame, rollup: DataFrame, width: int) -> DataFrame:
     """Left-join each order to the summary of its ID, NULL matching NULL.
 
-    Orders with an ID join the keyed summaries on the ID. Orders without one
-    could be a large share of all rows; their join key is replaced by one of
-    ``spread`` values that start with a space, which no cleaned ID can, so
-    they match nothing and spread across tasks. The summary of ID-less
-    shipments (at most one row, since the rollup groups by ID) is then
-    attached to them by a broadcast join on a marker column.
+    Orders without an ID could be a large share of all rows, so they are spread
+    over ``width`` join keys; the one summary of ID-less shipments is repeated
+    under each of them.
     """
-    keyed = rollup.where(F.col("order_id_clean").isNotNull()).select(
-        F.col("order_id_clean").alias("_summary_key"), *_SUMMARY_COLUMNS
-    )
-    unkeyed = rollup.where(F.col("order_id_clean").isNull()).select(
-        F.lit(True).alias("_no_id"), *[F.col(c).alias(f"_no_id_{c}") for c in _SUMMARY_COLUMNS]
-    )
-    missing = F.col("order_id_clean").isNull()
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in orders.columns]), F.lit(spread))
-    keyed_orders = orders.withColumns(
-        {
-            "_join_key": F.coalesce(
-                F.col("order_id_clean"), F.concat(F.lit(" no-id-"), salt.cast("string"))
-            ),
-            "_no_id": F.when(missing, F.lit(True)),
-        }
-    )
-    joined = keyed_orders.join(
-        keyed, keyed_orders["_join_key"] == keyed["_summary_key"], "left"
-    ).join(F.broadcast(unkeyed), "_no_id", "left")
-    return joined.select(
-        *orders.columns,
-        *[F.coalesce(F.col(c), F.col(f"_no_id_{c}")).alias(c) for c in _SUMMARY_COLUMNS],
-    )
+    summaries = rollup.select(F.explode(all_keys("order_id_clean", width)).alias("_summary_key"), *_SUMMARY_COLUMNS)
+    keyed = orders.withColumn("_join_key", spread_key(orders, "order_id_clean", width))
+    joined = keyed.join(summaries, keyed["_join_key"] == summaries["_summary_key"], "left")
+    return joined.select(*orders.columns, *_SUMMARY_COLUMNS)
 
 
-def order_fulfillment(
-    orders: DataFrame, rollup: DataFrame, null_key_spread: int = NULL_KEY_SPREAD
-) -> DataFrame:
+def order_fulfillment(orders: DataFrame, rollup: DataFrame) -> DataFrame:
     """Every silver order row with its shipment summary and delivery outcome.
 
     The join matches NULL to NULL, so an order without an ID takes the
@@ -124,7 +99,7 @@ def order_fulfillment(
     orders are spread over several join keys (see ``_attach_summary``); any
     other hot key is split across tasks by adaptive skew-join handling.
     """
-    joined = _attach_summary(orders, rollup, null_key_spread)
+    joined = _attach_summary(orders, rollup, spread_width(orders.sparkSession))
     late = F.col("actual_dt").isNotNull() & F.col("promised_dt").isNotNull()
     late = late & (F.col("actual_dt") > F.col("promised_dt"))
     return joined.withColumns(

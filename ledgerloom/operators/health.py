@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.spread import spread_key, spread_width
+
 from ledgerloom.functions.rates import rate
 
 # Silver quality flags per raw table name, in report order.
@@ -62,10 +64,6 @@ def parse_failure_summary(silver_tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-# Child rows without an order ID are spread over this many join keys.
-NULL_KEY_SPREAD = 64
-
-
 def orphan_rows(
     child: DataFrame, orders: DataFrame, source: str, record_id: str
 ) -> DataFrame:
@@ -79,11 +77,8 @@ def orphan_rows(
     """
     keys = orders.select("order_id_clean").where(F.col("order_id_clean").isNotNull()).distinct()
     keys = keys.withColumnRenamed("order_id_clean", "_parent_key")
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in child.columns]), F.lit(NULL_KEY_SPREAD))
-    spread = child.withColumn(
-        "_join_key",
-        F.coalesce(F.col("order_id_clean"), F.concat(F.lit(" no-id-"), salt.cast("string"))),
-    )
+    width = spread_width(child.sparkSession)
+    spread = child.withColumn("_join_key", spread_key(child, "order_id_clean", width))
     lonely = spread.join(keys, spread["_join_key"] == keys["_parent_key"], "left_anti")
     return lonely.select(
         F.lit(source).alias("source"),

@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import checkpoint_root
+from ledgerloom.session import checkpoint_root, cut_lineage
 
 CATEGORICAL = ["carrier", "warehouse_id", "product_type", "channel_name"]
 NUMERIC = [
@@ -105,7 +105,14 @@ def fit_lateness_model(train: DataFrame) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def score_orders(model: PipelineModel, orders: DataFrame) -> DataFrame:
+def risk_threshold(model: PipelineModel, train: DataFrame) -> float:
+    """The probability that as large a share of past orders exceeds as came late."""
+    share = train.agg(F.avg("label")).first()[0]
+    scored = model.transform(train).select(vector_to_array(F.col("probability"))[1].alias("p"))
+    return scored.approxQuantile("p", [1.0 - share], 0.001)[0]
+
+
+def score_orders(model: PipelineModel, orders: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Late probability per shipped order; ``is_late`` is NULL while undelivered."""
     scored = model.transform(orders)
     probability = vector_to_array(F.col("probability"))[1]
@@ -117,7 +124,7 @@ def score_orders(model: PipelineModel, orders: DataFrame) -> DataFrame:
         "product_type",
         "channel_name",
         probability.alias("late_probability"),
-        (probability >= 0.5).cast("int").alias("predicted_late"),
+        (probability >= threshold).cast("int").alias("predicted_late"),
         F.col("label").cast("int").alias("is_late"),
     )
 
@@ -135,8 +142,11 @@ def late_delivery_model(
     product: DataFrame,
     holdout_fraction: float = 0.2,
 ) -> DataFrame:
-    """Train on earlier delivered orders; score later ones and every undelivered order."""
-    features = lateness_features(order_fulfillment, sales_channel, product)
+    """Train on earlier delivered orders; score later ones and every undelivered order.
+
+    ``predicted_late`` marks the riskiest orders, as many as are late on average.
+    """
+    features = cut_lineage(lateness_features(order_fulfillment, sales_channel, product))
     _, train, score = split_by_time(features, holdout_fraction)
     model = fit_lateness_model(train)
-    return score_orders(model, score)
+    return score_orders(model, score, risk_threshold(model, train))

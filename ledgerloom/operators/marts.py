@@ -182,14 +182,16 @@ GROUP BY month, region, product_type
 
 # Shares of raw NULLs: only true NULLs count, not tokens such as "null".
 _NULL_RATES_BODY = """
-SELECT 'web_customer_null_rate' AS metric,
-       CAST(round(try_divide(count_if(customer_id IS NULL), count(*)), 4) AS DECIMAL(10,4)) AS value
-FROM {web_events}
-UNION ALL
-SELECT 'purchase_missing_order_rate' AS metric,
-       CAST(round(try_divide(count_if(event_type = 'purchase' AND order_id IS NULL),
-                             count_if(event_type = 'purchase')), 4) AS DECIMAL(10,4)) AS value
-FROM {web_events}
+SELECT metric, CAST(round(try_divide(missing, total), 4) AS DECIMAL(10,4)) AS value
+FROM (
+  SELECT stack(2, 'web_customer_null_rate', anonymous, events,
+                  'purchase_missing_order_rate', unlinked, purchases) AS (metric, missing, total)
+  FROM (SELECT count(*) AS events,
+               count_if(customer_id IS NULL) AS anonymous,
+               count_if(event_type = 'purchase') AS purchases,
+               count_if(event_type = 'purchase' AND order_id IS NULL) AS unlinked
+        FROM {web_events})
+)
 """
 
 # Orphan shares. Children and parents are both reduced to one row per

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import devices, identity, kpis, lateness, reports, silver, sketches
 from ledgerloom.plans.lineage import Lineage
-from ledgerloom.plans.refresh import load_raw
+from ledgerloom.plans.refresh import load_raw, silver_of, stored
 from ledgerloom.sources.extracts import Extracts
 from ledgerloom.sources.warehouse import Warehouse
 
@@ -102,40 +102,49 @@ def flag_id_prefix(spark: SparkSession, extracts_dir: str) -> DataFrame:
 # ---- silver ---------------------------------------------------------------
 
 
+def _stored_silver(spark: SparkSession, extracts_dir: str, name: str) -> DataFrame:
+    """Build one silver table from its extract, write it and return the stored table."""
+    return stored(silver_of(name, _raw(spark, extracts_dir, name)), "silver", name)
+
+
 def silver_customer(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    return lineage(spark, extracts_dir).silver("dim_customer")
+    return _stored_silver(spark, extracts_dir, "dim_customer")
 
 
 def silver_product(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    return lineage(spark, extracts_dir).silver("dim_product")
+    return _stored_silver(spark, extracts_dir, "dim_product")
 
 
 def silver_sales_channel(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    return lineage(spark, extracts_dir).silver("dim_sales_channel")
+    return _stored_silver(spark, extracts_dir, "dim_sales_channel")
 
 
 def silver_device(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    return lineage(spark, extracts_dir).silver("dim_device")
+    return _stored_silver(spark, extracts_dir, "dim_device")
 
 
 def silver_orders(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    return lineage(spark, extracts_dir).silver_orders
+    return _stored_silver(spark, extracts_dir, "fact_orders")
 
 
 def silver_shipments(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    return lineage(spark, extracts_dir).silver_shipments
+    return _stored_silver(spark, extracts_dir, "fact_shipments")
 
 
 def silver_web_events(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    return lineage(spark, extracts_dir).silver_web_events
+    return _stored_silver(spark, extracts_dir, "fact_web_events")
 
 
 def silver_telemetry(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    return lineage(spark, extracts_dir).silver_telemetry
+    return _stored_silver(spark, extracts_dir, "fact_device_telemetry")
+
+
+def silver_firmware(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return _stored_silver(spark, extracts_dir, "fact_firmware_updates")
 
 
 def silver_warranty(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    return lineage(spark, extracts_dir).silver_warranty
+    return _stored_silver(spark, extracts_dir, "fact_warranty_claims")
 
 
 # ---- gold -----------------------------------------------------------------
@@ -146,7 +155,7 @@ def shipment_rollup(spark: SparkSession, extracts_dir: str) -> DataFrame:
 
 
 def order_fulfillment(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    return lineage(spark, extracts_dir).order_fulfillment
+    return stored(lineage(spark, extracts_dir).order_fulfillment, "gold", "order_fulfillment")
 
 
 def web_event_enrichment(spark: SparkSession, extracts_dir: str) -> DataFrame:
@@ -158,7 +167,7 @@ def session_stage_flags(spark: SparkSession, extracts_dir: str) -> DataFrame:
 
 
 def funnel_daily_strict(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    return lineage(spark, extracts_dir).funnel_daily_strict
+    return stored(lineage(spark, extracts_dir).funnel_daily_strict, "gold", "funnel_daily")
 
 
 def funnel_daily_events(spark: SparkSession, extracts_dir: str) -> DataFrame:
@@ -166,7 +175,7 @@ def funnel_daily_events(spark: SparkSession, extracts_dir: str) -> DataFrame:
 
 
 def device_health_daily(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    return lineage(spark, extracts_dir).device_health_daily
+    return stored(lineage(spark, extracts_dir).device_health_daily, "gold", "device_health_daily")
 
 
 # ---- marts ----------------------------------------------------------------
@@ -339,9 +348,8 @@ def firmware_updates(spark: SparkSession, extracts_dir: str) -> DataFrame:
     return devices.firmware_updates(lineage(spark, extracts_dir).silver_telemetry)
 
 
-
 def late_delivery_model(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    """Late-delivery risk of every shipped order in the most recent fifth of the period."""
+    """Late-delivery risk of undelivered orders and of those in the latest fifth of the period."""
     lin = lineage(spark, extracts_dir)
     return lateness.late_delivery_model(
         lin.order_fulfillment, lin.raw("dim_sales_channel"), lin.raw("dim_product")

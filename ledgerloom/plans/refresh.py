@@ -10,13 +10,17 @@ stopped run survives, because every table is rewritten.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerloom.operators import devices, fulfillment, funnel, marts, reports, silver
-from ledgerloom.sources.csvio import export_csv
-from ledgerloom.sources.extracts import RAW_TABLES, Extracts
+from ledgerloom.plans.lineage import Lineage
+from ledgerloom.sources.csvio import DEFAULT_NA_TOKENS, csv_ingest, export_csv
+from ledgerloom.sources.extracts import MORE_TABLES, RAW_TABLES, Extracts, MissingExtractError
 from ledgerloom.sources.warehouse import Warehouse
 
 _REPORT = StructType(
@@ -30,8 +34,12 @@ _LAYER_REPORT = StructType(
     ]
 )
 
-# Gold tables in build order.
-GOLD_TABLES = ("order_fulfillment", "funnel_daily", "device_health_daily")
+# Gold tables in build order, with the tables that each is built from.
+GOLD_INPUTS = {
+    "order_fulfillment": ("fact_orders", "fact_shipments"),
+    "funnel_daily": ("fact_web_events", "dim_product", "dim_sales_channel"),
+    "device_health_daily": ("fact_device_telemetry", "dim_device", "dim_product"),
+}
 
 # Independent table writes of one layer are submitted from this many driver
 # threads at once, so small tables do not leave the cluster idle while a
@@ -50,9 +58,9 @@ def _write_all(wh: Warehouse, layer: str, tables: dict[str, DataFrame]) -> list[
         return [(name, future.result()) for name, future in counts.items()]
 
 
-def _in_stored_order(scan: DataFrame, build=lambda df: df) -> DataFrame:
+def _in_stored_order(scan: DataFrame, build=lambda df: df, row: Column | None = None) -> DataFrame:
     """``build(scan)`` dealt to files so that they keep the scan's stored row order."""
-    placed = build(scan.withColumn("_stored", fulfillment.stored_order()))
+    placed = build(scan.withColumn("_stored", fulfillment.stored_order(row)))
     return placed.repartitionByRange("_stored").sortWithinPartitions("_stored").drop("_stored")
 
 
@@ -84,20 +92,27 @@ def raw_layer_load(
     return _report(spark, load_raw(spark, extracts_dir, names))
 
 
+def silver_of(name: str, raw: DataFrame) -> DataFrame:
+    """The silver rows of a raw scan, in stored order where that has a meaning."""
+    if name in ORDERED_TABLES:
+        return _in_stored_order(raw, lambda df: silver.to_silver(name, df))
+    return silver.to_silver(name, raw)
+
+
+def stored(df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Write ``df`` as ``layer.name`` and return the stored table."""
+    wh = Warehouse(df.sparkSession)
+    wh.write(df, layer, name)
+    return wh.table(layer, name)
+
+
 def build_silver(
     spark: SparkSession, names: list[str] | None = None, wh: Warehouse | None = None
 ) -> list[tuple[str, int]]:
     """Build ``silver.<name>`` from ``raw.<name>`` for each raw table."""
     wh = wh or Warehouse(spark)
     names = list(names or RAW_TABLES)
-
-    def build(name: str) -> DataFrame:
-        raw = wh.table("raw", name)
-        if name in ORDERED_TABLES:
-            return _in_stored_order(raw, lambda df: silver.to_silver(name, df))
-        return silver.to_silver(name, raw)
-
-    return _write_all(wh, "silver", {name: build(name) for name in names})
+    return _write_all(wh, "silver", {name: silver_of(name, wh.table("raw", name)) for name in names})
 
 
 def silver_layer_build(spark: SparkSession, extracts_dir: str) -> DataFrame:
@@ -113,47 +128,109 @@ def silver_passthrough(spark: SparkSession, extracts_dir: str) -> DataFrame:
     return _report(spark, build_silver(spark, names))
 
 
-def build_gold(spark: SparkSession, wh: Warehouse | None = None) -> list[tuple[str, int]]:
-    """Build the three gold tables from the silver layer.
+def build_gold(
+    spark: SparkSession, wh: Warehouse | None = None, names: list[str] | None = None
+) -> list[tuple[str, int]]:
+    """Build the gold tables whose inputs are all among ``names`` from the silver layer.
 
     The shipment summary reads ``silver.fact_shipments`` directly, so its
     "last recorded carrier" follows that table's stored row order, which is
     the raw file order carried through silver.
     """
     wh = wh or Warehouse(spark)
+    names = list(names or RAW_TABLES)
 
     def s(name: str) -> DataFrame:
         return wh.table("silver", name)
 
-    rollup = fulfillment.shipment_rollup(s("fact_shipments"))
-    of = fulfillment.order_fulfillment(s("fact_orders"), rollup)
-    enriched = funnel.web_event_enrichment(
-        s("fact_web_events"), s("dim_product"), s("dim_sales_channel")
-    )
-    strict = funnel.funnel_daily_strict(funnel.session_stage_flags(enriched))
-    health = devices.device_health_daily(
-        s("fact_device_telemetry"), s("dim_device"), s("dim_product")
-    )
-    outputs = {"order_fulfillment": of, "funnel_daily": strict, "device_health_daily": health}
-    return _write_all(wh, "gold", {name: outputs[name] for name in GOLD_TABLES})
+    def strict_funnel() -> DataFrame:
+        enriched = funnel.web_event_enrichment(s("fact_web_events"), s("dim_product"), s("dim_sales_channel"))
+        return funnel.funnel_daily_strict(funnel.session_stage_flags(enriched))
+
+    builders = {
+        "order_fulfillment": lambda: fulfillment.order_fulfillment(
+            s("fact_orders"), fulfillment.shipment_rollup(s("fact_shipments"))
+        ),
+        "funnel_daily": strict_funnel,
+        "device_health_daily": lambda: devices.device_health_daily(
+            s("fact_device_telemetry"), s("dim_device"), s("dim_product")
+        ),
+    }
+    built = [gold for gold, inputs in GOLD_INPUTS.items() if set(inputs) <= set(names)]
+    return _write_all(wh, "gold", {name: builders[name]() for name in built})
 
 
 def gold_layer_build(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    """Refresh raw and silver from the extracts, then build and report gold."""
-    load_raw(spark, extracts_dir)
-    build_silver(spark)
-    return _report(spark, build_gold(spark))
+    """Refresh what the gold tables read from the extracts, then build and report them."""
+    names = sorted({name for inputs in GOLD_INPUTS.values() for name in inputs})
+    load_raw(spark, extracts_dir, names)
+    build_silver(spark, names)
+    return _report(spark, build_gold(spark, names=names))
 
 
-def refresh(spark: SparkSession, extracts_dir: str) -> list[tuple[str, str, int]]:
-    """Full refresh: raw, then silver, then gold; per-table (layer, name, rows)."""
+def refresh(spark: SparkSession, extracts_dir: str, names: list[str] | None = None) -> list[tuple[str, str, int]]:
+    """Refresh raw, then silver, then gold, for all or the listed tables; per-table (layer, name, rows)."""
     wh = Warehouse(spark)
-    report = [("raw", n, c) for n, c in load_raw(spark, extracts_dir, wh=wh)]
-    report += [("silver", n, c) for n, c in build_silver(spark, wh=wh)]
-    report += [("gold", n, c) for n, c in build_gold(spark, wh=wh)]
+    report = [("raw", n, c) for n, c in load_raw(spark, extracts_dir, names, wh=wh)]
+    report += [("silver", n, c) for n, c in build_silver(spark, names, wh=wh)]
+    report += [("gold", n, c) for n, c in build_gold(spark, wh, names)]
     return report
 
 
+def load_csv(spark: SparkSession, folder: str, names: list[str], wh: Warehouse) -> None:
+    """Load ``<folder>/<name>.csv`` into ``raw.<name>`` for each name.
+
+    Fields may hold line breaks. ``NA`` is a value here: the region North America.
+    All files are looked up before anything is written.
+    """
+    tokens = tuple(t for t in DEFAULT_NA_TOKENS if t != "NA")
+
+    def read(name: str) -> DataFrame:
+        try:
+            table = csv_ingest(spark, f"{folder.rstrip('/')}/{name}.csv", tokens, multiline=True)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise MissingExtractError(f"CSV extract {name!r} not found in {folder}") from err
+        return _in_stored_order(table, row=F.monotonically_increasing_id()) if name in ORDERED_TABLES else table
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        tables = dict(zip(names, pool.map(read, names)))
+    _write_all(wh, "raw", tables)
+
+
+def column_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Type, rows and NULLs of every column of every table."""
+    parts = []
+    for name, df in tables.items():
+        counts = df.agg(F.count("*").alias("row_count"), *[F.count(F.col(f"`{f.name}`")).alias(f"n{i}") for i, f in enumerate(df.schema)])
+        columns = F.array(*[
+            F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("column_type"), F.col(f"n{i}").alias("n"))
+            for i, f in enumerate(df.schema)
+        ])
+        parts.append(
+            counts.select("row_count", F.explode(columns).alias("c")).select(
+                F.lit(name).alias("table_name"), "c.column_name", "c.column_type", "row_count",
+                (F.col("row_count") - F.col("c.n")).alias("null_count"),
+            )
+        )
+    return reduce(DataFrame.union, parts)
+
+
+def csv_delivery_refresh(spark: SparkSession, folder: str, names: list[str] | None = None) -> DataFrame:
+    """Refresh all layers from a folder of CSV extracts; report what arrived in each column.
+
+    ``names`` are the tables to load, all known extracts by default. Gold tables
+    are built where all their inputs are listed.
+    """
+    wh = Warehouse(spark)
+    names = list(names or RAW_TABLES + MORE_TABLES)
+    load_csv(spark, folder, names, wh)
+    build_silver(spark, names, wh)
+    build_gold(spark, wh, names)
+    return column_report({name: wh.table("raw", name) for name in names})
+
+
 def warehouse_refresh(spark: SparkSession, extracts_dir: str) -> DataFrame:
     """Run a full refresh and report ``(layer, table_name, row_count)``."""
     return _report(spark, refresh(spark, extracts_dir), _LAYER_REPORT)
@@ -190,15 +267,18 @@ def funnel_rebuild(spark: SparkSession, extracts_dir: str) -> DataFrame:
     return wh.table("gold", "funnel_daily")
 
 
+def define_mart(spark: SparkSession, view: str) -> DataFrame:
+    """(Re)define one mart view over the current gold and silver tables."""
+    text, tables = marts.MART_VIEWS[view]
+    spark.sql(f"CREATE OR REPLACE VIEW mart.{view} AS {text.format(**tables)}")
+    return spark.table(f"mart.{view}")
+
+
 def publish(spark: SparkSession, wh: Warehouse | None = None) -> list[tuple[str, int]]:
-    """(Re)define the eight mart views over the current gold and silver tables."""
+    """(Re)define the eight mart views and count their rows."""
     wh = wh or Warehouse(spark)
     wh.ensure_layers()
-    counts = []
-    for view, (text, tables) in marts.MART_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW mart.{view} AS {text.format(**tables)}")
-        counts.append((view, spark.table(f"mart.{view}").count()))
-    return counts
+    return [(view, define_mart(spark, view).count()) for view in marts.MART_VIEWS]
 
 
 def publish_marts(spark: SparkSession, extracts_dir: str) -> DataFrame:
@@ -212,10 +292,12 @@ def publish_marts(spark: SparkSession, extracts_dir: str) -> DataFrame:
 
 
 def mart_funnel_daily(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    """The funnel mart after a gold build: the strict funnel as written to gold."""
-    refresh(spark, extracts_dir)
-    publish(spark)
-    return spark.table("mart.funnel_daily")
+    """The funnel mart: the gold table as last written, first built (strict) where it is missing."""
+    wh = Warehouse(spark)
+    wh.ensure_layers()
+    if not wh.exists("gold", "funnel_daily"):
+        wh.write(Lineage(Extracts(spark, extracts_dir).table).funnel_daily_strict, "gold", "funnel_daily")
+    return define_mart(spark, "funnel_daily")
 
 
 # Business questions and previews, answered over the published marts.

@@ -21,6 +21,9 @@ RAW_TABLES = [
     "fact_demand_forecast_vs_actual",
 ]
 
+# Further extracts that some analyses read; a refresh loads them when listed.
+MORE_TABLES = ["dim_supplier", "fact_support", "fact_inventory_snapshot", "fact_firmware_updates"]
+
 
 class MissingExtractError(FileNotFoundError):
     """A raw extract the job needs is not in the extract folder."""
