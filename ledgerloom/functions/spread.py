@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 _NO_ID = " no-id-"
 
@@ -19,8 +20,13 @@ def spread_width(spark: SparkSession) -> int:
 
 
 def spread_key(df: DataFrame, column: str, width: int) -> Column:
-    """``column`` of ``df``, or one of ``width`` spare keys where it is NULL."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(width))
+    """``column`` of ``df``, or one of ``width`` spare keys where it is NULL.
+
+    The spare key follows the row's recorded texts; parsed and cleaned columns
+    would only make it dear to compute.
+    """
+    recorded = [f.name for f in df.schema if f.dataType == StringType() and not f.name.endswith("_clean")]
+    salt = F.pmod(F.xxhash64(*recorded), F.lit(width))
     return F.coalesce(F.col(column), F.concat(F.lit(_NO_ID), salt.cast("string")))
 
 

@@ -61,6 +61,11 @@ def shipment_rollup(shipments: DataFrame, order: Column | None = None) -> DataFr
     )
 
 
+def order_revenue() -> Column:
+    """Units x net unit price of a silver order, NULL counting as 0."""
+    return F.coalesce(F.col("units_sold_num"), F.lit(0.0)) * F.coalesce(F.col("net_unit_price_num"), F.lit(0.0))
+
+
 def floor_days_between(start: Column, end: Column) -> Column:
     """Signed whole days from ``start`` to ``end``, floored (exact integer maths).
 
@@ -106,7 +111,6 @@ def order_fulfillment(orders: DataFrame, rollup: DataFrame) -> DataFrame:
         {
             "is_late": F.when(late, 1).otherwise(0),
             "days_late": floor_days_between(F.col("promised_dt"), F.col("actual_dt")),
-            "revenue": F.coalesce(F.col("units_sold_num"), F.lit(0.0))
-            * F.coalesce(F.col("net_unit_price_num"), F.lit(0.0)),
+            "revenue": order_revenue(),
         }
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import devices, identity, kpis, lateness, reports, silver, sketches
+from ledgerloom.operators import analyses, devices, identity, kpis, lateness, reports, silver, sketches
 from ledgerloom.plans.lineage import Lineage
 from ledgerloom.plans.refresh import load_raw, silver_of, stored
 from ledgerloom.sources.extracts import Extracts
@@ -356,6 +356,58 @@ def late_delivery_model(spark: SparkSession, extracts_dir: str) -> DataFrame:
     )
 
 
+# ---- analyses -------------------------------------------------------------
+
+
+def order_book(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Each order once; rows without an order ID go to ``silver.fact_orders_quarantine``."""
+    lin = lineage(spark, extracts_dir)
+    stored(lin.silver_orders.where("order_id_clean IS NULL"), "silver", "fact_orders_quarantine")
+    return analyses.order_book(lin.silver_orders, lin.raw("fact_orders").columns)
+
+
+def repeat_customer_rate(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return analyses.repeat_customer_rate(lineage(spark, extracts_dir).silver_orders)
+
+
+def carrier_late_rate_trend(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return analyses.carrier_late_rate_trend(lineage(spark, extracts_dir).order_fulfillment)
+
+
+def session_funnel_paths(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return analyses.session_funnel_paths(lineage(spark, extracts_dir).silver_web_events)
+
+
+def campaign_reconciliation(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    lin = lineage(spark, extracts_dir)
+    return analyses.campaign_reconciliation(lin.marketing_performance, lin.raw("dim_campaign"), lin.silver_orders)
+
+
+def forecast_version_accuracy(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return analyses.forecast_version_accuracy(_raw(spark, extracts_dir, "fact_demand_forecast_vs_actual"))
+
+
+def broken_link_repair(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    lin = lineage(spark, extracts_dir)
+    return analyses.broken_link_repair(
+        lin.silver_shipments, lin.silver_warranty, lin.silver_web_events, lin.silver_orders, lin.silver("dim_customer")
+    )
+
+
+def stockout_risk(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    lin = lineage(spark, extracts_dir)
+    return analyses.stockout_risk(
+        lin.raw("fact_inventory_snapshot"), lin.silver_orders, lin.silver("dim_product"), lin.raw("dim_supplier")
+    )
+
+
+def late_delivery_impact(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    lin = lineage(spark, extracts_dir)
+    return analyses.late_delivery_impact(
+        lin.order_fulfillment, lin.raw("fact_support"), lin.raw("dim_product"), lin.raw("dim_sales_channel")
+    )
+
+
 def table_scan(spark: SparkSession, extracts_dir: str) -> DataFrame:
     """Load the order extract into the raw layer, then scan three of its columns."""
     wh = Warehouse(spark)

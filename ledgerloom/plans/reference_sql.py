@@ -563,6 +563,114 @@ LEFT JOIN warranty_claim_rate w ON q.product_type = w.product_type""",
 )
 
 # Query name -> reference SQL.
+ORDER_BOOK_REFERENCE_SQL = f"""
+WITH placed AS (
+  SELECT {_clean('order_id')} AS order_id_clean, o AS recorded, file_row FROM
+    (SELECT o, row_number() OVER () AS file_row, o.order_id FROM fact_orders o)),
+book AS (SELECT order_id_clean, arg_max(recorded, file_row) AS r, count(*) AS source_rows,
+    count(DISTINCT recorded) AS versions FROM placed WHERE order_id_clean IS NOT NULL GROUP BY 1)
+SELECT order_id_clean, {_clean('r.customer_id')} AS customer_id_clean, {_clean('r.product_id')} AS product_id_clean,
+  {_clean('r.sales_channel_id')} AS sales_channel_id_clean, {_pdate('r.order_date')} AS order_dt,
+  {_num('r.units_sold')} AS units_sold_num, {_num('r.net_unit_price')} AS net_unit_price_num, r.return_flag AS return_flag,
+  coalesce({_num('r.units_sold')}, 0) * coalesce({_num('r.net_unit_price')}, 0) AS revenue, source_rows, versions
+FROM book"""
+REPEAT_CUSTOMER_RATE_REFERENCE_SQL = _query(
+    f"""SELECT month, count(*) AS customers, count(*) FILTER (WHERE n > 1) AS repeat_customers,
+  {_rate("count(*) FILTER (WHERE n > 1)", "count(*)", 4)} AS repeat_rate
+FROM (SELECT CAST(date_trunc('month', order_dt) AS DATE) AS month, customer_id_clean, count(DISTINCT order_id_clean) AS n
+      FROM silver_orders WHERE order_dt IS NOT NULL AND order_id_clean IS NOT NULL AND customer_id_clean IS NOT NULL GROUP BY 1, 2)
+GROUP BY 1""",
+    "silver_orders",
+)
+CARRIER_LATE_RATE_TREND_REFERENCE_SQL = _query(
+    f"""SELECT carrier, warehouse_id, week, count(*) AS shipments, count(*) FILTER (WHERE is_late = 1) AS late_shipments,
+  {_rate("count(*) FILTER (WHERE is_late = 1)", "count(*)", 4)} AS late_rate, any_value(trend) AS trend_per_week
+FROM (SELECT *, {_round("CASE WHEN min(week) OVER lane < max(week) OVER lane THEN regr_slope(is_late, datediff('day', DATE '2024-01-01', week) / 7) OVER lane END", 6)} AS trend
+      FROM (SELECT coalesce(carrier, 'UNKNOWN') AS carrier, coalesce(warehouse_id, 'UNKNOWN') AS warehouse_id, is_late,
+              CAST(date_trunc('week', order_dt) AS DATE) AS week FROM order_fulfillment WHERE order_dt IS NOT NULL)
+      WINDOW lane AS (PARTITION BY carrier, warehouse_id))
+GROUP BY 1, 2, 3""",
+    "order_fulfillment",
+)
+SESSION_FUNNEL_PATHS_REFERENCE_SQL = _query(
+    f"""SELECT event_date, path, count(*) AS sessions, {_rate("count(*)", "sum(count(*)) OVER (PARTITION BY event_date)", 4)} AS share,
+  CAST(path IN ('product_view', 'product_view>add_to_cart', 'product_view>add_to_cart>purchase') AS INTEGER) AS in_order
+FROM (SELECT event_date, session_id_clean, string_agg(event_type, '>' ORDER BY first_at, place) AS path
+      FROM (SELECT CAST(event_ts_dt AS DATE) AS event_date, session_id_clean, event_type, min(event_ts_dt) AS first_at,
+              list_position(['product_view', 'add_to_cart', 'purchase'], event_type) AS place
+            FROM silver_web_events WHERE event_type IN ('product_view', 'add_to_cart', 'purchase')
+              AND session_id_clean IS NOT NULL AND event_ts_dt IS NOT NULL GROUP BY ALL) GROUP BY 1, 2)
+GROUP BY 1, 2""",
+    "silver_web_events",
+)
+CAMPAIGN_RECONCILIATION_REFERENCE_SQL = _query(
+    f"""SELECT campaign_id, any_value(campaign_name) AS campaign_name, CAST(sum(spend) AS DECIMAL(18,4)) AS spend,
+  {_money("attributed")} AS attributed_revenue, CAST(sum(orders) AS BIGINT) AS booked_orders, {_money("booked")} AS booked_revenue,
+  CAST(round({_money("attributed")} / nullif({_money("booked")}, 0), 4) AS DECIMAL(18,4)) AS credit_ratio,
+  CAST(round({_money("booked")} / nullif(CAST(sum(spend) AS DOUBLE), 0), 4) AS DECIMAL(18,4)) AS booked_roas
+FROM (SELECT campaign_id, spend, attributed_revenue AS attributed, 0 AS orders, 0 AS booked FROM marketing_performance
+      UNION ALL
+      SELECT attributed_campaign_id_clean, 0, 0, count(DISTINCT order_id_clean), {_money("revenue")} FROM order_fulfillment
+      WHERE attributed_campaign_id_clean IS NOT NULL GROUP BY 1)
+LEFT JOIN (SELECT campaign_id, campaign_name FROM dim_campaign) USING (campaign_id)
+GROUP BY campaign_id""",
+    "marketing_performance", "order_fulfillment",
+)
+FORECAST_VERSION_ACCURACY_REFERENCE_SQL = f"""
+SELECT CAST(try_strptime(replace({_strip('month')}, '/', '-') || '-01', '%Y-%m-%d') AS DATE) AS month, region,
+  lower({_strip('product_type')}) AS product_type, forecast_version, count(*) FILTER (WHERE used) AS forecasts,
+  {_round("avg(abs(actual_units - forecast_units) / actual_units) FILTER (WHERE used)", 4)} AS mape,
+  {_round("(sum(forecast_units) FILTER (WHERE used) - sum(actual_units) FILTER (WHERE used)) / sum(actual_units) FILTER (WHERE used)", 4)} AS bias
+FROM (SELECT *, coalesce(actual_units > 0 AND forecast_units IS NOT NULL, false) AS used FROM fact_demand_forecast_vs_actual)
+GROUP BY 1, 2, 3, 4"""
+BROKEN_LINK_REPAIR_REFERENCE_SQL = f"""
+WITH known_orders AS (SELECT DISTINCT {_clean('order_id')} AS id FROM fact_orders),
+known_customers AS (SELECT DISTINCT {_clean('customer_id')} AS id FROM dim_customer),
+links AS (
+  SELECT 'fact_shipments' AS source, shipment_id AS record_id, {_clean('order_id')} AS faulty_id, 'ORD-' || substr({_clean('order_id')}, 4) AS repaired_id
+  FROM fact_shipments WHERE starts_with({_clean('order_id')}, 'ORD') AND NOT contains({_clean('order_id')}, '-')
+  UNION ALL
+  SELECT 'fact_warranty_claims', claim_id, {_clean('order_id')}, 'ORD-' || substr({_clean('order_id')}, 4)
+  FROM fact_warranty_claims WHERE starts_with({_clean('order_id')}, 'OR-'))
+SELECT * FROM links WHERE repaired_id IN (SELECT id FROM known_orders WHERE id IS NOT NULL) AND faulty_id NOT IN (SELECT id FROM known_orders WHERE id IS NOT NULL)
+UNION ALL
+SELECT 'fact_web_events', CAST(event_id AS VARCHAR), c, 'CUS-' || substr(c, 5) FROM (SELECT event_id, {_clean('customer_id')} AS c FROM fact_web_events)
+WHERE starts_with(c, 'CST-') AND 'CUS-' || substr(c, 5) IN (SELECT id FROM known_customers WHERE id IS NOT NULL)
+  AND c NOT IN (SELECT id FROM known_customers WHERE id IS NOT NULL)"""
+STOCKOUT_RISK_REFERENCE_SQL = _query(
+    f"""SELECT s.product_id, p.product_type, s.snapshot_day, CAST(s.units AS BIGINT) AS available_units, s.demand AS daily_demand,
+  s.units / nullif(s.demand, 0) AS days_of_cover, v.sla_days,
+  CASE WHEN s.units / nullif(s.demand, 0) < v.sla_days THEN 1 WHEN s.units / nullif(s.demand, 0) >= v.sla_days THEN 0 END AS at_risk
+FROM (SELECT product_id, snapshot_day, units, coalesce((SELECT sum(units_sold_num) FROM silver_orders o WHERE o.product_id_clean = c.product_id
+         AND CAST(order_dt AS DATE) BETWEEN snapshot_day - 89 AND snapshot_day), 0) / 90 AS demand
+      FROM (SELECT product_id, snapshot_day, sum(coalesce(on_hand_units, 0) - coalesce(reserved_units, 0)) AS units
+            FROM (SELECT DISTINCT snapshot_id, {_clean('product_id')} AS product_id, CAST({_pdate('snapshot_date')} AS DATE) AS snapshot_day,
+                    on_hand_units, reserved_units FROM fact_inventory_snapshot)
+            WHERE product_id IS NOT NULL AND snapshot_day IS NOT NULL GROUP BY 1, 2
+            QUALIFY snapshot_day = max(snapshot_day) OVER (PARTITION BY product_id)) c) s
+LEFT JOIN (SELECT product_id, product_type, {_clean('primary_supplier_id')} AS supplier_id FROM dim_product) p ON p.product_id = s.product_id
+LEFT JOIN dim_supplier v ON v.supplier_id = p.supplier_id""",
+    "silver_orders",
+)
+LATE_DELIVERY_IMPACT_REFERENCE_SQL = _query(
+    f""", rows AS (
+  SELECT is_late, product_type, channel_name, unnest([
+      {{'outcome': 'return', 'hit': coalesce(return_flag = 1, false)}},
+      {{'outcome': 'support', 'hit': coalesce(order_id_clean IN (SELECT {_clean('order_id')} FROM fact_support WHERE {_clean('order_id')} IS NOT NULL), false)}}], recursive := true)
+  FROM order_fulfillment f LEFT JOIN (SELECT sales_channel_id AS c, channel_name FROM dim_sales_channel) ON sales_channel_id_clean = c
+  LEFT JOIN (SELECT product_id AS p, product_type FROM dim_product) ON product_id_clean = p WHERE days_late IS NOT NULL),
+segments AS (
+  SELECT outcome, count(*) FILTER (WHERE is_late = 1) AS late, avg(CAST(hit AS INTEGER)) FILTER (WHERE is_late = 1)
+      - avg(CAST(hit AS INTEGER)) FILTER (WHERE is_late = 0) AS effect FROM rows GROUP BY outcome, product_type, channel_name),
+adjusted AS (SELECT outcome, sum(effect * late) / sum(late) AS effect FROM segments WHERE effect IS NOT NULL GROUP BY 1),
+shares AS (SELECT outcome, count(*) FILTER (WHERE is_late = 1) AS l, count(*) FILTER (WHERE is_late = 0) AS o,
+    avg(CAST(hit AS INTEGER)) FILTER (WHERE is_late = 1) AS ls, avg(CAST(hit AS INTEGER)) FILTER (WHERE is_late = 0) AS os FROM rows GROUP BY 1)
+SELECT outcome, l AS late_orders, o AS on_time_orders, {_round('ls', 4)} AS late_share, {_round('os', 4)} AS on_time_share,
+  {_round('ls - os', 4)} AS raw_effect, {_round('effect', 4)} AS adjusted_effect FROM shares LEFT JOIN adjusted USING (outcome)""",
+    "order_fulfillment",
+)
+
+
 REFERENCE_SQL: dict[str, str] = {
     "silver_orders": SILVER_ORDERS_REFERENCE_SQL,
     "silver_shipments": SILVER_SHIPMENTS_REFERENCE_SQL,
@@ -617,4 +725,13 @@ REFERENCE_SQL: dict[str, str] = {
     "flag_id_format": FLAG_ID_FORMAT_REFERENCE_SQL,
     "flag_id_prefix": FLAG_ID_PREFIX_REFERENCE_SQL,
     "quality_by_category": QUALITY_BY_CATEGORY_REFERENCE_SQL,
+    "order_book": ORDER_BOOK_REFERENCE_SQL,
+    "repeat_customer_rate": REPEAT_CUSTOMER_RATE_REFERENCE_SQL,
+    "carrier_late_rate_trend": CARRIER_LATE_RATE_TREND_REFERENCE_SQL,
+    "session_funnel_paths": SESSION_FUNNEL_PATHS_REFERENCE_SQL,
+    "campaign_reconciliation": CAMPAIGN_RECONCILIATION_REFERENCE_SQL,
+    "forecast_version_accuracy": FORECAST_VERSION_ACCURACY_REFERENCE_SQL,
+    "broken_link_repair": BROKEN_LINK_REPAIR_REFERENCE_SQL,
+    "stockout_risk": STOCKOUT_RISK_REFERENCE_SQL,
+    "late_delivery_impact": LATE_DELIVERY_IMPACT_REFERENCE_SQL,
 }
