@@ -114,7 +114,7 @@ def strings(texts: DataFrame, chosen: DataFrame) -> DataFrame:
 
     lists = chosen.groupBy("text_key").agg(F.collect_list(F.struct("first", "last", "anchor", "content", "copies")).alias("parts"))
 
-    joined = texts.join(small_or_shuffled(cut_lineage(lists), MAX_BROADCAST_BLOCKS), "text_key")
+    joined = texts.join(small_or_shuffled(cut_lineage(lists), MAX_BROADCAST_BLOCKS, "parts"), "text_key")
     return ts.map_batches(joined, ["parts", "text"], scan, "string long, anchor long, content long, shift long, copies long")
 
 

@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 50_000
 
 
-def small_or_shuffled(rows: DataFrame, most: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table for broadcast if it has few rows; a larger one is joined by shuffle."""
-    return F.broadcast(rows) if rows.count() <= most else rows
+def small_or_shuffled(rows: DataFrame, most: int = MAX_BROADCAST_ROWS, parts: str | None = None) -> DataFrame:
+    """Mark a stored table for broadcast if it has few rows; a larger one is joined by shuffle.
+
+    Where rows hold lists of any length, ``parts`` names their column and its entries are counted.
+    """
+    number = rows.agg(F.coalesce(F.sum(F.size(parts)), F.lit(0))).first()[0] if parts else rows.count()
+    return F.broadcast(rows) if number <= most else rows
 
 
 def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
