@@ -7,13 +7,16 @@ and covariance to the closest part of the group until it settles, so junk in a
 group cannot widen the spread that judges it. A document whose Mahalanobis
 distance from its group is beyond the cut is rejected.
 
+A covariance needs more than a few documents. Groups with fewer than
+``MIN_GROUP`` usable ones are judged by the estimate of their whole language,
+and those of small languages by that of all documents.
+
 All rows take part in every estimate. Only sums and quantile sketches are
 shuffled, so a group holding a third of all documents costs no more than others.
 
 Odd input: a NULL or blank text has no words and fails the fixed limits. NULL
-languages and sources form groups of their own. A group with fewer than
-``MIN_GROUP`` usable documents is judged by the fixed limits alone. Repeated
-rows are judged one by one. An empty table gives an empty result.
+languages and sources form groups of their own. Repeated rows are judged one by
+one. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -33,8 +36,10 @@ MAX_REPEATED_PERCENT = 50
 #: Share of a group that the estimate is fitted to, and number of refits.
 CORE = 0.75
 REFITS = 3
-#: Groups below this many usable documents get no estimate.
+#: Groups below this many usable documents are judged by a wider one.
 MIN_GROUP = 60
+#: The group of all documents, which gets an estimate whatever its size.
+ALL = "all"
 #: Least standard deviation of a (logarithmic) statistic.
 FLOOR = 0.25
 #: Squared distance of rejection. A chi-square variable with one degree for each
@@ -155,7 +160,7 @@ def fit_groups(points: DataFrame) -> DataFrame:
     size = len(STATISTICS)
     x = [F.col("x")[i] for i in range(size)]
     medians = F.array(*[F.percentile_approx(v, 0.5, 1000) for v in x])
-    models = points.groupBy("g").agg(medians.alias("centre"), F.count("*").alias("n")).where(F.col("n") >= MIN_GROUP)
+    models = points.groupBy("g").agg(medians.alias("centre"), F.count("*").alias("n")).where((F.col("n") >= MIN_GROUP) | (F.col("g") == ALL))
     unit = F.array(*[F.lit(float(i == j)) for i in range(size) for j in range(size)])
     models = small_or_shuffled(cut_lineage(models.select("g", "centre", unit.alias("whiten"))))
     for _ in range(REFITS):
@@ -170,16 +175,24 @@ def fit_groups(points: DataFrame) -> DataFrame:
 
 
 def judge(measured: DataFrame, lang: str, source: str) -> DataFrame:
-    """Add ``base_failed``, ``distance`` (NULL without an estimate) and ``kept`` to measured rows."""
+    """Add ``base_failed``, ``distance`` (NULL if no document is usable) and ``kept`` to measured rows."""
     group = F.to_json(F.struct(F.col(lang).alias("l"), F.col(source).alias("s")))
-    rows = measured.withColumns({"base_failed": base_failed(), "x": statistics(), "g": group})
-    models = fit_groups(cut_lineage(rows.where(~F.col("base_failed")).select("g", "x")))
+    language = F.to_json(F.struct(F.col(lang).alias("l")))
+    rows = measured.withColumns({"base_failed": base_failed(), "x": statistics(), "g": group, "language": language})
+    points = cut_lineage(rows.where(~F.col("base_failed")).select("g", "language", "x"))
+    model = F.struct("centre", "whiten", "median")
+    own = fit_groups(points.select("g", "x")).select("g", model.alias("own"))
+    wider = fit_groups(points.select(F.explode(F.array("language", F.lit(ALL))).alias("g"), "x"))
     distance = squared_distance() * CHI2_MEDIAN / F.greatest(F.col("median"), F.lit(CHI2_MEDIAN))
     return (
-        rows.join(models, "g", "left")
+        rows.join(own, "g", "left")
+        .join(wider.select(F.col("g").alias("language"), model.alias("pooled")), "language", "left")
+        .join(wider.where(F.col("g") == ALL).select(model.alias("overall")), F.lit(True), "left")
+        .withColumn("model", F.coalesce("own", "pooled", "overall"))
+        .withColumns({c: F.col("model")[c] for c in ("centre", "whiten", "median")})
         .withColumn("distance", distance)
         .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUT))
-        .drop("g", "x", "centre", "whiten", "median")
+        .drop("g", "language", "x", "own", "pooled", "overall", "model", "centre", "whiten", "median")
     )
 
 

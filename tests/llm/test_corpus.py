@@ -121,6 +121,18 @@ def test_contamination_and_quality_keep_clean_documents(spark, docs, texts):
     assert measured == {(i, len(WORD.findall(t or ""))) for i, t in texts}
 
 
+def test_outliers_are_rejected_in_groups_of_any_size(spark):
+    groups = [("en", "large")] * 70 + [("en", "small")] * 8 + [("fr", "small")] * 3
+    rows = [(i, prose(i, 80), *g) for i, g in enumerate(groups)]
+    # Made-up junk: table cells between bars.
+    cells = [" ".join(f"| {n * k} $" for n in range(60, 120)) for k in (3, 5, 7)]
+    junk = [(1000 + i, text, *g) for i, (text, g) in enumerate(zip(cells, sorted(set(groups))))]
+    docs = spark.createDataFrame(rows + junk, "doc_id long, text string, lang string, source string")
+    verdicts = quality.quality_verdicts(docs).collect()
+    assert len(verdicts) == len(rows + junk) and not any(r.base_failed or r.distance is None for r in verdicts)
+    assert {r.doc_id for r in verdicts if not r.kept} == {1000, 1001, 1002}
+
+
 def test_shared_passages_find_the_joined_text(docs):
     pairs = {frozenset((r.doc_id, r.other_doc_id)) for r in passages.shared_passages(docs).collect()}
     assert {frozenset((1, 15)), frozenset((2, 15)), frozenset((0, 12)), frozenset((3, 14))} <= pairs
