@@ -138,6 +138,15 @@ def test_shared_passages_find_the_joined_text(docs):
     assert {frozenset((1, 15)), frozenset((2, 15)), frozenset((0, 12)), frozenset((3, 14))} <= pairs
 
 
+@pytest.mark.parametrize("lengths", [(150, 150), (300, 70)])
+def test_passages_around_different_text_are_found_apart(spark, lengths):
+    one, two = (prose(50 + i, n) for i, n in enumerate(lengths))
+    rows = [(i, " ".join([one, prose(90 + i, 100), two])) for i in range(2)]
+    found = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    for start, end in ((0, lengths[0]), (lengths[0] + 100, sum(lengths) + 100)):
+        assert any(r.start <= start and r.end >= end and r.end - r.start < end - start + 50 for r in found)
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for result in (shingle_join.components(none), repeats.remove_repeats(none), packing.pack(none, VOCABULARY), quality.quality_verdicts(none), passages.shared_passages(none)):
