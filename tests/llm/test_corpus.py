@@ -147,6 +147,16 @@ def test_passages_around_different_text_are_found_apart(spark, lengths):
         assert any(r.start <= start and r.end >= end and r.end - r.start < end - start + 50 for r in found)
 
 
+def test_stretches_of_a_text_are_dealt_into_short_lists(spark, docs, monkeypatch):
+    wanted = spark.range(5003).selectExpr("id AS chain", "0 AS side", "IF(id < 5000, 1L, 2L) AS text_key", "id AS start", "id + 60 AS end")
+    sizes = [(r.text_key, len(r.parts)) for r in passages.listed(wanted).collect()]
+    assert sum(n for _, n in sizes) == 5003 and max(n for _, n in sizes) < 2 * passages.LISTED
+    assert [n for key, n in sizes if key == 2] == [3]
+    whole = values(passages.shared_passages(docs), "doc_id", "start", "end", "other_doc_id")
+    monkeypatch.setattr(passages, "LISTED", 1)
+    assert values(passages.shared_passages(docs), "doc_id", "start", "end", "other_doc_id") == whole
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for result in (shingle_join.components(none), repeats.remove_repeats(none), packing.pack(none, VOCABULARY), quality.quality_verdicts(none), passages.shared_passages(none)):
