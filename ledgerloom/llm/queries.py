@@ -7,14 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import credentials, decontamination, packing, passages, quality, repeats, sharding, shingle_join
+from ledgerloom.llm import (
+    credentials, decontamination, hard_negatives, mixing, packing, passages, quality, repeats, sharding, shingle_join, whitening,
+)
 from ledgerloom.llm import token_counts as transducer
+from ledgerloom.llm.tables import small_or_shuffled
+from ledgerloom.session import cut_lineage
 
 
 def documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/documents.parquet")
 
 
+def embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+
+
 def vocabulary_path() -> str:
     """The byte-level BPE file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -81,3 +89,36 @@ def repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share, word for word or nearly so."""
     return passages.shared_passages(documents(spark, sf_dir))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document a mix takes whose sources weigh 5, 2, 1 in turn."""
+    sized = documents(spark, sf_dir).select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    chosen, sources = mixing.mix(cut_lineage(sized), F.array("source"), "size", "doc_id")
+    sources = small_or_shuffled(sources.withColumnRenamed("source", "of"))
+    return chosen.join(sources, F.col("source").eqNullSafe(F.col("of"))).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    )
+
+
+def mined_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows of other labels that score almost like the positives of every hundredth embedding.
+
+    Every seventh row is given the next label first, as made-up labelling errors.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vector = hard_negatives.whole_numbers(F.col("embedding"), 256)
+    rows = embeddings(spark, sf_dir).select(F.col("vec_id").alias("id"), label.alias("label"), vector.alias("x"))
+    return hard_negatives.mine(rows, F.col("id") % 100 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first 32 whitened components of each embedding, one in a row."""
+    whitened, fit = whitening.whiten(embeddings(spark, sf_dir), ["vec_id"], "embedding", scale=64, shift=1_000_000)
+    explained = F.array(*map(F.lit, fit.explained)) if fit else F.array().cast("array<double>")
+    rows = whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.rows if fit else 0).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened", F.get(explained, "at").alias("explained"),
+        F.lit(fit.identity_error if fit else 0.0).alias("identity_error"),
+    )
