@@ -102,7 +102,7 @@ def campaign_reconciliation(marketing_performance: DataFrame, campaign: DataFram
         .agg(F.count_distinct("order_id_clean").alias("booked_orders"), money_sum(order_revenue()).alias("booked_revenue"))
     )
     names = campaign.select("campaign_id", "campaign_name")
-    ratio = lambda a, b: F.round(F.try_divide(F.col(a).cast("double"), F.col(b).cast("double")), 4).cast("decimal(18,4)")
+    ratio = lambda a, b: F.round(F.try_divide(F.col(a).cast("double"), F.col(b).cast("double")), 4).try_cast("decimal(18,4)")
     zero = lambda name, kind: F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name)
     both = credited.join(booked, "campaign_id", "full").join(names, "campaign_id", "left").select(
         "campaign_id", "campaign_name", zero("spend", "decimal(18,4)"), zero("attributed_revenue", "double"),
@@ -236,3 +236,43 @@ def late_delivery_impact(
 
     both = F.array(effects("returned", "return"), effects("supported", "support"))
     return segments.agg(both.alias("effects")).select(F.inline("effects"))
+
+
+def customer_cohorts(book: DataFrame) -> DataFrame:
+    """How many customers of each first-order month buy again in later months, and what they spend.
+
+    ``book`` holds each order once.
+    """
+    monthly = (
+        book.where("customer_id_clean IS NOT NULL AND order_dt IS NOT NULL")
+        .groupBy("customer_id_clean", F.trunc("order_dt", "month").alias("month")).agg(money_sum("revenue").alias("revenue"))
+    )
+    first = F.min("month").over(Window.partitionBy("customer_id_clean"))
+    since = F.months_between("month", "cohort").cast("int").alias("months_since")
+    months = monthly.withColumn("cohort", first).groupBy("cohort", since).agg(
+        F.count("*").alias("active_customers"), money_sum("revenue").alias("revenue")
+    )
+    # Every customer is active in the month of the first order.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    return months.withColumn("customers", size).select(
+        "cohort", "months_since", "customers", "active_customers", rate(F.col("active_customers"), F.col("customers"), 4).alias("retention"), "revenue"
+    )
+
+
+def carrier_rebalancing(order_fulfillment: DataFrame) -> DataFrame:
+    """Shipments each carrier should get at a warehouse so that the fewest arrive late.
+
+    No carrier gets more than a fifth on top of its shipments. The most punctual
+    ones are filled up in turn, which is the best plan under such limits.
+    """
+    lanes = order_fulfillment.where("carrier IS NOT NULL AND warehouse_id IS NOT NULL").groupBy("warehouse_id", "carrier").agg(
+        F.count("*").alias("shipments"), F.avg("is_late").alias("late_rate")
+    )
+    warehouse = Window.partitionBy("warehouse_id")
+    most = F.floor(F.col("shipments") * 6 / 5)
+    filled = F.sum("most").over(warehouse.orderBy(F.coalesce("late_rate", F.lit(0.0)), "carrier")) - F.col("most")
+    left = F.sum("shipments").over(warehouse) - F.col("filled")
+    planned = F.greatest(F.least("most", left), F.lit(0)).cast("long")
+    return lanes.withColumn("most", most).withColumn("filled", filled).withColumn("planned_shipments", planned).select(
+        "warehouse_id", "carrier", "shipments", "late_rate", "planned_shipments", (F.col("planned_shipments") * F.col("late_rate")).alias("expected_late")
+    )

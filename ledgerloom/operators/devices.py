@@ -24,14 +24,18 @@ _MEASURES = {
 # decimals, so a mean that is exactly a rounding tie (31.975) stays one and
 # later rounding does not depend on the order in which doubles were added.
 _SUM_TYPES = {"disconnects": "long", "crashes": "long", "temp": "decimal(38,10)"}
+#: Readings from here on, surely mistakes, don't fit and are summed as doubles (``temp_far``).
+_FAR = 1e15
 
 
 def health_sums(telemetry: DataFrame, keys: list) -> DataFrame:
     """Sums and non-NULL counts of each health measure, plus telemetry rows."""
     sums = []
     for name, source in _MEASURES.items():
-        sums.append(F.sum(F.col(source).cast(_SUM_TYPES[name])).alias(f"{name}_sum"))
+        value = F.when(F.abs(source) < _FAR, F.col(source).cast(_SUM_TYPES[name])) if name == "temp" else F.col(source).cast(_SUM_TYPES[name])
+        sums.append(F.sum(value).alias(f"{name}_sum"))
         sums.append(F.count(source).alias(f"{name}_n"))
+    sums.append(F.sum(F.when(F.abs(_MEASURES["temp"]) >= _FAR, F.col(_MEASURES["temp"]))).alias("temp_far"))
     sums.append(F.count("telemetry_id").alias("rows"))
     return telemetry.groupBy(*keys).agg(*sums)
 
@@ -71,17 +75,19 @@ def telemetry_by_type(
     for name in _MEASURES:
         agg.append(F.sum(f"{name}_sum").alias(f"{name}_sum"))
         agg.append(F.sum(f"{name}_n").alias(f"{name}_n"))
+    agg.append(F.sum("temp_far").alias("temp_far"))
     agg.append(F.sum("rows").cast("long").alias("rows"))
     return joined.groupBy(*group).agg(*agg)
 
 
 def health_means(sums: DataFrame, keys: list[str]) -> DataFrame:
     """Turn per-group sums and counts into the daily health columns."""
+    far = F.try_divide("temp_far", "temp_n")
     return sums.select(
         *keys,
         _mean("disconnects").alias("avg_disconnects"),
         _mean("crashes").alias("crash_rate"),
-        _mean("temp").alias("avg_temp_c"),
+        F.coalesce(_mean("temp") + far, _mean("temp"), far).alias("avg_temp_c"),
         F.col("rows").cast("long").alias("rows"),
     )
 

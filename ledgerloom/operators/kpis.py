@@ -136,7 +136,7 @@ def attribution_reconciliation(marketing: DataFrame, order_fulfillment: DataFram
     booked = order_fulfillment.agg(money_sum("revenue").alias("booked_revenue"))
     row = stack_single_rows(ads, booked)
     return row.select(
-        F.col("_spend").cast("decimal(18,4)").alias("spend"),
+        F.col("_spend").try_cast("decimal(18,4)").alias("spend"),
         F.col("attributed_revenue").cast("double").alias("attributed_revenue"),
         rate(F.col("attributed_revenue"), F.col("_spend"), 4).alias("roas"),
         F.col("booked_revenue").cast("double").alias("booked_revenue"),

@@ -23,19 +23,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.rates import rate
+from ledgerloom.functions.rates import money_sum_sql, rate
 
 # Rows without an order time are dropped as one group after aggregating;
 # testing an aggregate keeps the optimizer from pushing the test below the
 # projection, where it would parse every order date a second time.
-KPI_DAILY_SQL = """
+KPI_DAILY_SQL = f"""
 SELECT to_date(order_dt) AS date,
        count(DISTINCT order_id_clean) AS orders,
-       CAST(sum(CAST(revenue AS DECIMAL(38,6))) AS DOUBLE) AS revenue,
-       CAST(round(try_divide(count_if(return_flag = 1), count(*)), 4) AS DECIMAL(10,4)) AS return_rate,
-       CAST(round(try_divide(count_if(is_late = 0), count(*)), 4) AS DECIMAL(10,4)) AS on_time_rate,
-       CAST(round(avg(days_late), 2) AS DECIMAL(10,2)) AS avg_days_late
-FROM {order_fulfillment}
+       {money_sum_sql("revenue")} AS revenue,
+       TRY_CAST(round(try_divide(count_if(return_flag = 1), count(*)), 4) AS DECIMAL(10,4)) AS return_rate,
+       TRY_CAST(round(try_divide(count_if(is_late = 0), count(*)), 4) AS DECIMAL(10,4)) AS on_time_rate,
+       TRY_CAST(round(avg(days_late), 2) AS DECIMAL(10,2)) AS avg_days_late
+FROM {{order_fulfillment}}
 GROUP BY to_date(order_dt)
 HAVING bool_and(order_dt IS NOT NULL)
 """
@@ -44,25 +44,25 @@ SHIPPING_SLA_SQL = """
 SELECT coalesce(carrier, 'UNKNOWN') AS carrier,
        coalesce(warehouse_id, 'UNKNOWN') AS warehouse_id,
        count(*) AS shipments,
-       CAST(round(avg(is_late), 4) AS DECIMAL(10,4)) AS late_rate,
-       CAST(round(avg(days_late), 2) AS DECIMAL(10,2)) AS avg_days_late,
+       TRY_CAST(round(avg(is_late), 4) AS DECIMAL(10,4)) AS late_rate,
+       TRY_CAST(round(avg(days_late), 2) AS DECIMAL(10,2)) AS avg_days_late,
        count_if(is_late = 1) AS late_shipments
 FROM {order_fulfillment}
 GROUP BY coalesce(carrier, 'UNKNOWN'), coalesce(warehouse_id, 'UNKNOWN')
 """
 
-SALES_MIX_SQL = """
+SALES_MIX_SQL = f"""
 SELECT f.sales_channel_id_clean AS sales_channel_id,
        c.channel_name,
        p.product_type,
        count(DISTINCT f.order_id_clean) AS orders,
-       CAST(sum(CAST(f.revenue AS DECIMAL(38,6))) AS DOUBLE) AS revenue,
-       CAST(round(try_divide(count_if(f.return_flag = 1), count(*)), 4) AS DECIMAL(10,4)) AS return_rate,
-       CAST(round(avg(f.is_late), 4) AS DECIMAL(10,4)) AS late_rate
-FROM {order_fulfillment} f
-LEFT JOIN (SELECT sales_channel_id, channel_name FROM {sales_channel}) c
+       {money_sum_sql("f.revenue")} AS revenue,
+       TRY_CAST(round(try_divide(count_if(f.return_flag = 1), count(*)), 4) AS DECIMAL(10,4)) AS return_rate,
+       TRY_CAST(round(avg(f.is_late), 4) AS DECIMAL(10,4)) AS late_rate
+FROM {{order_fulfillment}} f
+LEFT JOIN (SELECT sales_channel_id, channel_name FROM {{sales_channel}}) c
        ON f.sales_channel_id_clean = c.sales_channel_id
-LEFT JOIN (SELECT product_id, product_type FROM {product}) p
+LEFT JOIN (SELECT product_id, product_type FROM {{product}}) p
        ON f.product_id_clean = p.product_id
 GROUP BY f.sales_channel_id_clean, c.channel_name, p.product_type
 """
@@ -83,6 +83,8 @@ _SPEND_VALUE = {
     "zero": f"coalesce(try_cast({_SPEND_TEXT} AS DECIMAL(18,4)), CAST(0 AS DECIMAL(18,4)))",
 }
 
+_ATTRIBUTED_SUM = money_sum_sql("p.attributed_revenue")
+
 _MARKETING_TEMPLATE = """
 WITH perf AS (
   SELECT campaign_id, region, impressions, clicks, conversions, attributed_revenue,
@@ -94,8 +96,8 @@ totals AS (
          sum(p.impressions) AS impressions,
          sum(p.clicks) AS clicks,
          sum(p.conversions) AS conversions,
-         CAST(sum(p.spend_value) AS DECIMAL(18,4)) AS spend,
-         CAST(sum(CAST(p.attributed_revenue AS DECIMAL(38,6))) AS DOUBLE) AS attributed_revenue
+         TRY_CAST(sum(p.spend_value) AS DECIMAL(18,4)) AS spend,
+         {attributed_sum} AS attributed_revenue
   FROM perf p
   LEFT JOIN (SELECT campaign_id, campaign_name, objective FROM {{campaign}}) c
          ON p.campaign_id = c.campaign_id
@@ -103,13 +105,13 @@ totals AS (
 )
 SELECT campaign_id, campaign_name, objective, region,
        impressions, clicks, conversions, spend, attributed_revenue,
-       CAST(round(try_divide(clicks, impressions), 4) AS DECIMAL(10,4)) AS ctr,
-       CAST(round(try_divide(conversions, clicks), 4) AS DECIMAL(10,4)) AS cvr,
-       CAST(round(try_divide(attributed_revenue, CAST(spend AS DOUBLE)), 4) AS DECIMAL(10,4)) AS roas
+       TRY_CAST(round(try_divide(clicks, impressions), 4) AS DECIMAL(10,4)) AS ctr,
+       TRY_CAST(round(try_divide(conversions, clicks), 4) AS DECIMAL(10,4)) AS cvr,
+       TRY_CAST(round(try_divide(attributed_revenue, CAST(spend AS DOUBLE)), 4) AS DECIMAL(10,4)) AS roas
 FROM totals
 """
 
-MARKETING_PERFORMANCE_SQL = _MARKETING_TEMPLATE.format(spend_value=_SPEND_VALUE["fail"])
+MARKETING_PERFORMANCE_SQL = _MARKETING_TEMPLATE.format(spend_value=_SPEND_VALUE["fail"], attributed_sum=_ATTRIBUTED_SUM)
 
 MART_FUNNEL_DAILY_SQL = """
 SELECT event_date, sales_channel_id, channel_name, product_type,
@@ -149,7 +151,7 @@ orders_by_type AS (
 SELECT c.product_type,
        CAST(c.claims AS BIGINT) AS claims,
        CAST(c.approved_claims AS BIGINT) AS approved_claims,
-       CAST(round(try_divide(c.claims * 1000, o.orders), 2) AS DECIMAL(10,2)) AS claim_rate_per_1k_orders
+       TRY_CAST(round(try_divide(c.claims * 1000, o.orders), 2) AS DECIMAL(10,2)) AS claim_rate_per_1k_orders
 FROM claims_by_type c
 LEFT JOIN orders_by_type o ON c.product_type = o.product_type
 """
@@ -159,9 +161,9 @@ WITH claim_rates AS ({WARRANTY_CLAIM_RATE_SQL})
 SELECT h.telemetry_date AS date,
        h.product_type,
        h.rows AS telemetry_rows,
-       CAST(round(h.avg_disconnects, 3) AS DECIMAL(10,3)) AS avg_disconnects,
-       CAST(round(h.crash_rate, 4) AS DECIMAL(10,4)) AS crash_rate,
-       CAST(round(h.avg_temp_c, 2) AS DECIMAL(10,2)) AS avg_temp_c,
+       TRY_CAST(round(h.avg_disconnects, 3) AS DECIMAL(10,3)) AS avg_disconnects,
+       TRY_CAST(round(h.crash_rate, 4) AS DECIMAL(10,4)) AS crash_rate,
+       TRY_CAST(round(h.avg_temp_c, 2) AS DECIMAL(10,2)) AS avg_temp_c,
        w.claims,
        w.approved_claims,
        w.claim_rate_per_1k_orders
@@ -173,7 +175,7 @@ LEFT JOIN claim_rates w ON h.product_type = w.product_type
 # left out of the mean, and a group with none of them keeps a NULL MAPE.
 FORECAST_ACCURACY_SQL = """
 SELECT month, region, product_type,
-       CAST(round(avg(CASE WHEN actual_units > 0 AND actual_units = floor(actual_units)
+       TRY_CAST(round(avg(CASE WHEN actual_units > 0 AND actual_units = floor(actual_units)
                            THEN abs(actual_units - forecast_units) / actual_units END), 4)
             AS DECIMAL(10,4)) AS mape
 FROM {forecast}
@@ -182,7 +184,7 @@ GROUP BY month, region, product_type
 
 # Shares of raw NULLs: only true NULLs count, not tokens such as "null".
 _NULL_RATES_BODY = """
-SELECT metric, CAST(round(try_divide(missing, total), 4) AS DECIMAL(10,4)) AS value
+SELECT metric, TRY_CAST(round(try_divide(missing, total), 4) AS DECIMAL(10,4)) AS value
 FROM (
   SELECT stack(2, 'web_customer_null_rate', anonymous, events,
                   'purchase_missing_order_rate', unlinked, purchases) AS (metric, missing, total)
@@ -200,7 +202,7 @@ FROM (
 # matching k order rows weighs k; an orphan, or a NULL key, weighs 1.
 _ORPHAN_RATES_BODY = """
 SELECT metric,
-       CAST(round(try_divide(orphans, weight), 4) AS DECIMAL(10,4)) AS value
+       TRY_CAST(round(try_divide(orphans, weight), 4) AS DECIMAL(10,4)) AS value
 FROM (
   SELECT 'shipments_without_orders_rate' AS metric,
          sum(CASE WHEN p.n IS NULL THEN c.n ELSE 0 END) AS orphans,
@@ -265,7 +267,7 @@ def marketing_performance(
     ``on_bad_spend`` decides what an unreadable spend value does: ``"fail"``
     stops the job naming the value, ``"zero"`` counts it as 0.
     """
-    text = _MARKETING_TEMPLATE.format(spend_value=_SPEND_VALUE[on_bad_spend])
+    text = _MARKETING_TEMPLATE.format(spend_value=_SPEND_VALUE[on_bad_spend], attributed_sum=_ATTRIBUTED_SUM)
     return run_sql(text, campaign_performance=campaign_performance, campaign=campaign)
 
 

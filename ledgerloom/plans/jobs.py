@@ -10,7 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import analyses, devices, identity, kpis, lateness, reports, silver, sketches
+from ledgerloom.functions.cleaning import clean_id
+from ledgerloom.operators import (
+    analyses, attribution, demand, devices, drivers, firmware, identity, kpis, lateness, near_ids, reports, shifts, silver,
+    sketches, survival,
+)
 from ledgerloom.plans.lineage import Lineage
 from ledgerloom.plans.refresh import load_raw, silver_of, stored
 from ledgerloom.sources.extracts import Extracts
@@ -413,3 +417,64 @@ def table_scan(spark: SparkSession, extracts_dir: str) -> DataFrame:
     wh = Warehouse(spark)
     load_raw(spark, extracts_dir, ["fact_orders"], wh=wh)
     return wh.table("raw", "fact_orders", ["order_id", "order_date", "net_unit_price"])
+
+
+def customer_cohorts(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    lin = lineage(spark, extracts_dir)
+    return analyses.customer_cohorts(analyses.order_book(lin.silver_orders, lin.raw("fact_orders").columns))
+
+
+def carrier_rebalancing(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return analyses.carrier_rebalancing(lineage(spark, extracts_dir).order_fulfillment)
+
+
+# ---- forecasts, attribution and device history ------------------------------
+
+
+def silver_updates(lin: Lineage) -> DataFrame:
+    """Silver firmware updates: cleaned device IDs and parsed times."""
+    return lin.silver("fact_firmware_updates")
+
+
+def demand_forecast(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    lin = lineage(spark, extracts_dir)
+    return demand.demand_forecast(lin.silver_orders, lin.raw("dim_product"))
+
+
+def campaign_path_credit(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    return attribution.campaign_path_credit(lineage(spark, extracts_dir).silver_web_events)
+
+
+def claim_firmware(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    lin = lineage(spark, extracts_dir)
+    return firmware.claim_firmware(lin.silver_warranty, silver_updates(lin))
+
+
+def device_health_shifts(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    lin = lineage(spark, extracts_dir)
+    return shifts.device_health_shifts(lin.silver_telemetry, silver_updates(lin), lin.silver_device, lin.raw("dim_product"))
+
+
+def health_drift(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    """Temperature drift from ``gold.device_temperature_sketches``, which this job writes first."""
+    lin = lineage(spark, extracts_dir)
+    summaries = shifts.temperature_summaries(lin.silver_telemetry, lin.silver_device, lin.raw("dim_product"))
+    return shifts.health_drift(stored(summaries, "gold", "device_temperature_sketches"))
+
+
+def revenue_change_drivers(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    lin = lineage(spark, extracts_dir)
+    book = analyses.order_book(lin.silver_orders, lin.raw("fact_orders").columns)
+    return drivers.revenue_change_drivers(book, lin.raw("dim_product"), lin.raw("dim_sales_channel"), lin.silver("dim_customer"))
+
+
+def warranty_survival(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    lin = lineage(spark, extracts_dir)
+    return survival.warranty_survival(lin.silver_device, lin.raw("dim_product"), lin.silver_warranty)
+
+
+def order_id_candidates(spark: SparkSession, extracts_dir: str) -> DataFrame:
+    lin = lineage(spark, extracts_dir)
+    tickets = lin.raw("fact_support").select(clean_id("order_id").alias("order_id_clean"))
+    children = {"fact_shipments": lin.silver_shipments, "fact_warranty_claims": lin.silver_warranty, "fact_support": tickets}
+    return near_ids.order_id_candidates(children, lin.silver_orders)

@@ -671,6 +671,40 @@ SELECT outcome, l AS late_orders, o AS on_time_orders, {_round('ls', 4)} AS late
 )
 
 
+CUSTOMER_COHORTS_REFERENCE_SQL = f"""
+WITH book AS ({ORDER_BOOK_REFERENCE_SQL}),
+dated AS (SELECT customer_id_clean AS c, CAST(date_trunc('month', order_dt) AS DATE) AS m, revenue,
+    CAST(date_trunc('month', min(order_dt) OVER (PARTITION BY customer_id_clean)) AS DATE) AS cohort
+  FROM book WHERE customer_id_clean IS NOT NULL AND order_dt IS NOT NULL),
+sizes AS (SELECT cohort, count(DISTINCT c) AS customers FROM dated GROUP BY 1)
+SELECT cohort, datediff('month', cohort, m) AS months_since, any_value(customers) AS customers,
+  count(DISTINCT c) AS active_customers, {_rate("count(DISTINCT c)", "any_value(customers)", 4)} AS retention, {_money("revenue")} AS revenue
+FROM dated JOIN sizes USING (cohort) GROUP BY 1, 2"""
+CARRIER_REBALANCING_REFERENCE_SQL = _query(
+    """SELECT warehouse_id, carrier, shipments, late_rate, planned_shipments, planned_shipments * late_rate AS expected_late
+FROM (SELECT *, CAST(greatest(0, least(most, sum(shipments) OVER (PARTITION BY warehouse_id) -
+        coalesce(sum(most) OVER (PARTITION BY warehouse_id ORDER BY late_rate, carrier ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))) AS BIGINT) AS planned_shipments
+      FROM (SELECT warehouse_id, carrier, count(*) AS shipments, avg(is_late) AS late_rate, count(*) + count(*) // 5 AS most
+            FROM order_fulfillment WHERE carrier IS NOT NULL AND warehouse_id IS NOT NULL GROUP BY 1, 2))""",
+    "order_fulfillment",
+)
+CLAIM_FIRMWARE_REFERENCE_SQL = f"""
+WITH runs AS (SELECT {_dclean('device_id')} AS device, {_pdate('update_ts')} AS start, max(to_version) AS version
+  FROM fact_firmware_updates WHERE update_status = 'success' GROUP BY 1, 2 HAVING device IS NOT NULL AND start IS NOT NULL),
+claims AS (SELECT claim_id, any_value({_dclean('device_id')}) AS device, any_value({_pdate('claim_date')}) AS made FROM fact_warranty_claims GROUP BY 1),
+spans AS (SELECT version, start, least(coalesce(lead(start) OVER (PARTITION BY device ORDER BY start), made), made) AS stop
+  FROM runs, (SELECT max(made) AS made FROM claims)),
+days AS (SELECT version, sum(greatest(datediff('microsecond', start, stop), 0)) / 86400000000 AS device_days FROM spans GROUP BY 1),
+counts AS (SELECT version, count(*) AS claims FROM claims ASOF LEFT JOIN runs ON claims.device = runs.device AND claims.made >= runs.start GROUP BY 1)
+SELECT version AS firmware_version, coalesce(claims, 0) AS claims, device_days,
+  CASE WHEN device_days > 0 THEN 1000 * claims / device_days END AS claims_per_1k_device_days
+FROM (SELECT coalesce(d.version, c.version) AS version, c.claims, d.device_days FROM days d FULL JOIN counts c ON d.version = c.version)"""
+ORDER_ID_CANDIDATES_REFERENCE_SQL = f"""
+WITH known AS (SELECT DISTINCT {_clean('order_id')} AS candidate_id FROM fact_orders),
+used AS ({" UNION ALL ".join(f"SELECT '{t}' AS source, {_clean('order_id')} AS orphan_id FROM {t}" for t in ("fact_shipments", "fact_warranty_claims", "fact_support"))}),
+orphans AS (SELECT source, orphan_id, count(*) AS child_rows FROM used ANTI JOIN known ON orphan_id = candidate_id WHERE orphan_id IS NOT NULL GROUP BY 1, 2)
+SELECT source, orphan_id, candidate_id, child_rows, count(*) OVER (PARTITION BY source, orphan_id) AS candidates
+FROM orphans JOIN known ON levenshtein(orphan_id, candidate_id) = 1"""
 REFERENCE_SQL: dict[str, str] = {
     "silver_orders": SILVER_ORDERS_REFERENCE_SQL,
     "silver_shipments": SILVER_SHIPMENTS_REFERENCE_SQL,
@@ -734,4 +768,8 @@ REFERENCE_SQL: dict[str, str] = {
     "broken_link_repair": BROKEN_LINK_REPAIR_REFERENCE_SQL,
     "stockout_risk": STOCKOUT_RISK_REFERENCE_SQL,
     "late_delivery_impact": LATE_DELIVERY_IMPACT_REFERENCE_SQL,
+    "customer_cohorts": CUSTOMER_COHORTS_REFERENCE_SQL,
+    "carrier_rebalancing": CARRIER_REBALANCING_REFERENCE_SQL,
+    "claim_firmware": CLAIM_FIRMWARE_REFERENCE_SQL,
+    "order_id_candidates": ORDER_ID_CANDIDATES_REFERENCE_SQL,
 }

@@ -6,8 +6,12 @@ All rows below are made up for these tests.
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from ledgerloom.operators import kpis, reports
 from ledgerloom.plans import jobs
 
@@ -76,3 +80,36 @@ def test_marts_keep_their_totals(spark, sf0001):
     mix_revenue = jobs.sales_mix(spark, sf0001).agg({"revenue": "sum"}).first()[0]
     total = of.agg({"revenue": "sum"}).first()[0]
     assert abs(mix_revenue - total) < 1e-6 * max(1.0, abs(total))
+
+
+@pytest.fixture(scope="module")
+def absurd(spark, scratch, sf0001):
+    """Extracts to which an absurd price, ad revenue and temperature were added."""
+    folder = f"{scratch}/absurd"
+    shutil.copytree(sf0001, folder, ignore=shutil.ignore_patterns(*[f"{t}.parquet" for t in ABSURD]))
+    for table, values in ABSURD.items():
+        df = spark.read.parquet(f"{sf0001}/{table}.parquet")
+        df.union(df.limit(1).withColumns({c: F.lit(v).cast(df.schema[c].dataType) for c, v in values.items()})).coalesce(1).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+# Made-up mistakes in otherwise ordinary rows.
+ABSURD = {
+    "fact_orders": {"net_unit_price": "1e40", "units_sold": "1", "order_id": "ORD-ABSURD", "order_date": "2024-02-03"},
+    "fact_device_telemetry": {"temp_c": "1e30", "telemetry_ts": "2024-02-03"},
+    "fact_campaign_performance": {"attributed_revenue": 1e40},
+}
+
+
+@pytest.mark.parametrize("name", [
+    "kpi_daily", "sales_mix", "device_health_daily", "product_quality", "executive_scorecard", "attribution_reconciliation",
+    "revenue_by_product_type", "quality_hotspots", "latest_kpi_days", "top_sales_segments", "marketing_performance", "campaign_reconciliation",
+])
+def test_absurd_values_do_not_stop_a_query(spark, absurd, sf0001, name):
+    got, usual = (getattr(jobs, name)(spark, folder).collect() for folder in (absurd, sf0001))
+    assert len(got) >= len(usual)
+    if name == "executive_scorecard":
+        assert got[0].revenue == pytest.approx(1e40)
+    if name == "kpi_daily":
+        other = {r.date: r.revenue for r in usual}
+        assert {r.date for r in got if r.revenue != other.get(r.date)} == {dt.date(2024, 2, 3)}

@@ -58,6 +58,13 @@ def test_csv_ingest_tokens_and_types(spark, scratch):
     assert kept.schema["units"].dataType.simpleString() == "string"
 
 
+def test_csv_column_without_values_is_double(spark, scratch):
+    path = f"{scratch}/empty-column.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("id,note,units\nF1,,5\nF2,null,7\n")
+    assert csv_ingest(spark, path).schema.simpleString() == "struct<id:string,note:double,units:bigint>"
+
+
 def test_csv_export_round_trip(spark, scratch):
     rows = [("a,b", 'say "hi"', None), ("line\nbreak", "", "x")]
     df = strings(spark, ["p", "q", "r"], rows)
