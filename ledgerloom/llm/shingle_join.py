@@ -5,17 +5,19 @@ Jaccard similarity of at least 0.75. The result is exact; the steps only save wo
 
 1. Documents with equal sets form one class, named by a hash of its set.
 2. Two sets that similar share one of their first shingles in any common order,
-   so each class is posted under that prefix of its set and met only there. The
-   most frequent shingles come last in the order, which keeps shared passages
-   out of the prefixes; the order cannot change the result.
+   so each class is posted under that prefix of its set and met only there. For the
+   smaller of two sets even fewer shingles will do. The most frequent shingles come
+   last in the order, which keeps shared passages out of the prefixes; the order
+   cannot change the result.
 3. Shingles are hashed into groups; the counts of each group make a class a
    point. Summed coordinate minima of two points bound the overlap of their
    sets, and those of two boxes bound all pairs in them, so an R-tree over the
    classes that meet under a shingle skips most pairs.
 4. Surviving pairs are verified on the full sets. Each class first tries only the
    class that it meets most often; after that, only classes that are not connected
-   yet are searched, with more partners in each round until none was left out. A
-   large group of near copies thus costs about as many checks as it has members.
+   yet are searched. A meeting that left no partner out is finished; the others are
+   searched again for more. A large group of near copies thus costs about as many
+   checks as it has members, and large meetings are dealt in blocks to many tasks.
 
 Odd input: texts without words are linked with nothing; shorter texts than five
 words count as one shingle. Repeated rows and repeated ids fall into one class.
@@ -35,7 +37,7 @@ from pyspark.sql import Window as W
 from pyspark.sql.types import BinaryType
 
 from ledgerloom.llm import textscan as ts
-from ledgerloom.llm.tables import small_or_shuffled
+from ledgerloom.llm.tables import small_or_shuffled, whole_groups
 from ledgerloom.operators.identity import connected_components
 from ledgerloom.session import cut_lineage
 
@@ -47,7 +49,9 @@ GROUPS, SUMMED = 512, 4
 #: Frequent shingles that are moved to the end of the order, at most.
 MAX_FREQUENT = 20_000
 FANOUT = 16
-#: Closest partners that a class tries under a shingle in the first round; later rounds take more until none is left out.
+#: Classes of a meeting that are compared with each other, or with another block of it, at once.
+BLOCK = 1024
+#: Closest partners that a class tries in a block in the first round; later rounds take more until none is left out.
 FIRST_PARTNERS = 4
 #: Names and ids of classes to look up (16 bytes each) that are sent to all tasks, at most.
 MAX_BROADCAST_MEMBERS = 1_000_000
@@ -151,12 +155,16 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def postings(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Each class under every shingle of the prefix that a similar set must touch."""
+    """Each class under every shingle of the prefix that a similar set must touch.
+
+    ``early`` marks the part of it that a set as large or larger must touch.
+    """
 
     def scan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         values, offsets = shingle_sets(batch.column(0), frequent)
         sizes, names = np.diff(offsets), set_names(values, offsets)
-        prefix = sizes - (NUMERATOR * sizes + DENOMINATOR - 1) // DENOMINATOR + 1
+        left_over = lambda top, bottom: sizes - (top * sizes + bottom - 1) // bottom + 1
+        prefix, early = left_over(NUMERATOR, DENOMINATOR), left_over(2 * NUMERATOR, NUMERATOR + DENOMINATOR)
         prefix[sizes == 0] = 0
         again = np.ones(len(names), bool)
         again[np.unique(names, return_index=True)[1]] = False
@@ -164,11 +172,14 @@ def postings(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         rank = np.arange(len(values)) - np.repeat(offsets[:-1], sizes)
         chosen = rank < np.repeat(prefix, sizes)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(values[chosen].view(np.int64)), pa.array(np.repeat(names, prefix)), pa.array(np.repeat(sizes, prefix))],
-            names=["shingle", "set", "size"],
+            [
+                pa.array(values[chosen].view(np.int64)), pa.array(np.repeat(names, prefix)),
+                pa.array(np.repeat(sizes, prefix).astype(np.int32)), pa.array((rank < np.repeat(early, sizes))[chosen]),
+            ],
+            names=["shingle", "set", "size", "early"],
         )
 
-    return ts.map_batches(docs, ["text"], scan, "shingle long, set long, size long")
+    return ts.map_batches(docs, ["text"], scan, "shingle long, set long, size int, early boolean")
 
 
 def meetings(posted: DataFrame) -> DataFrame:
@@ -178,13 +189,12 @@ def meetings(posted: DataFrame) -> DataFrame:
     """
     near = W.partitionBy("shingle").orderBy("size", "set")
     fits = lambda small, large: DENOMINATOR * F.col(small) >= NUMERATOR * F.col(large)
+    smaller = F.max(F.when(F.col("early"), F.col("size"))).over(near.rowsBetween(W.unboundedPreceding, -1))
     return (
-        posted.withColumns({
-            "before": F.lag("set").over(near), "smaller": F.lag("size").over(near), "larger": F.lead("size").over(near),
-        })
+        posted.withColumns({"before": F.lag("set").over(near), "smaller": smaller, "larger": F.lead("size").over(near)})
         .where("before IS NULL OR before <> set")
-        .where(fits("smaller", "size") | fits("size", "larger"))
-        .select("shingle", "set")
+        .where(fits("smaller", "size") | (F.col("early") & fits("size", "larger")))
+        .select("shingle", "set", "size")
     )
 
 
@@ -207,86 +217,90 @@ def may_be_similar(overlap: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return (NUMERATOR + DENOMINATOR) * overlap >= NUMERATOR * sizes
 
 
-def unconnected_pairs(points: np.ndarray, labels: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Pairs of points with different labels whose sets may be similar, by a packed R-tree.
+def tree(points: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+    """A packed R-tree: the order of its leaves and, for each level, boxes, least sizes and common labels (or -1)."""
+    sizes = points.sum(1)
+    order = np.lexsort((points[:, 0], labels, sizes))
+    levels = [(points[order], sizes[order], labels[order])]
+    while len(levels[-1][0]) > 1:
+        boxes, least, label = levels[-1]
+        at = np.arange(0, len(boxes), FANOUT)
+        low, high = np.minimum.reduceat(label, at), np.maximum.reduceat(label, at)
+        levels.append((np.maximum.reduceat(boxes, at), np.minimum.reduceat(least, at), np.where(low == high, low, -1)))
+    return order, levels
+
 
+def unconnected_pairs(
+    points: np.ndarray, labels: np.ndarray, most: int, split: int = 0
+) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Pairs of points with different labels whose sets may be similar, by packed R-trees.
+
+    With ``split``, only points before that row are paired with those from it on.
     Each point keeps its ``most`` closest partners; the last value tells whether any was left out.
     """
-    sizes = points.sum(1)
-    order = np.lexsort((points[:, 0], labels, sizes))
-    boxes, least, label = [points[order]], [sizes[order]], [labels[order]]
-    while len(boxes[-1]) > 1:
-        at = np.arange(0, len(boxes[-1]), FANOUT)
-        low, high = np.minimum.reduceat(label[-1], at), np.maximum.reduceat(label[-1], at)
-        mixed = np.minimum.reduceat((label[-1] >= 0).astype(int), at) == 0
-        label.append(np.where((low == high) & ~mixed, low, -1))
-        boxes.append(np.maximum.reduceat(boxes[-1], at))
-        least.append(np.minimum.reduceat(least[-1], at))
+    one, first = tree(points[:split] if split else points, labels[:split] if split else labels)
+    two, second = tree(points[split:], labels[split:]) if split else (one, first)
+    height = max(len(first), len(second))
+    level_of = lambda levels, at: levels[min(at, len(levels) - 1)]
     left, right = np.zeros(1, int), np.zeros(1, int)
-    for level in range(len(boxes) - 1, -1, -1):
+    for level in range(height - 1, -1, -1):
+        (boxes, least, label), (others, other_least, other_label) = level_of(first, level), level_of(second, level)
         overlap = np.concatenate(
-            [np.minimum(boxes[level][left[i : i + 4096]], boxes[level][right[i : i + 4096]]).sum(1) for i in range(0, len(left), 4096)]
+            [np.minimum(boxes[left[i : i + 4096]], others[right[i : i + 4096]]).sum(1) for i in range(0, len(left), 4096)]
             or [np.zeros(0, int)]
         )
-        near = may_be_similar(overlap, least[level][left] + least[level][right])
-        near &= (label[level][left] != label[level][right]) | (label[level][left] < 0)
+        near = may_be_similar(overlap, least[left] + other_least[right])
+        near &= (label[left] != other_label[right]) | (label[left] < 0)
         left, right, overlap = left[near], right[near], overlap[near]
         if level:
-            steps = np.arange(FANOUT)
-            left = np.repeat(left[:, None] * FANOUT + steps, FANOUT, axis=1).ravel()
-            right = np.tile(right[:, None] * FANOUT + steps, (1, FANOUT)).ravel()
-            inside = (left <= right) & (right < len(boxes[level - 1]))
+            # A tree that is lower than the other one waits at its root.
+            steps = [np.arange(FANOUT) if level < len(levels) else np.zeros(1, int) for levels in (first, second)]
+            left = np.repeat(left[:, None] * len(steps[0]) + steps[0], len(steps[1]), axis=1).ravel()
+            right = np.tile(right[:, None] * len(steps[1]) + steps[1], (1, len(steps[0]))).ravel()
+            inside = (left < len(level_of(first, level - 1)[0])) & (right < len(level_of(second, level - 1)[0]))
+            inside &= bool(split) | (left <= right)
             left, right = left[inside], right[inside]
     ranked = np.lexsort((-overlap, left))
     left, right = left[ranked], right[ranked]
     place = np.arange(len(left)) - np.searchsorted(left, left)
-    return order[left[place < most]], order[right[place < most]], bool((place >= most).any())
+    kept = place < most
+    return one[left[kept]], two[right[kept]] + split, not kept.all()
 
 
 def search(met: DataFrame, most: int) -> DataFrame:
-    """Candidate pairs of classes that meet under a shingle but are not connected yet."""
+    """Candidate pairs (a, b) of classes that meet under a shingle but are not connected yet.
+
+    A shingle under which partners were left out comes as ``a`` without ``b``.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        for pdf in batches:
-            last = pdf["shingle"].iloc[-1] if len(pdf) else None
-            whole = pdf["shingle"] != last
-            if whole.any():
-                yield from blocks(pd.concat([*held, pdf[whole]]))
-                held = [pdf[~whole]]
-            elif held and len(pdf) and held[0]["shingle"].iloc[0] != last:
-                yield from blocks(pd.concat(held))
-                held = [pdf]
-            else:
-                held.append(pdf)
-        if held:
-            yield from blocks(pd.concat(held))
+        for pdf in whole_groups(batches, ["shingle", "part"]):
+            yield from blocks(pdf)
 
     def blocks(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        names, shingles, labels = (rows[c].to_numpy() for c in ("set", "shingle", "label"))
+        names, shingles, parts, sides, labels = (rows[c].to_numpy() for c in ("set", "shingle", "part", "side", "label"))
         points = unpack(rows["point"], GROUPS // SUMMED)
         sizes = points.sum(1)
-        bounds = np.flatnonzero(np.r_[True, shingles[1:] != shingles[:-1], True])
+        bounds = np.flatnonzero(np.r_[True, (shingles[1:] != shingles[:-1]) | (parts[1:] != parts[:-1]), True])
         length = np.repeat(np.diff(bounds), np.diff(bounds))
-        # Blocks that fill no more than one leaf are compared side by side, all at once.
+        # Meetings that fill no more than one leaf are compared side by side, all at once.
+        small = (length <= FANOUT) & (parts == 0)
         for step in range(1, FANOUT):
-            first = np.flatnonzero((shingles[step:] == shingles[:-step]) & (labels[step:] != labels[:-step]) & (length[step:] <= FANOUT))
+            first = np.flatnonzero((shingles[step:] == shingles[:-step]) & (labels[step:] != labels[:-step]) & small[step:] & small[:-step])
             near = may_be_similar(np.minimum(points[first], points[first + step]).sum(1), sizes[first] + sizes[first + step])
-            yield pd.DataFrame({"a": names[first[near]], "b": names[first[near] + step], "cut": False})
+            yield pd.DataFrame({"a": names[first[near]], "b": names[first[near] + step]})
         for start, end in zip(bounds[:-1], bounds[1:]):
-            if end - start > FANOUT:
+            if not small[start]:
                 own = np.unique(labels[start:end], return_inverse=True)[1]
-                a, b, cut = unconnected_pairs(points[start:end], own, most)
-                yield pd.DataFrame({"a": names[start + a], "b": names[start + b], "cut": cut})
-
-    dealt = met.repartition("shingle").sortWithinPartitions("shingle")
-    return ordered(dealt.select("shingle", "set", "label", "point").mapInPandas(run, "a long, b long, cut boolean"))
+                split = int(np.searchsorted(sides[start:end], 1)) % (end - start)
+                a, b, cut = unconnected_pairs(points[start:end], own, most, split)
+                yield pd.DataFrame({"a": names[start + a], "b": names[start + b]})
+                if cut:
+                    yield pd.DataFrame({"a": shingles[start : start + 1], "b": pd.array([None], "Int64")})
 
-
-def ordered(pairs: DataFrame) -> DataFrame:
-    """Distinct pairs, the lesser class first."""
-    least, most = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return pairs.select(least, most, "cut").where("a < b").groupBy("a", "b").agg(F.max("cut").alias("cut"))
+    dealt = met.repartition("shingle", "part").sortWithinPartitions("shingle", "part", "side")
+    found = dealt.select("shingle", "part", "side", "set", "label", "point").mapInPandas(run, "a long, b long")
+    return found.select(F.when(F.col("b").isNull(), F.col("a")).otherwise(F.least("a", "b")).alias("a"), F.when(F.col("b").isNotNull(), F.greatest("a", "b")).alias("b")).where("b IS NULL OR a < b").distinct()
 
 
 def closer(pairs: DataFrame, points: DataFrame) -> DataFrame:
@@ -323,12 +337,24 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def open_meetings(met: DataFrame, labels: DataFrame, points: DataFrame) -> DataFrame:
-    """The meetings at which not all classes carry one label yet."""
+    """The meetings at which not all classes carry one label yet.
+
+    A meeting of more than BLOCK classes is dealt in parts: each block of it by
+    itself, and each two blocks, with ``side`` telling them apart.
+    """
     named = met.join(labels, met["set"] == labels["node"], "left").select(
-        "shingle", "set", F.coalesce("component", "set").alias("label")
+        "shingle", "set", "size", F.coalesce("component", "set").alias("label")
     )
-    apart = named.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    return named.join(apart.select("shingle"), "shingle").join(points.select("set", F.col("coarse").alias("point")), "set")
+    whole, sized = W.partitionBy("shingle"), W.partitionBy("shingle").orderBy("size", "set")
+    block = F.floor((F.row_number().over(sized) - 1) / BLOCK)
+    placed = named.withColumns({
+        "low": F.min("label").over(whole), "high": F.max("label").over(whole), "block": block, "last": F.floor((F.count("*").over(whole) - 1) / BLOCK),
+    }).where("low < high")
+    # Two blocks i <= j make part i * (last + 1) + j.
+    other = F.sequence(F.lit(0).cast("long"), F.col("last"))
+    part = lambda j: F.struct((F.least("block", j) * (F.col("last") + 1) + F.greatest("block", j)).alias("part"), (F.col("block") > j).cast("int").alias("side"))
+    dealt = placed.select("shingle", "set", "label", F.inline(F.transform(other, part)))
+    return dealt.join(points.select("set", F.col("coarse").alias("point")), "set")
 
 
 def grouped(docs: DataFrame) -> DataFrame:
@@ -337,37 +363,27 @@ def grouped(docs: DataFrame) -> DataFrame:
     met = cut_lineage(meetings(postings(docs, frequent_shingles(docs))))
     found = classes.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("point").alias("point"))
     found = found.join(met.select("set").distinct(), "set", "left_semi")
-    found = cut_lineage(found.withColumn("coarse", coarse("point")))
-    points, firsts = found, found.select("set", "doc_id")
-
-    # Pairs that may be similar count as connected until the first check, so one
-    # reading of the texts serves nearly all pairs that are ever checked.
-    tested = cut_lineage(closer(first_tries(met), points))
-    labels = connected_components(tested.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    most = FIRST_PARTNERS
-    pairs = cut_lineage(search(open_meetings(met, labels, points), most))
-    fresh = cut_lineage(tested.union(closer(pairs.join(tested, ["a", "b"], "left_anti"), points)))
-    needed = fresh.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    sets = cut_lineage(full_sets(docs, firsts.join(needed, "set", "left_semi")))
-    tested = fresh
-    links = cut_lineage(verified(fresh, sets))
-    labels = cut_lineage(connected_components(links))
+    points = cut_lineage(found.withColumn("coarse", coarse("point")))
+    firsts = points.select("set", "doc_id")
+
+    fresh = cut_lineage(closer(first_tries(met), points))
+    tested, sets, links, most = fresh.limit(0), None, None, FIRST_PARTNERS
     while True:
-        pairs = cut_lineage(search(open_meetings(met, labels, points), most))
-        fresh = cut_lineage(closer(pairs.join(tested, ["a", "b"], "left_anti"), points))
-        needed = fresh.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-        missing = cut_lineage(firsts.join(needed, "set", "left_semi").join(sets, "set", "left_anti"))
-        if not missing.isEmpty():
-            sets = sets.union(cut_lineage(full_sets(docs, missing)))
+        needed = firsts.join(fresh.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set", "left_semi")
+        more = cut_lineage(full_sets(docs, needed.join(sets, "set", "left_anti") if sets else needed))
+        sets = sets.union(more) if sets else more
         similar = cut_lineage(verified(fresh, sets))
+        links = links.union(similar) if links else similar
+        labels = cut_lineage(connected_components(links))
         tested = tested.union(fresh)
-        if not similar.isEmpty():
-            links = links.union(similar)
-            labels = cut_lineage(connected_components(links))
-        elif pairs.where("cut").isEmpty():
+        if met is None:
             break
-        else:
-            most *= 16
+        pairs = cut_lineage(search(open_meetings(met, labels, points), most))
+        fresh = cut_lineage(closer(pairs.where("b IS NOT NULL").join(tested, ["a", "b"], "left_anti"), points))
+        # All pairs of the other meetings are connected or in ``fresh``.
+        unfinished = pairs.where("b IS NULL").select(F.col("a").alias("shingle"))
+        met = None if unfinished.isEmpty() else cut_lineage(met.join(unfinished, "shingle", "left_semi"))
+        most *= 16
 
     labelled = classes.join(labels, classes["set"] == labels["node"], "left")
     return labelled.select("doc_id", "set", "n_shingles", F.coalesce("component", "set").alias("group"))
