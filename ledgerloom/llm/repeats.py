@@ -11,8 +11,10 @@ run of strings with one anchor. The passes are:
 
 1. Blocks are grouped by their anchors; those alone in their group hold no repeats.
 2. Groups of blocks with one and the same text repeat as a whole.
-3. Only where blocks of a group differ are their strings compared one by one, and
-   there one block stands for all equal ones.
+3. Blocks that differ are cut into pieces of ``STEP`` strings, which are grouped by
+   the bytes that all of a piece's strings share; again, those alone drop out and
+   equal ones repeat as a whole. One block stands for all equal ones.
+4. Only where pieces of a group differ are their strings compared to the last byte.
 
 Odd input: NULL texts are empty, and shorter texts than DEPTH have no repeats. Equal
 texts, repeated rows included, repeat each other from end to end.
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
@@ -35,6 +37,10 @@ from ledgerloom.session import cut_lineage
 
 DEPTH = 200
 ANCHOR = 40
+#: Strings in a piece of a block.
+STEP = 20
+#: Pieces whose strings are listed at once, to bound memory.
+SOME_PIECES = 10_000
 #: Blocks to look up (about 60 bytes each) that are sent to all tasks, at most.
 MAX_BROADCAST_BLOCKS = 400_000
 
@@ -51,7 +57,10 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def anchored_blocks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, first and last string start, anchor hash and text hash of every block."""
+    """Row, first string start, shape, anchor hash and text hash of every block.
+
+    The shape holds two distances from the first start: DEPTH times that of the last one plus that of the anchor.
+    """
     rows = np.flatnonzero(np.diff(offsets) >= DEPTH)
     if not len(rows):
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
@@ -71,81 +80,133 @@ def anchored_blocks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     first, last = starts[new], starts[np.r_[new[1:], True]]
     anchor, row = own[new], row[new]
     text = ts.range_hashes(sums, first, last + DEPTH) ^ ts.scramble((anchor - first).astype(np.uint64))
-    return row, first - offsets[row], last - offsets[row], ts.range_hashes(sums, anchor, anchor + ANCHOR), text
+    return row, first - offsets[row], (last - first) * DEPTH + anchor - first, ts.range_hashes(sums, anchor, anchor + ANCHOR), text
 
 
 def blocks(texts: DataFrame) -> DataFrame:
     """All blocks of all texts (text_key, text)."""
 
     def scan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        row, first, last, anchor, content = anchored_blocks(*ts.utf8_bytes(batch.column(1)))
+        row, first, shape, anchor, content = anchored_blocks(*ts.utf8_bytes(batch.column(1)))
         yield pa.RecordBatch.from_arrays(
             [
-                batch.column(0).take(pa.array(row)), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)),
+                batch.column(0).take(pa.array(row)), pa.array(first.astype(np.int32)), pa.array(shape.astype(np.int32)),
                 pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)),
             ],
-            names=["text_key", "first", "last", "anchor", "content"],
+            names=["text_key", "first", "shape", "anchor", "content"],
         )
 
-    return ts.map_batches(texts, ["text_key", "text"], scan, "text_key long, first int, last int, anchor long, content long")
+    return ts.map_batches(texts, ["text_key", "text"], scan, "text_key long, first int, shape int, anchor long, content long")
 
 
-def strings(texts: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Hashes of all strings in the ``chosen`` blocks (text_key, parts of first, last, anchor, content, copies)."""
+def listed(texts: DataFrame, chosen: DataFrame, fields: list[str]) -> DataFrame:
+    """``fields`` of the rows chosen from each text as a list, ``parts``, beside the text."""
+    lists = chosen.groupBy("text_key").agg(F.collect_list(F.struct(*fields)).alias("parts"))
+    return texts.join(small_or_shuffled(cut_lineage(lists), MAX_BROADCAST_BLOCKS, "parts"), "text_key")
+
+
+def opened(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Prefix hashes of a batch with ``parts`` and ``text``, each part's row offset, and the parts' fields."""
+    data, offsets = ts.utf8_bytes(batch.column("text"))
+    parts = batch.column("parts")
+    fields = parts.flatten()
+    base = np.repeat(offsets[:-1], parts.value_lengths().to_numpy())
+    return ts.prefix_hashes(data), base, [fields.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(fields.type.num_fields)]
+
+
+def expanded(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of ``counts`` items: the entry it belongs to and its number there."""
+    entry = np.repeat(np.arange(len(counts)), counts)
+    return entry, np.arange(len(entry)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def pieces(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``chosen`` blocks (text_key, first, shape, anchor, content, copies) in pieces.
+
+    Cuts lie at multiples of STEP from the anchor, so equal strings fall into like
+    pieces. ``window`` is a hash of the bytes that all strings of a piece share,
+    ``span`` one of all its bytes; ``low`` and ``high`` number its strings in the block.
+    """
 
     def scan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        data, offsets = ts.utf8_bytes(batch.column(1))
-        sums = ts.prefix_hashes(data)
-        parts = batch.column(0)
-        fields = parts.flatten()
-        base = np.repeat(offsets[:-1], parts.value_lengths().to_numpy())
-        first, last, anchor, content, copies = (fields.field(i).to_numpy(zero_copy_only=False) for i in range(5))
-        sizes = last.astype(np.int64) - first + 1
-        block = np.repeat(np.arange(len(first)), sizes)
-        shift = np.arange(len(block)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        at = base[block] + first[block] + shift
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(ts.range_hashes(sums, at, at + DEPTH).view(np.int64)), pa.array(anchor[block]),
-                pa.array(content[block]), pa.array(shift), pa.array(copies[block]),
-            ],
-            names=["string", "anchor", "content", "shift", "copies"],
-        )
+        sums, base, (first, shape, anchor, content, copies) = opened(batch)
+        last, lead = shape // DEPTH, shape % DEPTH
+        furthest = lead // STEP
+        block, number = expanded(furthest - (lead - last) // STEP + 1)
+        at = (furthest[block] - number) * STEP
+        lead, last, start = lead[block], last[block], base[block] + first[block]
+        low, high = np.maximum(lead - at - STEP + 1, 0), np.minimum(lead - at, last)
+        window = start + lead - at
+        key = ts.range_hashes(sums, window, window + DEPTH - STEP + 1) ^ ts.scramble(at.astype(np.uint64) + np.uint64(1))
+        span = ts.range_hashes(sums, start + low, start + high + DEPTH) ^ ts.scramble((lead - low).astype(np.uint64))
+        columns = [key.view(np.int64), span.view(np.int64), anchor[block], content[block], copies[block], low, high, first[block]]
+        owner = np.repeat(np.arange(batch.num_rows), batch.column("parts").value_lengths().to_numpy())
+        keys = batch.column("text_key").take(pa.array(owner[block]))
+        names = ["window", "span", "anchor", "content", "copies", "low", "high", "first", "text_key"]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns), keys], names=names)
+
+    rows = listed(texts, chosen, ["first", "shape", "anchor", "content", "copies"])
+    return ts.map_batches(rows, ["text_key", "parts", "text"], scan, "window long, span long, anchor long, content long, copies long, low long, high long, first long, text_key long")
 
-    lists = chosen.groupBy("text_key").agg(F.collect_list(F.struct("first", "last", "anchor", "content", "copies")).alias("parts"))
 
-    joined = texts.join(small_or_shuffled(cut_lineage(lists), MAX_BROADCAST_BLOCKS, "parts"), "text_key")
-    return ts.map_batches(joined, ["parts", "text"], scan, "string long, anchor long, content long, shift long, copies long")
+def strings(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Hashes of all strings in the ``chosen`` pieces, numbered by ``shift`` within their block."""
+
+    def scan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sums, base, (first, low, high, anchor, content, copies) = opened(batch)
+        for start in range(0, len(first), SOME_PIECES):
+            piece, number = expanded((high - low + 1)[start : start + SOME_PIECES])
+            piece += start
+            shift = low[piece] + number
+            at = base[piece] + first[piece] + shift
+            hashes = ts.range_hashes(sums, at, at + DEPTH).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in (hashes, anchor[piece], content[piece], shift, copies[piece])], names=["string", "anchor", "content", "shift", "copies"]
+            )
+
+    rows = listed(texts, chosen, ["first", "low", "high", "anchor", "content", "copies"])
+    return ts.map_batches(rows, ["parts", "text"], scan, "string long, anchor long, content long, shift long, copies long")
+
+
+def met_again(rows: DataFrame, key: str, content: str, copies: Column) -> DataFrame:
+    """Rows whose ``key`` occurs more than once, and whether their contents are ``mixed``.
+
+    The counts are stored first: joined to a stored table, rows of a very common key
+    can be split over several tasks.
+    """
+    groups = rows.groupBy(key).agg(F.sum(copies).alias("n"), F.min(content).alias("least"), F.max(content).alias("most")).where("n > 1")
+    return rows.join(cut_lineage(groups.select(key, (F.col("least") < F.col("most")).alias("mixed"))), key)
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """For each text with repeats: text_key and ``spans``, the (start, end) of repeated strings' runs."""
-    all_blocks = blocks(texts)
-    groups = all_blocks.groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("low"), F.max("content").alias("high"))
-    groups = groups.where("n > 1").select("anchor", (F.col("low") < F.col("high")).alias("mixed"))
-    met = cut_lineage(all_blocks.join(groups, "anchor"))
+    met = cut_lineage(met_again(blocks(texts), "anchor", "content", F.lit(1)))
     # A text that occurs in several rows has met itself; which row it is no longer matters.
     mixed = met.where("mixed").groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("text_key", "first", "last")).alias("one")
+        F.count("*").alias("copies"), F.min(F.struct("text_key", "first", "shape")).alias("one")
     )
-    mixed = cut_lineage(mixed.select("anchor", "content", "copies", "one.text_key", "one.first", "one.last"))
+    mixed = cut_lineage(mixed.select("anchor", "content", "copies", "one.text_key", "one.first", "one.shape"))
+    cut = cut_lineage(met_again(cut_lineage(pieces(texts, mixed)), "window", "span", F.col("copies")))
     same = W.partitionBy("string")
     found = (
-        strings(texts, mixed)
+        strings(texts, cut.where("mixed"))
         .withColumn("again", (F.min("content").over(same) < F.max("content").over(same)) | (F.col("copies") > 1))
         .where("again")
         .groupBy("anchor", "content").agg(F.array_sort(F.collect_set("shift")).alias("shifts"))
     )
     # Strings that start side by side cover one run of bytes.
-    runs = found.select("anchor", "content", F.arrays_zip(
+    runs = found.select("anchor", "content", F.inline(F.arrays_zip(
         F.array_except("shifts", F.transform("shifts", lambda s: s + 1)).alias("low"),
         F.array_except("shifts", F.transform("shifts", lambda s: s - 1)).alias("high"),
-    ).alias("runs"))
+    )).alias("low", "high"))
+    runs = runs.union(cut.where("NOT mixed").select("anchor", "content", "low", "high"))
+    runs = cut_lineage(runs.groupBy("anchor", "content").agg(F.collect_list(F.struct("low", "high")).alias("runs")))
     partly = met.where("mixed").join(runs, ["anchor", "content"]).select(
         "text_key", F.explode(F.transform("runs", lambda r: F.struct((F.col("first") + r["low"]).alias("start"), (F.col("first") + r["high"] + DEPTH).alias("end")))).alias("span")
     )
+    last = F.col("first") + F.floor(F.col("shape") / DEPTH)
     wholly = met.where("NOT mixed").select(
-        "text_key", F.struct(F.col("first").cast("long").alias("start"), (F.col("last") + DEPTH).cast("long").alias("end")).alias("span")
+        "text_key", F.struct(F.col("first").cast("long").alias("start"), (last + DEPTH).cast("long").alias("end")).alias("span")
     )
     return wholly.union(partly).groupBy("text_key").agg(F.array_sort(F.collect_set("span")).alias("spans"))
 

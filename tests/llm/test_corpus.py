@@ -63,15 +63,23 @@ def test_similar_documents_match_all_pairs(docs, texts):
     assert kept.count() == len({g for g, s in zip(group, sets) if s}) + sum(not s for s in sets)
 
 
-def test_repeated_strings_match_a_count_of_all(docs, texts):
-    data = [(i, (t or "").encode()) for i, t in texts]
+def without_repeats(text: bytes, seen: Counter) -> tuple[int, int, bytes]:
+    """Removed bytes, removed runs and what is left, by marking each repeated string."""
+    covered = {p for s in range(len(text) - 199) if seen[text[s : s + 200]] > 1 for p in range(s, s + 200)}
+    return len(covered), sum(p - 1 not in covered for p in covered), bytes(b for p, b in enumerate(text) if p not in covered)
+
+
+def test_repeated_strings_match_a_count_of_all(spark, texts):
+    # Passages of all lengths around the limit, in changing surroundings.
+    pick, source = random.Random(8), prose(77, 400)
+    cuts = [(start, start + pick.choice([190, 199, 200, 201, 215, 240, 330])) for start in (pick.randint(0, 900) for _ in range(40))]
+    shared = [(200 + i, prose(300 + i, pick.randint(0, 30)) + source[a:b] + prose(400 + i, pick.randint(0, 30))) for i, (a, b) in enumerate(cuts)]
+    rows = [*texts, *shared]
+    data = [(i, (t or "").encode()) for i, t in rows]
     seen = Counter(t[i : i + 200] for _, t in data for i in range(len(t) - 199))
-    want = Counter()
-    for i, text in data:
-        covered = {p for s in range(len(text) - 199) if seen[text[s : s + 200]] > 1 for p in range(s, s + 200)}
-        want[(i, len(text), len(covered), bytes(b for p, b in enumerate(text) if p not in covered))] += 1
-    got = repeats.remove_repeats(docs, keep_text=True).collect()
-    assert Counter((r.doc_id, r.n_bytes, r.n_removed, bytes(r.kept)) for r in got) == want
+    want = Counter((i, len(t), *without_repeats(t, seen)) for i, t in data)
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), keep_text=True).collect()
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == want
 
 
 def test_token_counts_match_the_library():
