@@ -35,7 +35,7 @@ from ledgerloom.session import cut_lineage
 #: A document is read this many times at most.
 READINGS = 3
 #: Documents of a pattern in one hash range, on average.
-RANGE_ROWS = 20_000
+RANGE_ROWS = 2_000
 
 
 def word_count(text: Column) -> Column:
