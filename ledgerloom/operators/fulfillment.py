@@ -86,10 +86,11 @@ def _attach_summary(orders: DataFrame, rollup: DataFrame, width: int) -> DataFra
     over ``width`` join keys; the one summary of ID-less shipments is repeated
     under each of them.
     """
-    summaries = rollup.select(F.explode(all_keys("order_id_clean", width)).alias("_summary_key"), *_SUMMARY_COLUMNS)
+    columns = [c for c in _SUMMARY_COLUMNS if c in rollup.columns]
+    summaries = rollup.select(F.explode(all_keys("order_id_clean", width)).alias("_summary_key"), *columns)
     keyed = orders.withColumn("_join_key", spread_key(orders, "order_id_clean", width))
     joined = keyed.join(summaries, keyed["_join_key"] == summaries["_summary_key"], "left")
-    return joined.select(*orders.columns, *_SUMMARY_COLUMNS)
+    return joined.select(*orders.columns, *columns)
 
 
 def order_fulfillment(orders: DataFrame, rollup: DataFrame) -> DataFrame:
@@ -100,6 +101,8 @@ def order_fulfillment(orders: DataFrame, rollup: DataFrame) -> DataFrame:
     summary columns and count as on time (``is_late`` 0). ``revenue`` is
     units x net unit price with NULL as 0; returns are not deducted.
 
+    A rollup needs both dates; other columns that it lacks are missing in the result too.
+
     The rollup has one row per key, so this is a many-to-one join. ID-less
     orders are spread over several join keys (see ``_attach_summary``); any
     other hot key is split across tasks by adaptive skew-join handling.

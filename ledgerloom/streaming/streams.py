@@ -4,8 +4,8 @@ Each job consumes its raw extracts as file streams (Structured Streaming,
 ``availableNow`` trigger: process what has arrived, then stop) and keeps a
 small state in the warehouse. Rows that arrive late for their day are
 added to that day: no watermark drops them, and the state stays small
-because it is keyed by day and segment (or by order for the shipment
-summary). The published result is computed from the state tables when it
+because it is keyed by day and segment. What is kept for each order lies in
+the state store (``streaming/orders.py``). The published result is computed from the state tables when it
 is read, so once everything has been consumed it equals the batch job over
 the whole tables.
 """
@@ -23,6 +23,7 @@ from ledgerloom.streaming.common import (
     write_batches,
     written_batches,
 )
+from ledgerloom.streaming.orders import keyed_state, order_states
 
 
 def _maintain(spark: SparkSession, job: str, source: str, aggregate: DataFrame) -> DataFrame:
@@ -71,20 +72,6 @@ def telemetry_health_stream(spark: SparkSession, extracts_dir: str) -> DataFrame
     return devices.health_means(sums, ["telemetry_date", "product_type"])
 
 
-def _shipment_rollup_state(spark: SparkSession, extracts_dir: str) -> DataFrame:
-    """Shipment summary per order, maintained as shipments arrive.
-
-    The stored-order key comes from each file's name and row position, so
-    "last recorded carrier" means the same as in the batch rollup.
-    """
-    src = Extracts(spark, extracts_dir)
-    raw = read_extract_stream(spark, extracts_dir, "fact_shipments").withColumn(
-        "_order", fulfillment.stored_order()
-    )
-    rollup = fulfillment.shipment_rollup(silver.silver_shipments(raw), F.col("_order"))
-    return _maintain(spark, "shipment_rollup", src.path("fact_shipments"), rollup)
-
-
 def _appended(spark: SparkSession, job: str, source: str, rows: DataFrame) -> DataFrame:
     """Append the ``rows`` that have arrived and return everything appended so far."""
     target = stream_target(spark, job, source)
@@ -95,27 +82,22 @@ def _appended(spark: SparkSession, job: str, source: str, rows: DataFrame) -> Da
 def kpi_daily_stream(spark: SparkSession, extracts_dir: str) -> DataFrame:
     """Daily order KPIs kept current as orders and shipments arrive.
 
-    Shipments maintain the per-order shipment summary; order rows are
+    Delivery dates come from the kept state of each order; order rows are
     appended as they come. The KPI mart joins the two when read, so a
     shipment that arrives before its order is counted once the order lands.
     """
-    rollup = _shipment_rollup_state(spark, extracts_dir)
+    known = order_states(spark, extracts_dir).where("shipment_rows > 0").select("order_id_clean", "promised_dt", "actual_dt")
     orders = silver.silver_orders(read_extract_stream(spark, extracts_dir, "fact_orders"))
     source = Extracts(spark, extracts_dir).path("fact_orders")
     order_rows = _appended(spark, "order_rows", source, orders)
-    return marts.kpi_daily(fulfillment.order_fulfillment(order_rows, rollup))
-
-
-def _key_counts(spark: SparkSession, extracts_dir: str, name: str, cleaned: DataFrame) -> DataFrame:
-    counts = cleaned.groupBy("order_id_clean").agg(F.count(F.lit(1)).alias("n"))
-    return _maintain(spark, f"key_counts_{name}", Extracts(spark, extracts_dir).path(name), counts)
+    return marts.kpi_daily(fulfillment.order_fulfillment(order_rows, known))
 
 
 def data_health_stream(spark: SparkSession, extracts_dir: str) -> DataFrame:
     """The four data-health metrics, kept current as all four facts arrive.
 
-    Streaming state is tiny: global event counters plus row counts per
-    cleaned order ID for orders, shipments and claims. Orphan shares are
+    The state is small: global event counters, the state of each order, and
+    claims per cleaned order ID. Orphan shares are
     computed from those counts when read, so a child row stops being an
     orphan as soon as its order has arrived.
     """
@@ -135,10 +117,14 @@ def data_health_stream(spark: SparkSession, extracts_dir: str) -> DataFrame:
         ),
     )
 
-    def stream(name: str) -> DataFrame:
-        return silver.to_silver(name, read_extract_stream(spark, extracts_dir, name))
-
-    ship = _key_counts(spark, extracts_dir, "fact_shipments", stream("fact_shipments"))
-    claim = _key_counts(spark, extracts_dir, "fact_warranty_claims", stream("fact_warranty_claims"))
-    orders = _key_counts(spark, extracts_dir, "fact_orders", stream("fact_orders"))
-    return marts.data_health_from_counts(event_counts, ship, claim, orders)
+    claims = silver.silver_warranty(read_extract_stream(spark, extracts_dir, "fact_warranty_claims"))
+    claim = keyed_state(
+        spark,
+        "claims_of_orders",
+        src.path("fact_warranty_claims"),
+        claims.groupBy("order_id_clean").agg(F.count(F.lit(1))),
+        "struct<n:bigint>",
+    )
+    states = order_states(spark, extracts_dir)
+    rows = lambda count: states.where(F.col(count) > 0).select("order_id_clean", F.col(count).alias("n"))
+    return marts.data_health_from_counts(event_counts, rows("shipment_rows"), claim, rows("order_rows"))

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from ledgerloom.operators import lateness
 from ledgerloom.plans import jobs
-from ledgerloom.streaming import arrivals, streams
+from ledgerloom.streaming import arrivals, orders, streams
 from ledgerloom.streaming.common import stream_target
 
 
@@ -72,6 +72,49 @@ def test_kpi_and_health_streams_equal_batch(spark, sf0001):
     assert _rows(streams.data_health_stream(spark, sf0001)) == _rows(jobs.data_health(spark, sf0001))
 
 
+def _states_row_by_row(spark, folder):
+    """The state of every order, summed up in plain Python from the silver rows."""
+    found = {}
+    for table in ("orders", "shipments"):
+        for row in getattr(jobs, f"silver_{table}")(spark, folder).toLocalIterator():
+            if row.order_id_clean is None:
+                continue
+            state = found.setdefault(row.order_id_clean, {"orders": 0, "shipments": 0, "revenue": 0.0, "returned": 0, "order": [], "promised": [], "actual": []})
+            state[table] += 1
+            if table == "orders":
+                state["order"].append(row.order_dt)
+                state["revenue"] += (row.units_sold_num or 0) * (row.net_unit_price_num or 0)
+                state["returned"] |= int(row.return_flag == 1)
+            else:
+                state["promised"].append(row.promised_dt)
+                state["actual"].append(row.actual_dt)
+    out = []
+    for key, s in found.items():
+        known = {name: [d for d in s[name] if d] for name in ("order", "promised", "actual")}
+        first, promised, actual = min(known["order"], default=None), max(known["promised"], default=None), max(known["actual"], default=None)
+        late = int(bool(promised and actual and actual > promised))
+        out.append((key, s["orders"], s["shipments"], first, round(s["revenue"], 4), promised, actual, s["returned"], late))
+    return sorted(out)
+
+
+def test_order_states_do_not_depend_on_batches_or_arrival(spark, sf0001, scratch):
+    folder = tempfile.mkdtemp(prefix="extracts-", dir=scratch)
+    rows = {name: spark.read.parquet(f"{sf0001}/{name}.parquet").toArrow() for name in ("fact_orders", "fact_shipments")}
+    for name in rows:
+        os.mkdir(f"{folder}/{name}.parquet")
+    half = {name: table.num_rows // 2 for name, table in rows.items()}
+    # All shipments but few of their orders come first, then the other orders.
+    pq.write_table(rows["fact_orders"].slice(0, 10), f"{folder}/fact_orders.parquet/a.parquet")
+    pq.write_table(rows["fact_shipments"].slice(half["fact_shipments"]), f"{folder}/fact_shipments.parquet/a.parquet")
+    rounded = lambda df: sorted(tuple(round(v, 4) if isinstance(v, float) else v for v in r) for r in df.collect())
+    assert rounded(orders.order_state_log(spark, folder)) == _states_row_by_row(spark, folder)
+    pq.write_table(rows["fact_orders"].slice(10), f"{folder}/fact_orders.parquet/b.parquet")
+    pq.write_table(rows["fact_shipments"].slice(0, half["fact_shipments"]), f"{folder}/fact_shipments.parquet/b.parquet")
+    for _ in range(2):
+        # A later session takes in the new files once, and then nothing.
+        assert rounded(orders.order_state_log(spark.newSession(), folder)) == _states_row_by_row(spark, folder)
+
+
 def _planted_orders(spark):
     """Made-up shipped orders: carrier "Slow" and short promised lead times run late."""
     import datetime as dt
