@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.cleaning import clean_id, parse_timestamp, strip_edges
 from ledgerloom.functions.rates import count_where, money_sum, rate, rounded
 from ledgerloom.operators.fulfillment import order_revenue, stored_order
+from ledgerloom.session import cut_lineage
 
 BOOK_COLUMNS = (
     "customer_id_clean", "product_id_clean", "sales_channel_id_clean", "order_dt",
@@ -136,8 +137,11 @@ def forecast_version_accuracy(forecast: DataFrame) -> DataFrame:
 
 
 def _recovered(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """Rows whose repaired ID is known and whose faulty one is not."""
-    ids = known.where("id IS NOT NULL").distinct()
+    """Rows whose repaired ID is known and whose faulty one is not.
+
+    The known IDs are stored first, so that adaptive execution can split a hot ID.
+    """
+    ids = cut_lineage(known.where("id IS NOT NULL").distinct())
     return rows.join(ids, rows["repaired_id"] == ids["id"], "left_semi").join(ids, rows["faulty_id"] == ids["id"], "left_anti")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.spread import spread_key, spread_width
 
 from ledgerloom.functions.rates import rate
+from ledgerloom.session import cut_lineage
 
 # Silver quality flags per raw table name, in report order.
 QUALITY_FLAGS: dict[str, list[str]] = {
@@ -73,10 +74,11 @@ def orphan_rows(
     all listed. Rows without an ID are orphans by definition; instead of all
     hashing to one partition they get one of several keys starting with a
     space, which no cleaned ID can, so they match nothing and spread across
-    tasks. Other hot keys are split by adaptive skew-join handling.
+    tasks. The order IDs are stored first: next to a stored table, adaptive
+    execution can split any other hot key.
     """
     keys = orders.select("order_id_clean").where(F.col("order_id_clean").isNotNull()).distinct()
-    keys = keys.withColumnRenamed("order_id_clean", "_parent_key")
+    keys = cut_lineage(keys.withColumnRenamed("order_id_clean", "_parent_key"))
     width = spread_width(child.sparkSession)
     spread = child.withColumn("_join_key", spread_key(child, "order_id_clean", width))
     lonely = spread.join(keys, spread["_join_key"] == keys["_parent_key"], "left_anti")
