@@ -139,9 +139,10 @@ def forecast_version_accuracy(forecast: DataFrame) -> DataFrame:
 def _recovered(rows: DataFrame, known: DataFrame) -> DataFrame:
     """Rows whose repaired ID is known and whose faulty one is not.
 
-    The known IDs are stored first, so that adaptive execution can split a hot ID.
+    The known IDs are stored first, so that adaptive execution can split a hot ID. A stored
+    table keeps the planner's first guess of its size, often far too low to send it to all tasks.
     """
-    ids = cut_lineage(known.where("id IS NOT NULL").distinct())
+    ids = cut_lineage(known.where("id IS NOT NULL").distinct()).hint("merge")
     return rows.join(ids, rows["repaired_id"] == ids["id"], "left_semi").join(ids, rows["faulty_id"] == ids["id"], "left_anti")
 
 

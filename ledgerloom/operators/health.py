@@ -75,10 +75,11 @@ def orphan_rows(
     hashing to one partition they get one of several keys starting with a
     space, which no cleaned ID can, so they match nothing and spread across
     tasks. The order IDs are stored first: next to a stored table, adaptive
-    execution can split any other hot key.
+    execution can split any other hot key. They grow with the orders, so they are never
+    sent whole to every task.
     """
     keys = orders.select("order_id_clean").where(F.col("order_id_clean").isNotNull()).distinct()
-    keys = cut_lineage(keys.withColumnRenamed("order_id_clean", "_parent_key"))
+    keys = cut_lineage(keys.withColumnRenamed("order_id_clean", "_parent_key")).hint("merge")
     width = spread_width(child.sparkSession)
     spread = child.withColumn("_join_key", spread_key(child, "order_id_clean", width))
     lonely = spread.join(keys, spread["_join_key"] == keys["_parent_key"], "left_anti")
