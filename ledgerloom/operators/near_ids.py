@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.session import cut_lineage
+
 
 def spellings(text: Column) -> Column:
     """The text itself and each text that lacks one of its characters.
@@ -21,6 +23,9 @@ def order_id_candidates(children: dict[str, DataFrame], orders: DataFrame) -> Da
 
     ``children`` maps a source's name to rows with ``order_id_clean``. IDs meet under
     a common spelling and are then compared, so no pair of unlike IDs is formed.
+
+    An ID has about a dozen spellings, which the planner's size estimates leave out. Both
+    sides are therefore dealt to tasks by spelling, whatever size they seem to have.
     """
     known = orders.where("order_id_clean IS NOT NULL").select(F.col("order_id_clean").alias("candidate_id")).distinct()
     counted = [
@@ -30,11 +35,13 @@ def order_id_candidates(children: dict[str, DataFrame], orders: DataFrame) -> Da
     used = counted[0]
     for more in counted[1:]:
         used = used.union(more)
-    orphans = used.join(known, F.col("orphan_id") == F.col("candidate_id"), "left_anti")
-    spelt = lambda ids, column: ids.select(column, F.explode(spellings(F.col(column))).alias("spelling"))
-    near = (
-        spelt(orphans.select("orphan_id").distinct(), "orphan_id").join(spelt(known, "candidate_id"), "spelling")
+    known = cut_lineage(known)
+    orphans = cut_lineage(used.join(known.hint("merge"), F.col("orphan_id") == F.col("candidate_id"), "left_anti"))
+    # Hashes are shorter than the spellings; IDs that only share a hash fail the comparison.
+    spelt = lambda ids, column: ids.select(column, F.explode(F.transform(spellings(F.col(column)), lambda s: F.xxhash64(s))).alias("spelling"))
+    near = cut_lineage(
+        spelt(orphans.select("orphan_id").distinct(), "orphan_id").join(spelt(known, "candidate_id").hint("merge"), "spelling")
         .where(F.levenshtein("orphan_id", "candidate_id") == 1).select("orphan_id", "candidate_id").distinct()
     )
     number = near.groupBy("orphan_id").agg(F.count("*").alias("candidates"))
-    return orphans.join(near.join(number, "orphan_id"), "orphan_id").select("source", "orphan_id", "candidate_id", "child_rows", "candidates")
+    return orphans.hint("merge").join(near.join(number, "orphan_id"), "orphan_id").select("source", "orphan_id", "candidate_id", "child_rows", "candidates")

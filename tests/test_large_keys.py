@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import analyses, health
+from ledgerloom.operators import analyses, health, near_ids
 
 
 @pytest.fixture
@@ -20,6 +20,12 @@ def ids(session, number: int, prefix: str, column: str = "order_id_clean"):
     return session.range(number).select(F.concat(F.lit(prefix), F.format_string("%06d", "id")).alias(column))
 
 
+def test_order_id_candidates_of_many_orders(session):
+    used = session.createDataFrame([("ORD000007",), ("ORD-000008",), ("other",)], "order_id_clean string")
+    found = near_ids.order_id_candidates({"fact_shipments": used}, ids(session, 200_000, "ORD-")).collect()
+    assert [tuple(r) for r in found] == [("fact_shipments", "ORD000007", "ORD-000007", 1, 1)]
+
+
 def test_links_to_many_orders_and_customers_are_repaired(session):
     shipments = ids(session, 100, "ORD").withColumn("shipment_id", F.lit("s"))
     warranty = ids(session, 10, "OR-").withColumn("claim_id", F.lit("c"))
