@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.timeline import latest_known
+from ledgerloom.session import cut_lineage
 
 #: Steps of a path that are no campaign. Cleaned campaign IDs never start with a space.
 START, SALE, NO_SALE = " start", " sale", " no sale"
@@ -32,6 +33,8 @@ def path_steps(events: DataFrame) -> DataFrame:
         .withColumn("steps", F.concat("campaigns", F.when(F.col("bought"), F.array(F.lit(SALE))).otherwise(F.array().cast("array<string>"))))
         .select("kind", "id", "at", "steps", F.element_at("steps", -1).alias("last"))
     )
+    # Several steps below read the moments; stored, the events are parsed and grouped once.
+    moments = cut_lineage(moments)
     known = latest_known(moments, ["kind", "id"], F.trunc("at", "month"), "at", "last", own=False)
     before = F.when(F.col("known") == SALE, START).otherwise(F.coalesce("known", F.lit(START)))
     pairs = F.zip_with(F.concat(F.array(before), "steps"), "steps", lambda a, b: F.struct(a.alias("step"), b.alias("next_step")))

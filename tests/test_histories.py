@@ -326,3 +326,22 @@ def test_revenue_drivers_name_the_planted_segment(spark, scratch):
                     sums[tuple(v if i in chosen else None for i, v in enumerate(values))][now] += row[4]
     want = sorted(((-abs(round(n - b * total[1] / total[0], 2)), 5 - k.count(None), [(v is not None, v or "") for v in k], k, b, n) for k, (b, n) in sums.items()))[:20]
     assert [tuple(r)[:7] for r in got] == [(*w[3], pytest.approx(w[4]), pytest.approx(w[5])) for w in want]
+
+
+def test_campaign_path_credit_reads_the_events_once(spark):
+    from ledgerloom.operators.attribution import campaign_path_credit
+
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for pdf in batches:
+            read.add(len(pdf))
+            yield pdf
+
+    events = spark.range(100).selectExpr(
+        "concat('CUS-', id % 10) AS customer_id_clean", "'S' AS session_id_clean", "timestamp'2024-01-01' + make_dt_interval(id) AS event_ts_dt",
+        "concat('CAM-', id % 3) AS campaign_id_clean", "if(id % 7 = 0, 'purchase', 'view') AS event_type",
+    )
+    credit = campaign_path_credit(events.mapInPandas(count, events.schema)).collect()
+    assert sum(r.last_touch_sales for r in credit) == 15
+    assert read.value == 100
