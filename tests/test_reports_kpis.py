@@ -6,6 +6,7 @@ All rows below are made up for these tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
 import shutil
 from decimal import Decimal
 
@@ -87,6 +88,7 @@ def absurd(spark, scratch, sf0001):
     """Extracts to which an absurd price, ad revenue and temperature were added."""
     folder = f"{scratch}/absurd"
     shutil.copytree(sf0001, folder, ignore=shutil.ignore_patterns(*[f"{t}.parquet" for t in ABSURD]))
+    os.chmod(folder, 0o755)  # The copy of a read-only folder is read-only too.
     for table, values in ABSURD.items():
         df = spark.read.parquet(f"{sf0001}/{table}.parquet")
         df.union(df.limit(1).withColumns({c: F.lit(v).cast(df.schema[c].dataType) for c, v in values.items()})).coalesce(1).write.parquet(f"{folder}/{table}.parquet")
