@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from ledgerloom.llm import credentials, decontamination, packing, passages, quality, repeats, sharding, shingle_join, token_counts, tokens
+from ledgerloom.llm import credentials, decontamination, packing, passages, quality, repeats, sharding, shingle_join, tables, token_counts, tokens
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -82,6 +82,19 @@ def test_repeated_strings_match_a_count_of_all(spark, texts):
     assert Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == want
 
 
+def test_only_texts_with_chosen_blocks_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MAX_BROADCAST_BLOCKS", 0)
+    rows = spark.range(-2000, 2000).selectExpr("id * 7919 AS text_key", "repeat('text ', 50) AS text")
+    chosen = spark.range(-5, 5).selectExpr("id * 7919 AS text_key", "0 AS first")
+    marks = tables.key_marks(chosen, "text_key")
+    kept, dropped = (tables.marked(rows, marks, "text_key", wanted) for wanted in (True, False))
+    assert kept.count() + dropped.count() == 4000 and kept.count() < 20
+    assert kept.join(chosen, "text_key").count() == 10
+    joined = repeats.listed(rows, chosen, ["first"])
+    assert joined.count() == 10
+    assert "LeftSemi" in joined._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_token_counts_match_the_library():
     library = Tokenizer.from_file(VOCABULARY)
     pick = random.Random(5)
