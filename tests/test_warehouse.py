@@ -101,3 +101,22 @@ def test_published_funnel_view_follows_gold_rebuild(spark, sf0001):
     refresh.rebuild_funnel_with_events(spark)
     assert spark.table("mart.funnel_daily").where("purchase IS NOT NULL").count() == 0
     assert spark.table("gold.funnel_daily").columns[-3] == "purchase"
+
+
+def test_csv_with_line_breaks_is_read_in_parts(spark, tmp_path):
+    # Made-up notes with quotes, commas and breaks, some longer than a part of the file.
+    notes = ['plain', 'a, "b"\nc', '27" wide', '\n\n"', 'x\n' * 150, None, '","\n",', 'end"']
+    rows = [(str(i), notes[i % len(notes)], str(i * 3)) for i in range(400)]
+    field = lambda v: "" if v is None else v if v == '27" wide' else '"' + v.replace('"', '""') + '"' if set(v) & set('",\n') else v
+    for name, end in (("unix", "\n"), ("dos", "\r\n")):
+        lines = [",".join(map(field, row)) for row in [("id", "note", "n"), *rows]]
+        (tmp_path / f"{name}.csv").write_bytes(("\n".join([*lines[:9], "", *lines[9:]]) + "\n").replace("\n", end).encode())
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        for name in ("unix", "dos"):
+            df = csv_ingest(spark, str(tmp_path / f"{name}.csv"), multiline=True, place="place")
+            assert df.rdd.getNumPartitions() > 4
+            assert [(str(r.id), r.note, str(r.n)) for r in df.orderBy("place").collect()] == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
