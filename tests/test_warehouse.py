@@ -120,3 +120,9 @@ def test_csv_with_line_breaks_is_read_in_parts(spark, tmp_path):
             assert [(str(r.id), r.note, str(r.n)) for r in df.orderBy("place").collect()] == rows
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_csv_lines_may_end_in_a_carriage_return_alone(spark, tmp_path):
+    (tmp_path / "old.csv").write_bytes(b'id,note\r1,"a, b"\r2,c\r')
+    df = csv_ingest(spark, str(tmp_path / "old.csv"), multiline=True, place="place")
+    assert [(r.id, r.note) for r in df.orderBy("place").collect()] == [(1, "a, b"), (2, "c")]
