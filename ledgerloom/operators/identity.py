@@ -14,6 +14,9 @@ one several times, so without the cut the query plan itself would grow
 exponentially, and a lost executor would recompute from the start.
 Convergence (no edge changed) is tested with one small aggregate per round:
 the edge count and two independent 64-bit hash sums of the edge set.
+
+A node may have a large share of all edges, such as a shared guest account or the
+smallest node of a large component. Its edges are dealt to many tasks.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.spread import COMMON_ROWS, join_common
 from ledgerloom.session import cut_lineage
 
 # Node kinds are kept apart by a one-character tag, chosen so that sessions
@@ -38,19 +42,19 @@ def _canonical(edges: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
-    )
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = both.join(low, "u").where(F.col("v") > F.col("u"))
+def _large_star(edges: DataFrame, many: bool) -> DataFrame:
+    up = edges.select(F.col("a").alias("u"), F.col("b").alias("v"))  # v > u
+    both = up.unionByName(edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count("*").alias("n"))
+    out = join_common(up, cut_lineage(low), "u") if many else up.join(low, "u")
     return _canonical(out, "v", "m")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, many: bool) -> DataFrame:
     down = edges.select(F.col("b").alias("u"), F.col("a").alias("v"))  # v < u
-    low = down.groupBy("u").agg(F.min("v").alias("m"))
-    linked = down.join(low, "u").select("v", "m")
+    low = down.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+    low = cut_lineage(low) if many else low
+    linked = (join_common(down, low, "u") if many else down.join(low, "u")).select("v", "m")
     own = low.select(F.col("u").alias("v"), "m")
     return _canonical(linked.unionByName(own), "v", "m")
 
@@ -74,7 +78,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     current = cut_lineage(_canonical(edges, "src", "dst"))
     seen = _fingerprint(current)
     for _ in range(max_rounds):
-        current = cut_lineage(_small_star(_large_star(current)))
+        # In a small graph no node can have many edges.
+        many = seen[0] > COMMON_ROWS
+        wide = _large_star(current, many)
+        current = cut_lineage(_small_star(cut_lineage(wide) if many else wide, many))
         fingerprint = _fingerprint(current)
         if fingerprint == seen:
             break
@@ -107,21 +114,19 @@ def identity_stitching(web_events: DataFrame, orders: DataFrame) -> DataFrame:
     edges = event_edges.unionByName(order_edges).where(
         F.col("src").isNotNull() & F.col("dst").isNotNull()
     )
-    components = connected_components(edges)
+    components = cut_lineage(connected_components(edges))
     sizes = components.groupBy("component").agg(
         F.count_if(F.startswith("node", F.lit(CUSTOMER_TAG))).alias("customers"),
         F.count_if(F.startswith("node", F.lit(ORDER_TAG))).alias("orders"),
+        F.count("*").alias("n"),
     )
+    linked = join_common(components.where(F.startswith("node", F.lit(SESSION_TAG))), sizes, "component")
     sessions = (
         web_events.select(session.alias("node")).where(F.col("node").isNotNull()).distinct()
     )
-    labelled = sessions.join(components, "node", "left").withColumn(
-        "component", F.coalesce(F.col("component"), F.col("node"))
-    )
-    out = labelled.join(sizes, "component", "left")
-    return out.select(
+    return sessions.join(linked, "node", "left").select(
         F.substring(F.col("node"), 2, 1 << 30).alias("session_id_clean"),
-        F.substring(F.col("component"), 2, 1 << 30).alias("identity_id"),
+        F.substring(F.coalesce("component", "node"), 2, 1 << 30).alias("identity_id"),
         F.coalesce(F.col("customers"), F.lit(0)).cast("long").alias("customers"),
         F.coalesce(F.col("orders"), F.lit(0)).cast("long").alias("orders"),
     )

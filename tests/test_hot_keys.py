@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from ledgerloom.functions import spread
 from ledgerloom.operators import health
 
 SETTINGS = {
@@ -30,3 +31,13 @@ def test_orphans_of_one_order_with_a_third_of_all_rows_are_spread(spark):
     hot = placed.loc[placed["order_id"] == "ORD-hot", "task"]
     assert len(hot) == 100_000
     assert hot.nunique() > 1
+
+
+def test_rows_of_a_common_key_stay_in_their_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(0, 250_000, 1, 8).select(F.when(F.col("id") % 2 == 0, "guest").otherwise(F.col("id").cast("string")).alias("u"), "id")
+    joined = spread.join_common(rows, rows.groupBy("u").agg(F.min("id").alias("m"), F.count("*").alias("n")), "u")
+    placed = joined.groupBy("u", F.spark_partition_id().alias("task")).agg(F.count("*").alias("rows"), F.max("m").alias("m")).where("u = 'guest'").collect()
+    assert joined.count() == 250_000
+    assert sum(r["rows"] for r in placed) == 125_000 and max(r["rows"] for r in placed) < 20_000 and {r["m"] for r in placed} == {0}

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 
+from ledgerloom.functions import spread
 from ledgerloom.operators import identity
 
 
@@ -71,3 +72,9 @@ def test_identity_is_independent_of_order_and_repeats(spark):
     od = spark.createDataFrame(orders, "order_id_clean string, customer_id_clean string")
     got = sorted(tuple(r) for r in identity.identity_stitching(ev.repartition(5), od).collect())
     assert got == [("S1", "S1", 1, 1), ("S2", "S1", 1, 1), ("S3", "S3", 0, 0)]
+
+
+def test_nodes_with_many_edges_give_the_same_identities(spark, monkeypatch):
+    monkeypatch.setattr(spread, "COMMON_ROWS", 5)
+    monkeypatch.setattr(identity, "COMMON_ROWS", 5)
+    test_identity_matches_union_find(spark)
