@@ -37,7 +37,7 @@ from pyspark.sql import Window as W
 from pyspark.sql.types import BinaryType
 
 from ledgerloom.llm import textscan as ts
-from ledgerloom.llm.tables import small_or_shuffled, whole_groups
+from ledgerloom.llm.tables import key_marks, marked, small_or_shuffled, whole_groups
 from ledgerloom.operators.identity import connected_components
 from ledgerloom.session import cut_lineage
 
@@ -199,7 +199,7 @@ def meetings(posted: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """The shingle set of each class in ``members`` (set, doc_id)."""
+    """The shingle set of each class in ``members`` (set, doc_id), stored."""
 
     def scan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         values, offsets = shingle_sets(batch.column(1))
@@ -207,9 +207,12 @@ def full_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
         sets = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)))
         yield pa.RecordBatch.from_arrays([batch.column(0), sets], names=["set", "shingles"]).filter(pa.array(same))
 
-    members = small_or_shuffled(cut_lineage(members), MAX_BROADCAST_MEMBERS)
-    texts = members.join(docs.select("doc_id", "text"), members["doc_id"].eqNullSafe(docs["doc_id"])).select("set", "text")
-    return ts.map_batches(texts, ["set", "text"], scan, "set long, shingles array<long>").dropDuplicates(["set"])
+    members = cut_lineage(members)
+    wanted = small_or_shuffled(members, MAX_BROADCAST_MEMBERS)
+    texts = wanted.join(docs.select("doc_id", "text"), wanted["doc_id"].eqNullSafe(docs["doc_id"])).select("set", "text")
+    found = cut_lineage(ts.map_batches(texts, ["set", "text"], scan, "set long, shingles array<long>"))
+    # Only repeated rows give a set twice; without them the sets need no shuffle.
+    return found if found.count() == members.count() else cut_lineage(found.dropDuplicates(["set"]))
 
 
 def may_be_similar(overlap: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -325,12 +328,16 @@ def first_tries(met: DataFrame) -> DataFrame:
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    one = sets.select(F.col("set").alias("a"), F.col("shingles").alias("sa"))
+    """Those of the stored pairs whose full sets are similar enough.
+
+    Sets are far larger than pairs, so only those that a pair names are shuffled, and
+    those of ``b`` meet their pairs where they are stored unless there are too many pairs.
+    """
+    one = marked(sets.select(F.col("set").alias("a"), F.col("shingles").alias("sa")), key_marks(pairs, "a"), "a")
     two = sets.select(F.col("set").alias("b"), F.col("shingles").alias("sb"))
     shared = F.size(F.array_intersect("sa", "sb"))
     return (
-        pairs.join(one, "a").join(two, "b")
+        two.join(small_or_shuffled(pairs, MAX_BROADCAST_MEMBERS), "b").join(one, "a")
         .where((NUMERATOR + DENOMINATOR) * shared >= NUMERATOR * (F.size("sa") + F.size("sb")))
         .select(F.col("a").alias("src"), F.col("b").alias("dst"))
     )
@@ -370,7 +377,7 @@ def grouped(docs: DataFrame) -> DataFrame:
     tested, sets, links, most = fresh.limit(0), None, None, FIRST_PARTNERS
     while True:
         needed = firsts.join(fresh.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set", "left_semi")
-        more = cut_lineage(full_sets(docs, needed.join(sets, "set", "left_anti") if sets else needed))
+        more = full_sets(docs, needed.join(sets.select("set"), "set", "left_anti") if sets else needed)
         sets = sets.union(more) if sets else more
         similar = cut_lineage(verified(fresh, sets))
         links = links.union(similar) if links else similar
@@ -422,11 +429,11 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     def same(marks: DataFrame):
         return (rows["own_set"] == marks["member_set"]) & rows[names["doc_id"]].eqNullSafe(marks["member"])
 
-    marked = small_or_shuffled(members, MAX_BROADCAST_MEMBERS)
-    kept = rows.join(marked, same(marked), "left_anti")
+    found = small_or_shuffled(members, MAX_BROADCAST_MEMBERS)
+    kept = rows.join(found, same(found), "left_anti")
     # Of rows that repeat both id and text, any one may stay.
     repeated = cut_lineage(members.where("stays"))
     if not repeated.isEmpty():
-        marked = small_or_shuffled(repeated, MAX_BROADCAST_MEMBERS)
-        kept = kept.union(rows.join(marked, same(marked), "left_semi").dropDuplicates([names["doc_id"], "own_set"]))
+        found = small_or_shuffled(repeated, MAX_BROADCAST_MEMBERS)
+        kept = kept.union(rows.join(found, same(found), "left_semi").dropDuplicates([names["doc_id"], "own_set"]))
     return kept.select(*[F.col(f"carry{i}").alias(c) for i, c in enumerate(columns)])

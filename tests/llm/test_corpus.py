@@ -182,3 +182,19 @@ def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for result in (shingle_join.components(none), repeats.remove_repeats(none), packing.pack(none, VOCABULARY), quality.quality_verdicts(none), passages.shared_passages(none)):
         assert result.count() == 0
+
+
+def test_only_few_full_sets_are_shuffled_to_compare_pairs(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    members = session.createDataFrame([(1, list(range(20))), (2, list(range(18))), (3, list(range(5, 40)))], "set long, shingles array<long>")
+    pairs = session.createDataFrame([(1, 2), (1, 3)], "a long, b long")
+    similar = shingle_join.verified(pairs, members)
+    assert [tuple(r) for r in similar.collect()] == [(1, 2)]
+    assert "hashpartitioning(b#" not in similar._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_that_repeat_give_their_full_set_once(spark):
+    docs = spark.createDataFrame([(1, "one two three four five six")] * 3 + [(2, "other words")], "doc_id long, text string")
+    members = shingle_join.classes_of(docs).select("set", "doc_id").distinct()
+    assert sorted(len(r["shingles"]) for r in shingle_join.full_sets(docs, members).collect()) == [1, 2]
