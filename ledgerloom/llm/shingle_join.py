@@ -12,8 +12,11 @@ Jaccard similarity of at least 0.75. The result is exact; the steps only save wo
 3. Shingles are hashed into groups; the counts of each group make a class a
    point. Summed coordinate minima of two points bound the overlap of their
    sets, and those of two boxes bound all pairs in them, so an R-tree over the
-   classes that meet under a shingle skips most pairs.
-4. Surviving pairs are verified on the full sets. Each class first tries only the
+   classes that meet under a shingle skips most pairs. Shingles under which the same
+   classes meet, such as those of a shared passage, make one meeting.
+4. A bitmap of each set, with bits in proportion to its size, rules out most of the other
+   pairs: two sets differ in at least as many shingles as their bitmaps do in bits.
+   Surviving pairs are verified on the full sets. Each class first tries only the
    class that it meets most often; after that, only classes that are not connected
    yet are searched. A meeting that left no partner out is finished; the others are
    searched again for more. A large group of near copies thus costs about as many
@@ -34,7 +37,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
-from pyspark.sql.types import BinaryType
 
 from ledgerloom.llm import textscan as ts
 from ledgerloom.llm.tables import key_marks, marked, small_or_shuffled, whole_groups
@@ -44,8 +46,12 @@ from ledgerloom.session import cut_lineage
 SHINGLE = 5
 #: Similarity of a link, as a fraction.
 NUMERATOR, DENOMINATOR = 3, 4
-#: Groups that shingles are hashed into, and those that one dimension of the R-tree sums up.
-GROUPS, SUMMED = 512, 4
+#: Groups that shingles are hashed into, the dimensions of the R-tree.
+GROUPS = 128
+#: Bits for each shingle of a set in its bitmap, at least, and the fewest bits of one.
+SHINGLE_BITS, LEAST_BITS = 2, 512
+#: Bits of a shingle's hash by which classes meet. The others would not compress; a chance meeting only costs a comparison.
+MEETING_BITS = np.uint64(0xFFFFFFFFFF000000)
 #: Frequent shingles that are moved to the end of the order, at most.
 MAX_FREQUENT = 20_000
 FANOUT = 16
@@ -106,20 +112,31 @@ def pack(point: np.ndarray) -> bytes:
     return point.astype(np.min_scalar_type(int(point.max()))).tobytes()
 
 
-def unpack(points: pd.Series, groups: int = GROUPS) -> np.ndarray:
+def unpack(points: pd.Series) -> np.ndarray:
     if len({len(p) for p in points}) == 1:
-        return np.frombuffer(b"".join(points), f"u{len(points.iloc[0]) // groups}").reshape(-1, groups).astype(np.int32)
-    return np.array([np.frombuffer(p, f"u{len(p) // groups}") for p in points], np.int64).reshape(-1, groups)
+        return np.frombuffer(b"".join(points), f"u{len(points.iloc[0]) // GROUPS}").reshape(-1, GROUPS).astype(np.int32)
+    return np.array([np.frombuffer(p, f"u{len(p) // GROUPS}") for p in points], np.int64).reshape(-1, GROUPS)
 
 
-@F.pandas_udf(BinaryType())
-def coarse(points: pd.Series) -> pd.Series:
-    """Count vectors of fewer groups, for the R-tree."""
-    return pd.Series([pack(p) for p in unpack(points).reshape(-1, GROUPS // SUMMED, SUMMED).sum(2)], dtype=object)
+def bitmaps(values: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """A bitmap of each set; the number of its bits is a power of two."""
+    sizes = np.diff(offsets)
+    bits = np.array([max(LEAST_BITS, 1 << (SHINGLE_BITS * int(n) - 1).bit_length()) for n in sizes], np.int64)
+    ends = np.cumsum(bits)
+    filled = np.zeros(int(bits.sum()), bool)
+    filled[np.repeat(ends - bits, sizes) + (values & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)] = True
+    data = np.packbits(filled, bitorder="little").tobytes()
+    return [data[(end - n) // 8 : end // 8] for end, n in zip(ends.tolist(), bits.tolist())]
+
+
+def differing_bits(one: bytes, two: bytes) -> int:
+    """In how many bits two bitmaps differ, once the larger one is folded to the size of the other."""
+    a, b = sorted((np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)), key=len)
+    return int(np.bitwise_count(a ^ np.bitwise_or.reduce(b.reshape(-1, len(a)))).sum())
 
 
 def classes_of(docs: DataFrame) -> DataFrame:
-    """Each document's id, the name of its set (NULL when empty), the set's size and its point."""
+    """Each document's id, the name of its set (NULL when empty), the set's size, its point and its bitmap."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def scan(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -128,10 +145,11 @@ def classes_of(docs: DataFrame) -> DataFrame:
         names = pa.array(set_names(values, offsets), mask=sizes == 0)
         points = pa.array([pack(point) for point in count_vectors(values, offsets)], pa.binary())
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), names, pa.array(sizes), points], names=["doc_id", "set", "n_shingles", "point"]
+            [batch.column(0), names, pa.array(sizes), points, pa.array(bitmaps(values, offsets), pa.binary())],
+            names=["doc_id", "set", "n_shingles", "point", "bits"],
         )
 
-    return ts.map_batches(docs, ["doc_id", "text"], scan, f"doc_id {kind}, set long, n_shingles long, point binary")
+    return ts.map_batches(docs, ["doc_id", "text"], scan, f"doc_id {kind}, set long, n_shingles long, point binary, bits binary")
 
 
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
@@ -173,7 +191,7 @@ def postings(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
         chosen = rank < np.repeat(prefix, sizes)
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(values[chosen].view(np.int64)), pa.array(np.repeat(names, prefix)),
+                pa.array((values[chosen] & MEETING_BITS).view(np.int64)), pa.array(np.repeat(names, prefix)),
                 pa.array(np.repeat(sizes, prefix).astype(np.int32)), pa.array((rank < np.repeat(early, sizes))[chosen]),
             ],
             names=["shingle", "set", "size", "early"],
@@ -186,16 +204,19 @@ def meetings(posted: DataFrame) -> DataFrame:
     """Postings of classes that meet another of similar size under a shingle, each once.
 
     In order of size, one of a class's neighbours is similar enough if any is.
+    ``pivot`` is the least class of a meeting; meetings of the same classes have one name, ``meeting``.
     """
-    near = W.partitionBy("shingle").orderBy("size", "set")
+    near = W.partitionBy("shingle").orderBy("size", "set", F.desc("early"))
     fits = lambda small, large: DENOMINATOR * F.col(small) >= NUMERATOR * F.col(large)
     smaller = F.max(F.when(F.col("early"), F.col("size"))).over(near.rowsBetween(W.unboundedPreceding, -1))
-    return (
+    met = (
         posted.withColumns({"before": F.lag("set").over(near), "smaller": smaller, "larger": F.lead("size").over(near)})
         .where("before IS NULL OR before <> set")
         .where(fits("smaller", "size") | (F.col("early") & fits("size", "larger")))
-        .select("shingle", "set", "size")
     )
+    whole = W.partitionBy("shingle")
+    # Should different meetings get one name, they are held as one; no pair is lost.
+    return met.select("set", "size", F.min("set").over(whole).alias("pivot"), F.bit_xor(F.xxhash64("set")).over(whole).alias("meeting"))
 
 
 def full_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -271,25 +292,25 @@ def unconnected_pairs(
 
 
 def search(met: DataFrame, most: int) -> DataFrame:
-    """Candidate pairs (a, b) of classes that meet under a shingle but are not connected yet.
+    """Candidate pairs (a, b) of classes that meet but are not connected yet.
 
-    A shingle under which partners were left out comes as ``a`` without ``b``.
+    A meeting at which partners were left out comes as ``a`` without ``b``.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in whole_groups(batches, ["shingle", "part"]):
+        for pdf in whole_groups(batches, ["meeting", "part"]):
             yield from blocks(pdf)
 
     def blocks(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        names, shingles, parts, sides, labels = (rows[c].to_numpy() for c in ("set", "shingle", "part", "side", "label"))
-        points = unpack(rows["point"], GROUPS // SUMMED)
+        names, meetings, parts, sides, labels = (rows[c].to_numpy() for c in ("set", "meeting", "part", "side", "label"))
+        points = unpack(rows["point"])
         sizes = points.sum(1)
-        bounds = np.flatnonzero(np.r_[True, (shingles[1:] != shingles[:-1]) | (parts[1:] != parts[:-1]), True])
+        bounds = np.flatnonzero(np.r_[True, (meetings[1:] != meetings[:-1]) | (parts[1:] != parts[:-1]), True])
         length = np.repeat(np.diff(bounds), np.diff(bounds))
         # Meetings that fill no more than one leaf are compared side by side, all at once.
         small = (length <= FANOUT) & (parts == 0)
         for step in range(1, FANOUT):
-            first = np.flatnonzero((shingles[step:] == shingles[:-step]) & (labels[step:] != labels[:-step]) & small[step:] & small[:-step])
+            first = np.flatnonzero((meetings[step:] == meetings[:-step]) & (labels[step:] != labels[:-step]) & small[step:] & small[:-step])
             near = may_be_similar(np.minimum(points[first], points[first + step]).sum(1), sizes[first] + sizes[first + step])
             yield pd.DataFrame({"a": names[first[near]], "b": names[first[near] + step]})
         for start, end in zip(bounds[:-1], bounds[1:]):
@@ -299,31 +320,36 @@ def search(met: DataFrame, most: int) -> DataFrame:
                 a, b, cut = unconnected_pairs(points[start:end], own, most, split)
                 yield pd.DataFrame({"a": names[start + a], "b": names[start + b]})
                 if cut:
-                    yield pd.DataFrame({"a": shingles[start : start + 1], "b": pd.array([None], "Int64")})
+                    yield pd.DataFrame({"a": meetings[start : start + 1], "b": pd.array([None], "Int64")})
 
-    dealt = met.repartition("shingle", "part").sortWithinPartitions("shingle", "part", "side")
-    found = dealt.select("shingle", "part", "side", "set", "label", "point").mapInPandas(run, "a long, b long")
+    dealt = met.repartition("meeting", "part").sortWithinPartitions("meeting", "part", "side")
+    found = dealt.select("meeting", "part", "side", "set", "label", "point").mapInPandas(run, "a long, b long")
     return found.select(F.when(F.col("b").isNull(), F.col("a")).otherwise(F.least("a", "b")).alias("a"), F.when(F.col("b").isNotNull(), F.greatest("a", "b")).alias("b")).where("b IS NULL OR a < b").distinct()
 
 
 def closer(pairs: DataFrame, points: DataFrame) -> DataFrame:
-    """The pairs that may be similar by their full count vectors."""
+    """Those of the stored pairs that may be similar by their bitmaps.
+
+    Unless there are too many pairs, the bitmaps of ``a`` meet them where they are stored.
+    """
 
     def bounded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            if len(pdf):
-                one, two = unpack(pdf["point"]), unpack(pdf["other"])
-                yield pdf.loc[may_be_similar(np.minimum(one, two).sum(1), one.sum(1) + two.sum(1)), ["a", "b"]]
+            apart = np.array([differing_bits(one, two) for one, two in zip(pdf["bits"], pdf["other"])], np.int64)
+            sizes = pdf["sizes"].to_numpy()
+            yield pdf.loc[may_be_similar((sizes - apart) // 2, sizes), ["a", "b"]]
 
-    one = points.select(F.col("set").alias("a"), "point")
-    two = points.select(F.col("set").alias("b"), F.col("point").alias("other"))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "point", "other").mapInPandas(bounded, "a long, b long")
+    one = points.select(F.col("set").alias("a"), "bits", "n_shingles")
+    two = points.select(F.col("set").alias("b"), F.col("bits").alias("other"), F.col("n_shingles").alias("more"))
+    # Sets of too different sizes need no look at their bitmaps.
+    least, sizes = F.least("n_shingles", "more"), F.col("n_shingles") + F.col("more")
+    both = one.join(small_or_shuffled(pairs, MAX_BROADCAST_MEMBERS), "a").join(two, "b").where((NUMERATOR + DENOMINATOR) * least >= NUMERATOR * sizes)
+    return both.select("a", "b", "bits", "other", sizes.alias("sizes")).mapInPandas(bounded, "a long, b long")
 
 
 def first_tries(met: DataFrame) -> DataFrame:
     """Each class with the least class that it meets most often."""
-    pivots = met.withColumn("pivot", F.min("set").over(W.partitionBy("shingle"))).where("set > pivot")
-    often = pivots.groupBy("set", "pivot").count().groupBy("set")
+    often = met.where("set > pivot").groupBy("set", "pivot").count().groupBy("set")
     return often.agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot")).select(F.col("pivot").alias("a"), F.col("set").alias("b"))
 
 
@@ -350,9 +376,9 @@ def open_meetings(met: DataFrame, labels: DataFrame, points: DataFrame) -> DataF
     itself, and each two blocks, with ``side`` telling them apart.
     """
     named = met.join(labels, met["set"] == labels["node"], "left").select(
-        "shingle", "set", "size", F.coalesce("component", "set").alias("label")
+        "meeting", "set", "size", F.coalesce("component", "set").alias("label")
     )
-    whole, sized = W.partitionBy("shingle"), W.partitionBy("shingle").orderBy("size", "set")
+    whole, sized = W.partitionBy("meeting"), W.partitionBy("meeting").orderBy("size", "set")
     block = F.floor((F.row_number().over(sized) - 1) / BLOCK)
     placed = named.withColumns({
         "low": F.min("label").over(whole), "high": F.max("label").over(whole), "block": block, "last": F.floor((F.count("*").over(whole) - 1) / BLOCK),
@@ -360,20 +386,21 @@ def open_meetings(met: DataFrame, labels: DataFrame, points: DataFrame) -> DataF
     # Two blocks i <= j make part i * (last + 1) + j.
     other = F.sequence(F.lit(0).cast("long"), F.col("last"))
     part = lambda j: F.struct((F.least("block", j) * (F.col("last") + 1) + F.greatest("block", j)).alias("part"), (F.col("block") > j).cast("int").alias("side"))
-    dealt = placed.select("shingle", "set", "label", F.inline(F.transform(other, part)))
-    return dealt.join(points.select("set", F.col("coarse").alias("point")), "set")
+    dealt = placed.select("meeting", "set", "label", F.inline(F.transform(other, part)))
+    return dealt.join(points.select("set", "point"), "set")
 
 
 def grouped(docs: DataFrame) -> DataFrame:
     """One row for each document: doc_id, set, n_shingles and the name of its component, ``group``."""
     classes = cut_lineage(classes_of(docs))
     met = cut_lineage(meetings(postings(docs, frequent_shingles(docs))))
-    found = classes.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("point").alias("point"))
+    found = classes.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n_shingles", "point", "bits")])
     found = found.join(met.select("set").distinct(), "set", "left_semi")
-    points = cut_lineage(found.withColumn("coarse", coarse("point")))
+    points = cut_lineage(found)
     firsts = points.select("set", "doc_id")
 
-    fresh = cut_lineage(closer(first_tries(met), points))
+    fresh = cut_lineage(closer(cut_lineage(first_tries(met)), points))
+    met = cut_lineage(met.select("meeting", "set", "size").distinct())
     tested, sets, links, most = fresh.limit(0), None, None, FIRST_PARTNERS
     while True:
         needed = firsts.join(fresh.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set", "left_semi")
@@ -386,10 +413,10 @@ def grouped(docs: DataFrame) -> DataFrame:
         if met is None:
             break
         pairs = cut_lineage(search(open_meetings(met, labels, points), most))
-        fresh = cut_lineage(closer(pairs.where("b IS NOT NULL").join(tested, ["a", "b"], "left_anti"), points))
+        fresh = cut_lineage(closer(pairs.where("b IS NOT NULL"), points).join(tested, ["a", "b"], "left_anti"))
         # All pairs of the other meetings are connected or in ``fresh``.
-        unfinished = pairs.where("b IS NULL").select(F.col("a").alias("shingle"))
-        met = None if unfinished.isEmpty() else cut_lineage(met.join(unfinished, "shingle", "left_semi"))
+        unfinished = pairs.where("b IS NULL").select(F.col("a").alias("meeting"))
+        met = None if unfinished.isEmpty() else cut_lineage(met.join(unfinished, "meeting", "left_semi"))
         most *= 16
 
     labelled = classes.join(labels, classes["set"] == labels["node"], "left")

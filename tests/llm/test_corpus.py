@@ -198,3 +198,28 @@ def test_rows_that_repeat_give_their_full_set_once(spark):
     docs = spark.createDataFrame([(1, "one two three four five six")] * 3 + [(2, "other words")], "doc_id long, text string")
     members = shingle_join.classes_of(docs).select("set", "doc_id").distinct()
     assert sorted(len(r["shingles"]) for r in shingle_join.full_sets(docs, members).collect()) == [1, 2]
+
+
+def test_long_texts_that_share_a_part_need_no_full_sets(spark):
+    words = prose(1, 3000).split()
+    texts = [" ".join(words), " ".join(["changed", *words[1:]]), " ".join(words[:2000]) + " " + prose(2, 1000)]
+    points = shingle_join.classes_of(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).cache()
+    names = {r["doc_id"]: r["set"] for r in points.collect()}
+    pairs = spark.createDataFrame([(names[0], names[1]), (names[0], names[2]), (names[1], names[2])], "a long, b long")
+    assert [tuple(r) for r in shingle_join.closer(pairs, points).collect()] == [(names[0], names[1])]
+
+
+def test_meetings_of_the_same_texts_are_searched_once(spark):
+    docs = spark.createDataFrame([(i, f"{prose(3, 60)} own{i} words{i}") for i in range(3)], "doc_id long, text string")
+    met = shingle_join.meetings(shingle_join.postings(docs, np.zeros(0, np.uint64)))
+    assert met.count() > 3
+    assert met.select("meeting", "set").distinct().groupBy("meeting").count().where("count = 3").count() == 1
+
+
+def test_bitmaps_never_differ_in_more_bits_than_the_sets_do():
+    pick = np.random.default_rng(4)
+    for shared, one, two in ((0, 1, 1), (5, 0, 1), (100, 30, 20), (120, 1, 30), (5000, 900, 40)):
+        values = pick.integers(0, 2**64, shared + one + two, np.uint64)
+        a, b = values[: shared + one], np.r_[values[:shared], values[shared + one :]]
+        maps = shingle_join.bitmaps(np.r_[a, b], np.array([0, len(a), len(a) + len(b)]))
+        assert (one + two) / 2 <= shingle_join.differing_bits(*maps) <= one + two
